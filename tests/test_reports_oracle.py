@@ -1,0 +1,42 @@
+"""The standing reports against their reference SQL in DuckDB."""
+
+from __future__ import annotations
+
+import pytest
+
+from snowcart import jobs
+from snowcart.plans import report_sql
+from tests.conftest import assert_same, duck_rows, rows_of
+
+# (job, reference SQL, whether row order is part of the result)
+CASES = {
+    "daily_sales_volume": (jobs.daily_sales_volume, report_sql.DAILY_SALES_VOLUME, True),
+    "best_selling_product": (jobs.best_selling_product, report_sql.BEST_SELLING_PRODUCT, True),
+    "protocol_demand": (jobs.protocol_demand, report_sql.PROTOCOL_DEMAND, True),
+    "clients_missing_city": (jobs.clients_missing_city, report_sql.CLIENTS_MISSING_CITY, False),
+    "quarterly_seasonality": (jobs.quarterly_seasonality, report_sql.QUARTERLY_SEASONALITY, True),
+    "premium_products": (jobs.premium_products, report_sql.PREMIUM_PRODUCTS, True),
+    "quarterly_trend": (jobs.quarterly_trend, report_sql.QUARTERLY_TREND, False),
+    "country_market_share": (jobs.country_market_share, report_sql.COUNTRY_MARKET_SHARE, True),
+    "repeat_client_ticket": (jobs.repeat_client_ticket, report_sql.REPEAT_CLIENT_TICKET, True),
+    "category_revenue": (jobs.category_revenue, report_sql.CATEGORY_REVENUE, True),
+    "global_performance_summary": (
+        jobs.global_performance_summary,
+        report_sql.GLOBAL_PERFORMANCE_SUMMARY,
+        False,
+    ),
+    "client_sales_search": (jobs.client_sales_search, report_sql.CLIENT_SALES_SEARCH, False),
+    "client_purchase_history": (
+        jobs.client_purchase_history,
+        report_sql.CLIENT_PURCHASE_HISTORY,
+        False,
+    ),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_report_matches_reference_sql(spark, sf001, duck001, name):
+    job, sql, ordered = CASES[name]
+    got = rows_of(job(spark, sf001))
+    want = duck_rows(duck001, sql)
+    assert_same(got, want, ordered)
