@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snowcart.operators import quality
 from snowcart.plans import reports
 from snowcart.warehouse import Warehouse
 
@@ -89,3 +90,41 @@ def client_purchase_history(spark: SparkSession, root: str, client_id: int = 2)
     row = wh["dim_clients"].where(F.col("client_id") == client_id).select("client_name").first()
     name = row["client_name"] if row else None
     return reports.client_purchase_history(wh, name)
+
+
+# --- data-quality checks -----------------------------------------------------
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of the warehouse's 22 required columns."""
+    return quality.check_not_null(_wh(spark, root))
+
+
+def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated or missing primary key values of the nine raw tables."""
+    return quality.check_primary_key(_wh(spark, root))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated values in the four unique columns."""
+    return quality.check_unique(_wh(spark, root))
+
+
+def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
+    """Unresolved references for the ten declared foreign keys."""
+    return quality.check_foreign_key(_wh(spark, root))
+
+
+def check_predicate(spark: SparkSession, root: str) -> DataFrame:
+    """Rows with a non-positive list price or quantity."""
+    return quality.check_predicate(_wh(spark, root))
+
+
+def check_delete_allowed(spark: SparkSession, root: str) -> DataFrame:
+    """Categories that products still reference, were every category deleted."""
+    return quality.check_delete_allowed(_wh(spark, root), category_ids=None)
+
+
+def constraint_audit_all(spark: SparkSession, root: str) -> DataFrame:
+    """Violation counts of all 48 declared rules."""
+    return quality.constraint_audit(_wh(spark, root))
