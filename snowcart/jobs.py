@@ -9,11 +9,14 @@ write put their output in a fresh folder under the session's shared folder
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snowcart.operators import quality
-from snowcart.plans import reports
+from snowcart.plans import catalog, load, reports
+from snowcart.session import new_run_dir
 from snowcart.warehouse import Warehouse
 
 
@@ -128,3 +131,103 @@ def check_delete_allowed(spark: SparkSession, root: str) -> DataFrame:
 def constraint_audit_all(spark: SparkSession, root: str) -> DataFrame:
     """Violation counts of all 48 declared rules."""
     return quality.constraint_audit(_wh(spark, root))
+
+
+# --- catalogue and load steps (these write; results are read back) ------------
+
+
+def sales_dedupe_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The sales feed reduced to one current row per sell_id."""
+    return _wh(spark, root).sales
+
+
+def sales_reprice_from_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Write the fact table repriced from the current catalogue; return its key columns."""
+    wh = _wh(spark, root)
+    out = new_run_dir(spark, "sales_reprice_from_catalog")
+    catalog.reprice_sales(wh.sales, wh["dim_products"]).write.parquet(f"{out}/fact_sells.parquet")
+    back = spark.read.parquet(f"{out}/fact_sells.parquet")
+    return back.select("sell_id", "product_id", "quantity", "unit_price", "total_price")
+
+
+def stale_total_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Sales whose stored total differs from quantity times today's list price."""
+    return catalog.stale_totals(_wh(spark, root))
+
+
+def product_catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the change feed into the catalogue; write it and the rejected changes."""
+    wh = _wh(spark, root, extra=("product_updates",))
+    merged, rejected = catalog.product_catalog_upsert(wh)
+    out = new_run_dir(spark, "product_catalog_upsert")
+    merged.write.parquet(f"{out}/dim_products.parquet")
+    rejected.write.parquet(f"{out}/product_updates_rejected.parquet")
+    return spark.read.parquet(f"{out}/dim_products.parquet")
+
+
+def product_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Write every product version with its validity interval; return the history."""
+    wh = _wh(spark, root, extra=("product_updates",))
+    out = new_run_dir(spark, "product_history_scd2")
+    catalog.product_history(wh).write.parquet(f"{out}/product_history.parquet")
+    return spark.read.parquet(f"{out}/product_history.parquet").drop("update_id")
+
+
+def product_reprice_by_name(
+    spark: SparkSession, root: str, name: str = "Aurora Home Hub S", price: str = "47.50"
+) -> DataFrame:
+    """Set a new list price on every product with exactly this name; write the catalogue."""
+    wh = _wh(spark, root)
+    fixed = catalog.reprice_by_name(wh["dim_products"], name, price)
+    out = new_run_dir(spark, "product_reprice_by_name")
+    fixed.write.parquet(f"{out}/dim_products.parquet")
+    return spark.read.parquet(f"{out}/dim_products.parquet")
+
+
+def country_delete_where(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
+    """Delete the countries with exactly this name (by default the one no region uses)."""
+    wh = _wh(spark, root)
+    countries, regions = wh["dim_countries"], wh["dim_regions"]
+    if name is None:
+        unused = countries.join(regions.select("country_id"), "country_id", "left_anti")
+        row = unused.orderBy("country_id").select("country_name").first()
+        name = row["country_name"] if row else None
+    reduced = catalog.delete_countries_by_name(countries, regions, name)
+    out = new_run_dir(spark, "country_delete_where")
+    reduced.write.parquet(f"{out}/dim_countries.parquet")
+    return spark.read.parquet(f"{out}/dim_countries.parquet")
+
+
+def sales_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Write every rejected sale with all its reasons; return the quarantine."""
+    out = new_run_dir(spark, "sales_quarantine")
+    load.sales_quarantine(_wh(spark, root)).write.parquet(f"{out}/sales_quarantine.parquet")
+    return spark.read.parquet(f"{out}/sales_quarantine.parquet")
+
+
+def warehouse_full_reload(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild, check and publish a new snapshot; return its fact table."""
+    base = new_run_dir(spark, "warehouse")
+    loc = load.full_reload(_wh(spark, root), base)
+    return load.open_snapshot(spark, loc)["fact_sells"]
+
+
+def sales_incremental_append(spark: SparkSession, root: str, batch_days: int = 90) -> DataFrame:
+    """Apply the feed in arrival-time batches to a fresh target; return the target."""
+    target = load.sales_target(spark, new_run_dir(spark, "sales_incremental_append"))
+    load.incremental_append(_wh(spark, root)["fact_sells"], target, dt.timedelta(days=batch_days))
+    return target.current()
+
+
+def sales_date_clustered_write(spark: SparkSession, root: str) -> DataFrame:
+    """Write sales partitioned by year and sorted by date; return what reads back."""
+    path = f"{new_run_dir(spark, 'sales_date_clustered_write')}/fact_sells"
+    load.date_clustered_write(_wh(spark, root).sales, path)
+    return load.read_date_clustered(spark, path)
+
+
+def report_suite_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Run and write all standing reports and both views; return their row counts."""
+    wh = _wh(spark, root)
+    row = wh["dim_clients"].where(F.col("client_id") == 2).select("client_name").first()
+    return load.refresh_reports(wh, new_run_dir(spark, "reports"), row["client_name"] if row else None)

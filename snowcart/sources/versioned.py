@@ -1,0 +1,148 @@
+"""Tables that change by commits: immutable data parts listed in a commit log.
+
+Parquet files cannot be updated in place, and overwriting a folder that
+readers use is not atomic.  A ``VersionedTable`` therefore writes every change
+as a new part in a fresh folder and only then appends one small record to
+its commit log.  Readers see exactly the committed parts; a run that stops
+before its commit leaves an orphan folder that nobody reads, so a rerun
+neither loses nor doubles anything.
+
+Keyed tables (``key`` and ``preference`` given) are merged on read: the
+current table is the latest-wins reduction of the last full part and the
+delta parts committed after it.  Because latest-wins is associative, this
+equals applying every batch in order, and ``compact`` folds the deltas into
+a new full part whenever they pile up.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from snowcart.operators.dedupe import latest_per_key
+
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("batch_id", T.StringType()),
+        T.StructField("mark", T.StringType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("committed_at", T.TimestampType()),
+    ]
+)
+
+
+class VersionedTable:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        key: str | None = None,
+        preference: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+    ):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self.preference = tuple(preference)
+        self.partition_by = tuple(partition_by)
+
+    # --- the commit log ------------------------------------------------------
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.root}/_commits"
+
+    def commits(self) -> list:
+        """Committed records in commit order (a small table: one row per commit)."""
+        try:
+            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
+        except AnalysisException:
+            return []
+        return log.orderBy("seq").collect()
+
+    def _commit(self, kind: str, path: str, batch_id: str | None, mark: str | None, rows: int) -> None:
+        seq = (max((c["seq"] for c in self.commits()), default=0)) + 1
+        rec = [(seq, kind, path, batch_id, mark, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+        self.spark.createDataFrame(rec, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+
+    def committed_batches(self) -> set[str]:
+        return {c["batch_id"] for c in self.commits() if c["batch_id"] is not None}
+
+    def mark(self) -> str | None:
+        """The mark (for example a high-water mark) of the last commit that set one."""
+        marks = [c["mark"] for c in self.commits() if c["mark"] is not None]
+        return marks[-1] if marks else None
+
+    # --- writing -------------------------------------------------------------
+
+    def _write_part(self, df: DataFrame, kind: str) -> tuple[str, int]:
+        path = f"{self.root}/parts/{kind}-{uuid.uuid4().hex}"
+        out = df.select([F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        writer = out.write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(path)
+        rows = self.spark.read.schema(self.schema).parquet(path).count()
+        return path, rows
+
+    def replace(self, df: DataFrame, batch_id: str | None = None, mark: str | None = None) -> None:
+        """Commit ``df`` as the whole new content of the table."""
+        if batch_id is not None and batch_id in self.committed_batches():
+            return
+        path, rows = self._write_part(df, "full")
+        self._commit("full", path, batch_id, mark, rows)
+
+    def merge(self, df: DataFrame, batch_id: str | None = None, mark: str | None = None) -> bool:
+        """Commit ``df`` as a delta merged by key on read; a batch id commits once.
+
+        Returns False when the batch had already been committed.
+        """
+        if self.key is None:
+            raise ValueError("merge needs a keyed table")
+        if batch_id is not None and batch_id in self.committed_batches():
+            return False
+        reduced = latest_per_key(df, self.key, self.preference)
+        path, rows = self._write_part(reduced, "delta")
+        self._commit("delta", path, batch_id, mark, rows)
+        return True
+
+    # --- reading -------------------------------------------------------------
+
+    def _live_parts(self) -> list:
+        live: list = []
+        for c in self.commits():
+            if c["kind"] == "full":
+                live = [c]
+            else:
+                live.append(c)
+        return live
+
+    def current(self) -> DataFrame:
+        """The committed content; keyed tables are reduced to one row per key."""
+        parts = self._live_parts()
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        df = self.spark.read.schema(self.schema).parquet(*[p["path"] for p in parts])
+        if self.key is not None and len(parts) > 1:
+            df = latest_per_key(df, self.key, self.preference)
+        return df
+
+    def compact(self, min_deltas: int = 8) -> bool:
+        """Fold the deltas into one full part once there are ``min_deltas`` of them."""
+        parts = self._live_parts()
+        deltas = [p for p in parts if p["kind"] == "delta"]
+        if len(deltas) < min_deltas:
+            return False
+        self.replace(self.current(), mark=self.mark())
+        return True
