@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snowcart.operators import quality
-from snowcart.plans import catalog, load, reports
+from snowcart.plans import approx, catalog, clients, geography, load, reports, trends
 from snowcart.session import new_run_dir
 from snowcart.warehouse import Warehouse
 
@@ -231,3 +231,116 @@ def report_suite_refresh(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     row = wh["dim_clients"].where(F.col("client_id") == 2).select("client_name").first()
     return load.refresh_reports(wh, new_run_dir(spark, "reports"), row["client_name"] if row else None)
+
+
+# --- geography, trends and client analytics ----------------------------------
+
+
+def region_market_share(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and share of revenue per store region."""
+    return geography.region_market_share(_wh(spark, root))
+
+
+def city_market_share(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per store city and its share of its country."""
+    return geography.city_market_share(_wh(spark, root))
+
+
+def geography_revenue_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Units and revenue at city, region, country and grand-total level."""
+    return geography.geography_revenue_rollup(_wh(spark, root))
+
+
+def cross_border_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by client home country and store country."""
+    return geography.cross_border_purchases(_wh(spark, root))
+
+
+def store_revenue_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Store revenue with its rank inside its country."""
+    return geography.store_revenue_rank(_wh(spark, root))
+
+
+def protocol_adoption_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Units per protocol in each store country with its share."""
+    return geography.protocol_adoption_by_country(_wh(spark, root))
+
+
+def store_daily_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Sales and units per store per day."""
+    return trends.store_daily_volume(_wh(spark, root))
+
+
+def sales_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, units and revenue by day of the week."""
+    return trends.sales_by_weekday(_wh(spark, root))
+
+
+def monthly_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Every month's revenue with the change from the month before."""
+    return trends.monthly_revenue_trend(_wh(spark, root))
+
+
+def quarter_over_quarter_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Every quarter's revenue beside the previous quarter's."""
+    return trends.quarter_over_quarter_growth(_wh(spark, root))
+
+
+def daily_units_moving_average(spark: SparkSession, root: str) -> DataFrame:
+    """Units per calendar day with a trailing seven-day mean."""
+    return trends.daily_units_moving_average(_wh(spark, root))
+
+
+def product_peak_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """Each product name's quarter with the most units."""
+    return trends.product_peak_quarter(_wh(spark, root))
+
+
+def protocol_share_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """Units per protocol in each quarter with its share."""
+    return trends.protocol_share_by_quarter(_wh(spark, root))
+
+
+def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
+    """The five best-selling products of every category."""
+    return clients.top_products_per_category(_wh(spark, root), k=5)
+
+
+def top_clients_by_spend(spark: SparkSession, root: str) -> DataFrame:
+    """The hundred clients who spent most."""
+    return clients.top_clients_by_spend(_wh(spark, root), k=100)
+
+
+def client_purchase_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One summary line per buying client."""
+    return clients.client_purchase_summary(_wh(spark, root))
+
+
+def client_first_purchase_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly retention of clients grouped by first purchase month."""
+    return clients.client_first_purchase_cohorts(_wh(spark, root))
+
+
+def repeat_purchase_interval(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and largest gap between a client's purchase days."""
+    return clients.repeat_purchase_interval(_wh(spark, root))
+
+
+def product_co_purchase_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Product pairs bought together by one client on one day, at least three times."""
+    return clients.product_co_purchase_pairs(_wh(spark, root), min_baskets=3)
+
+
+def approx_distinct_clients_per_store_month(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct buying clients per store and month."""
+    return approx.approx_distinct_clients_per_store_month(_wh(spark, root))
+
+
+def approx_ticket_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile ticket per category."""
+    return approx.approx_ticket_quantiles(_wh(spark, root))
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty products with the most sales."""
+    return approx.approx_top_products(_wh(spark, root), k=20)

@@ -41,10 +41,10 @@ def client_geography(wh: Warehouse) -> DataFrame:
     """client_id -> home city, region and country, inner joins."""
     cities = wh.dim("dim_cities", "city_id", "region_id")
     regions = wh.dim("dim_regions", "region_id", "country_id")
+    countries = wh.dim("dim_countries", "country_id")
     clients = wh.dim("dim_clients", "client_id", "city_id")
-    return clients.join(cities, "city_id").join(regions, "region_id").select(
-        "client_id", F.col("country_id").alias("home_country_id")
-    )
+    chain = clients.join(cities, "city_id").join(regions, "region_id").join(countries, "country_id")
+    return chain.select("client_id", F.col("country_id").alias("home_country_id"))
 
 
 def product_protocol(wh: Warehouse) -> DataFrame:
