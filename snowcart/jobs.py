@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from snowcart.operators import quality
 from snowcart.plans import approx, catalog, clients, geography, load, reports, trends
+from snowcart.streaming import feeds
 from snowcart.session import new_run_dir
 from snowcart.warehouse import Warehouse
 
@@ -344,3 +345,42 @@ def approx_ticket_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
     """The twenty products with the most sales."""
     return approx.approx_top_products(_wh(spark, root), k=20)
+
+
+# --- streaming ----------------------------------------------------------------
+
+
+def sales_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the sales feed into a fresh fact table, upserting by sell_id; return it."""
+    run = new_run_dir(spark, "sales_stream_ingest")
+    target = load.sales_target(spark, f"{run}/fact_sells")
+    feeds.ingest_sales(feeds.read_feed(spark, root, "fact_sells"), target, f"{run}/_checkpoint")
+    return target.current()
+
+
+def streaming_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the sales feed into running per-day revenue with a seven-day allowance."""
+    run = new_run_dir(spark, "streaming_daily_revenue")
+    job = feeds.DailyRevenue(spark, f"{run}/state")
+    feeds.run_batches(feeds.read_feed(spark, root, "fact_sells"), job.apply, f"{run}/_checkpoint")
+    return job.result()
+
+
+def streaming_store_hourly_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the sales feed into arrivals per store and hour of arrival."""
+    run = new_run_dir(spark, "streaming_store_hourly_arrivals")
+    table = feeds.hourly_arrivals(feeds.read_feed(spark, root, "fact_sells"), f"{run}/arrivals", f"{run}/_checkpoint")
+    return feeds.arrivals_by_store_hour(table)
+
+
+def streaming_product_updates_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the catalogue change feed into the product table; return the catalogue."""
+    run = new_run_dir(spark, "streaming_product_updates_upsert")
+    job = feeds.CatalogStream(_wh(spark, root), f"{run}/state")
+    feeds.run_batches(feeds.read_feed(spark, root, "product_updates"), job.apply, f"{run}/_checkpoint")
+    return job.catalog()
+
+
+def sales_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per store and delay band between sale day and arrival."""
+    return trends.sales_late_arrivals(_wh(spark, root))

@@ -313,3 +313,13 @@ SELECT x.product_id AS product_a, y.product_id AS product_b, COUNT(*) AS baskets
 FROM b x JOIN b y ON x.client_id = y.client_id AND x.sell_date = y.sell_date AND x.product_id < y.product_id
 GROUP BY 1, 2 HAVING COUNT(*) >= 3
 """
+
+SALES_LATE_ARRIVALS = f"""
+WITH {SALES_CTE},
+d AS (SELECT store_id, quantity, epoch(loaded_at) - epoch(CAST(sell_date AS TIMESTAMPTZ)) AS delay FROM sales)
+SELECT store_id,
+       CASE WHEN delay < 2 * 86400 THEN 'under_2d' WHEN delay < 7 * 86400 THEN '2_to_7d'
+            WHEN delay < 30 * 86400 THEN '7_to_30d' ELSE '30d_plus' END AS delay_band,
+       COUNT(*) AS sales_count, CAST(SUM(quantity) AS BIGINT) AS units
+FROM d GROUP BY 1, 2
+"""

@@ -160,3 +160,23 @@ def protocol_share_by_quarter(wh: Warehouse) -> DataFrame:
         "total_sells",
         F.when(q_units == 0, F.lit(None)).otherwise(F.col("units") / q_units).cast("double").alias("unit_share"),
     )
+
+
+def sales_late_arrivals(wh: Warehouse) -> DataFrame:
+    """Sales and units per store and delay band (how late sales reach the warehouse).
+
+    The delay runs from the sale day at 00:00 UTC to arrival; the bands are
+    below 2 days (negative included), 2 to 7, 7 to 30 and 30 days or more,
+    lower bounds inclusive.
+    """
+    delay = F.col("loaded_at").cast("long") - F.col("sell_date").cast("timestamp").cast("long")
+    day = 86400
+    band = (
+        F.when(delay < 2 * day, "under_2d")
+        .when(delay < 7 * day, "2_to_7d")
+        .when(delay < 30 * day, "7_to_30d")
+        .otherwise("30d_plus")
+    )
+    return wh.sales.groupBy("store_id", band.alias("delay_band")).agg(
+        F.count(F.lit(1)).alias("sales_count"), F.sum("quantity").cast("long").alias("units")
+    )

@@ -46,7 +46,7 @@ class VersionedTable:
         spark: SparkSession,
         root: str,
         schema: T.StructType,
-        key: str | None = None,
+        key: str | Sequence[str] | None = None,
         preference: Sequence[str] = (),
         partition_by: Sequence[str] = (),
     ):
