@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snowcart.operators import quality
-from snowcart.plans import approx, catalog, clients, geography, load, reports, trends
+from snowcart.plans import approx, catalog, clients, geography, identity, load, reports, trends
 from snowcart.streaming import feeds
 from snowcart.session import new_run_dir
 from snowcart.warehouse import Warehouse
@@ -384,3 +384,23 @@ def streaming_product_updates_upsert(spark: SparkSession, root: str) -> DataFram
 def sales_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Sales per store and delay band between sale day and arrival."""
     return trends.sales_late_arrivals(_wh(spark, root))
+
+
+# --- clients and catalogue hygiene --------------------------------------------
+
+
+def client_email_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of clients sharing an email once case and surrounding spaces are ignored."""
+    return identity.client_email_collisions(_wh(spark, root))
+
+
+def client_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return the client-to-entity map (linked by email or name and city)."""
+    out = new_run_dir(spark, "client_identity_resolution")
+    identity.resolve_entities(_wh(spark, root)).write.parquet(f"{out}/client_entities.parquet")
+    return spark.read.parquet(f"{out}/client_entities.parquet")
+
+
+def product_never_sold(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue products without a single sale."""
+    return catalog.products_never_sold(_wh(spark, root))

@@ -323,3 +323,14 @@ SELECT store_id,
        COUNT(*) AS sales_count, CAST(SUM(quantity) AS BIGINT) AS units
 FROM d GROUP BY 1, 2
 """
+
+CLIENT_EMAIL_COLLISIONS = """
+SELECT lower(trim(email)) AS email_key, COUNT(*) AS client_count, list(client_id ORDER BY client_id) AS client_ids
+FROM dim_clients WHERE email IS NOT NULL AND trim(email) <> ''
+GROUP BY 1 HAVING COUNT(*) >= 2
+"""
+
+PRODUCT_NEVER_SOLD = """
+SELECT p.product_id, p.product_name, p.category_id, p.unit_price FROM dim_products p
+WHERE NOT EXISTS (SELECT 1 FROM fact_sells s WHERE s.product_id = p.product_id)
+"""

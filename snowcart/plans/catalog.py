@@ -202,3 +202,11 @@ def reprice_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     return out.withColumn("total_price", (F.col("quantity") * F.col("unit_price")).cast(MONEY_SUM)).select(
         *sales.columns, "unit_price"
     )
+
+
+def products_never_sold(wh: Warehouse) -> DataFrame:
+    """Catalogue products whose id appears in no row of the raw sales feed."""
+    sold = wh["fact_sells"].where(F.col("product_id").isNotNull()).select("product_id").distinct()
+    return wh["dim_products"].join(sold, "product_id", "left_anti").select(
+        "product_id", "product_name", "category_id", "unit_price"
+    )
