@@ -15,7 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snowcart.operators import quality
-from snowcart.plans import approx, catalog, clients, geography, identity, load, reports, trends
+from snowcart.plans import (
+    approx,
+    catalog,
+    churn,
+    clients,
+    forecast,
+    geography,
+    identity,
+    load,
+    pricing,
+    recommend,
+    reports,
+    segments,
+    trends,
+)
 from snowcart.streaming import feeds
 from snowcart.session import new_run_dir
 from snowcart.warehouse import Warehouse
@@ -404,3 +418,47 @@ def client_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
 def product_never_sold(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue products without a single sale."""
     return catalog.products_never_sold(_wh(spark, root))
+
+
+# --- models -------------------------------------------------------------------
+
+
+def category_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Fit on days to 2025-09-30, forecast the last quarter per category; save both."""
+    out = new_run_dir(spark, "category_demand_forecast")
+    model, forecasts = forecast.category_demand_forecast(_wh(spark, root))
+    model.write.parquet(f"{out}/model.parquet")
+    forecasts.write.parquet(f"{out}/forecasts.parquet")
+    return spark.read.parquet(f"{out}/forecasts.parquet")
+
+
+def client_churn_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Score active clients' risk of not buying in the last quarter; save model and scores."""
+    out = new_run_dir(spark, "client_churn_prediction")
+    model, scores = churn.client_churn_prediction(_wh(spark, root))
+    model.write.parquet(f"{out}/model.parquet")
+    scores.write.parquet(f"{out}/scores.parquet")
+    return spark.read.parquet(f"{out}/scores.parquet")
+
+
+def product_recommendation(spark: SparkSession, root: str) -> DataFrame:
+    """Ten never-bought products per client from implicit matrix factorisation."""
+    out = new_run_dir(spark, "product_recommendation")
+    model, recs = recommend.product_recommendation(_wh(spark, root), k=10)
+    model.write().save(f"{out}/model")
+    recs.write.parquet(f"{out}/recommendations.parquet")
+    return spark.read.parquet(f"{out}/recommendations.parquet")
+
+
+def product_demand_clustering(spark: SparkSession, root: str) -> DataFrame:
+    """Products grouped by quarter and weekday demand shape; save the model."""
+    out = new_run_dir(spark, "product_demand_clustering")
+    model, products = segments.product_demand_clustering(_wh(spark, root), k=4)
+    model.write().save(f"{out}/model")
+    products.write.parquet(f"{out}/product_clusters.parquet")
+    return spark.read.parquet(f"{out}/product_clusters.parquet")
+
+
+def price_change_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Units per day before and after each catalogue price change, with elasticity."""
+    return pricing.price_change_impact(_wh(spark, root, extra=("product_updates",)))
