@@ -62,9 +62,10 @@ def price_change_impact(wh: Warehouse, window_days: int = WINDOW_DAYS) -> DataFr
         F.count(F.when(F.col("_after"), 1)).alias("_da"),
     )
     out = changes.join(per, "update_id")
-    before = F.col("_ub") / F.col("_db")
-    after = F.col("_ua") / F.col("_da")
-    price_pct = (F.col("new_price") - F.col("old_price")).cast("double") * 100.0 / F.col("old_price").cast("double")
+    before = F.try_divide(F.col("_ub").cast("double"), F.col("_db").cast("double"))
+    after = F.try_divide(F.col("_ua").cast("double"), F.col("_da").cast("double"))
+    old = F.col("old_price").cast("double")
+    price_pct = F.when(old > 0, (F.col("new_price").cast("double") - old) * 100.0 / old)
     units_pct = F.when(before > 0, (after - before) * 100.0 / before)
     cats = wh.dim("dim_categories", "category_id", "category_name")
     res = out.join(cats, "category_id", "left").select(

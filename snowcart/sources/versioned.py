@@ -56,6 +56,7 @@ class VersionedTable:
         self.key = key
         self.preference = tuple(preference)
         self.partition_by = tuple(partition_by)
+        self._log: list | None = None
 
     # --- the commit log ------------------------------------------------------
 
@@ -64,17 +65,24 @@ class VersionedTable:
         return f"{self.root}/_commits"
 
     def commits(self) -> list:
-        """Committed records in commit order (a small table: one row per commit)."""
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            return []
-        return log.orderBy("seq").collect()
+        """Committed records in commit order (a small table: one row per commit).
+
+        The log is read once per handle and then kept up to date by this
+        handle's own commits; a table has one writer at a time.
+        """
+        if self._log is None:
+            try:
+                log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
+                self._log = [r.asDict() for r in log.orderBy("seq").collect()]
+            except AnalysisException:
+                self._log = []
+        return self._log
 
     def _commit(self, kind: str, path: str, batch_id: str | None, mark: str | None, rows: int) -> None:
         seq = (max((c["seq"] for c in self.commits()), default=0)) + 1
-        rec = [(seq, kind, path, batch_id, mark, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-        self.spark.createDataFrame(rec, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        rec = (seq, kind, path, batch_id, mark, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+        self.spark.createDataFrame([rec], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._log.append(dict(zip(COMMIT_SCHEMA.names, rec)))
 
     def committed_batches(self) -> set[str]:
         return {c["batch_id"] for c in self.commits() if c["batch_id"] is not None}

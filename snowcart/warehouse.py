@@ -16,20 +16,12 @@ from pyspark.sql import functions as F
 from snowcart.schema import CALENDAR_END, CALENDAR_START, RAW_TABLES
 from snowcart.sources.tables import read_table
 
-# Largest dimension (in rows) that is shipped whole to every executor.  The
-# row count is proven with a bounded scan before the hint is given, so a
-# dimension that grows past it falls back to a shuffled join.
-BROADCAST_MAX_ROWS = 200_000
-
-
 @dataclass
 class Warehouse:
     spark: SparkSession
     tables: dict[str, DataFrame]
     calendar_start: dt.date = CALENDAR_START
     calendar_end: dt.date = CALENDAR_END
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS
-    _bounded: dict[str, bool] = field(default_factory=dict, repr=False)
     _sales: DataFrame | None = field(default=None, repr=False)
 
     @classmethod
@@ -53,29 +45,19 @@ class Warehouse:
         """A copy of this warehouse with one table replaced."""
         tables = dict(self.tables)
         tables[name] = df
-        return Warehouse(
-            self.spark, tables, self.calendar_start, self.calendar_end, self.broadcast_max_rows
-        )
+        return Warehouse(self.spark, tables, self.calendar_start, self.calendar_end)
 
     def dim(self, name: str, *columns: str) -> DataFrame:
-        """A dimension projected to ``columns``, broadcast-hinted when proven small."""
-        df = self[name]
-        if columns:
-            df = df.select(*columns)
-        if self.is_bounded(name):
-            return F.broadcast(df)
-        return df
-
-    def is_bounded(self, name: str) -> bool:
-        """True when table ``name`` has at most ``broadcast_max_rows`` rows.
+        """A dimension projected to ``columns``.
 
-        The proof reads at most ``broadcast_max_rows + 1`` rows, so it stays
-        cheap however large the table is.
+        No broadcast hint is given: Spark broadcasts a join side only when
+        its size is checked to be under ``spark.sql.autoBroadcastJoinThreshold``
+        (from file statistics when planning, from the actual shuffle output
+        under adaptive execution) and uses a sort-merge join otherwise, so a
+        dimension that grows with the business falls back on its own.
         """
-        if name not in self._bounded:
-            n = self[name].limit(self.broadcast_max_rows + 1).count()
-            self._bounded[name] = n <= self.broadcast_max_rows
-        return self._bounded[name]
+        df = self[name]
+        return df.select(*columns) if columns else df
 
     @property
     def sales(self) -> DataFrame:
