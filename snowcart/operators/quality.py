@@ -180,15 +180,22 @@ def constraint_audit(wh: Warehouse) -> DataFrame:
         ]
 
     frames: list[DataFrame] = []
-    nn = check_not_null(wh)
-    frames.append(
-        nn.select(
-            F.concat("table_name", F.lit("."), "column_name", F.lit(":not_null")).alias("constraint_name"),
-            F.lit("not_null").alias("kind"),
-            "table_name",
-            F.col("null_count").alias("violations"),
+    # NOT NULL and value rules of one table are counted together in one scan.
+    per_table: dict[str, list[tuple[str, str, Column]]] = {}
+    for table, column in REQUIRED_COLUMNS:
+        per_table.setdefault(table, []).append((column, "not_null", F.col(column).isNull()))
+    for rule in VALUE_RULES:
+        per_table.setdefault(rule.table, []).append((rule.column, "check", F.col(rule.column) <= 0))
+    for table, rules in per_table.items():
+        counts = wh[table].agg(*[F.count_if(cond).alias(f"{col}:{kind}") for col, kind, cond in rules])
+        frames.append(
+            counts.unpivot([], [f"{c}:{k}" for c, k, _ in rules], "rule", "violations").select(
+                F.concat(F.lit(f"{table}."), F.col("rule")).alias("constraint_name"),
+                F.element_at(F.split(F.col("rule"), ":"), 2).alias("kind"),
+                F.lit(table).alias("table_name"),
+                F.col("violations").cast("long"),
+            )
         )
-    )
     for table, key in PRIMARY_KEYS.items():
         d = duplicate_keys(wh[table], key).agg(F.sum("row_count").alias("v"))
         frames.append(d.select(row(table, key, "primary_key", F.col("v"))))
@@ -200,9 +207,6 @@ def constraint_audit(wh: Warehouse) -> DataFrame:
             F.count(F.lit(1)).alias("v")
         )
         frames.append(d.select(row(fk.child, fk.column, "foreign_key", F.col("v"))))
-    for rule in VALUE_RULES:
-        d = failing_rule(wh[rule.table], rule.column).agg(F.count(F.lit(1)).alias("v"))
-        frames.append(d.select(row(rule.table, rule.column, "check", F.col("v"))))
     return _union(frames)
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,12 +168,20 @@ def full_reload(
     # Materialised once in the shared checkpoint folder: both the published
     # table and the quarantine are cut from it without reducing sales twice.
     classified = classify_sales(wh).checkpoint()
-    for name in RAW_TABLES:
-        if name != "fact_sells":
-            conform(wh[name], name).write.parquet(table_path(loc, name))
-    wh["dim_calendar"].write.parquet(table_path(loc, "dim_calendar"))
-    date_clustered_write(published_sales(classified), table_path(loc, "fact_sells"))
-    classified.where(F.size("reasons") > 0).drop("unit_price").write.parquet(table_path(loc, "sales_quarantine"))
+    writes: list[Callable[[], None]] = [
+        (lambda n=name: conform(wh[n], n).write.parquet(table_path(loc, n))) for name in RAW_TABLES if name != "fact_sells"
+    ]
+    writes.append(lambda: wh["dim_calendar"].write.parquet(table_path(loc, "dim_calendar")))
+    writes.append(lambda: date_clustered_write(published_sales(classified), table_path(loc, "fact_sells")))
+    writes.append(
+        lambda: classified.where(F.size("reasons") > 0)
+        .drop("unit_price")
+        .write.parquet(table_path(loc, "sales_quarantine"))
+    )
+    # Independent writes run side by side; any failure stops the reload before publishing.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for fut in [pool.submit(w) for w in writes]:
+            fut.result()
     snapshot = open_snapshot(spark, loc)
     audit = quality.constraint_audit(snapshot)
     audit.write.parquet(table_path(loc, "constraint_audit"))
@@ -252,30 +261,39 @@ class ReportRefreshError(RuntimeError):
     """Some reports failed; their earlier tables were left in place."""
 
 
-def refresh_reports(wh: Warehouse, out_root: str, history_client: str | None) -> DataFrame:
+def refresh_reports(wh: Warehouse, out_root: str, history_client: str | None, parallel: int = 4) -> DataFrame:
     """Run every report and both views, writing each result as its own table.
 
-    Each result is written to a fresh folder and committed to that report's
-    log only once complete, so dashboards never see a partial table.  Returns
+    The sales are reduced once for all reports.  Reports run concurrently (Spark
+    schedules the jobs of several threads side by side); each result is
+    written to a fresh folder and committed to that report's log only once
+    complete, so dashboards never see a partial table.  Returns
     (report_name, row_count); raises ``ReportRefreshError`` after the others
     are written when any report fails.
     """
     spark = wh.spark
+    wh.materialise_sales()
     jobs: dict[str, Callable[[], DataFrame]] = {n: (lambda f=f: f(wh)) for n, f in REPORTS.items()}
     jobs["client_purchase_history"] = lambda: reports.client_purchase_history(wh, history_client)
-    counts, failed = [], []
-    for name, make in jobs.items():
-        try:
-            df = make()
-            table = VersionedTable(spark, f"{out_root.rstrip('/')}/{name}", df.schema)
-            table.replace(df)
-            counts.append((name, table.commits()[-1]["rows"]))
-        except Exception as exc:  # a failed report keeps its previous table
-            failed.append(f"{name}: {type(exc).__name__}: {exc}")
+
+    def run(name: str) -> tuple[str, int]:
+        df = jobs[name]()
+        table = VersionedTable(spark, f"{out_root.rstrip('/')}/{name}", df.schema)
+        table.replace(df)
+        return name, table.commits()[-1]["rows"]
+
+    counts, failed = {}, []
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = {pool.submit(run, name): name for name in jobs}
+        for fut, name in futures.items():
+            try:
+                counts[name] = fut.result()[1]
+            except Exception as exc:  # a failed report keeps its previous table
+                failed.append(f"{name}: {type(exc).__name__}: {exc}")
     if failed:
         raise ReportRefreshError("; ".join(failed))
     schema = T.StructType([T.StructField("report_name", T.StringType()), T.StructField("row_count", T.LongType())])
-    return spark.createDataFrame(counts, schema)
+    return spark.createDataFrame([(n, counts[n]) for n in jobs], schema)
 
 
 def report_table(spark: SparkSession, out_root: str, name: str) -> DataFrame:
@@ -285,3 +303,14 @@ def report_table(spark: SparkSession, out_root: str, name: str) -> DataFrame:
     if not commits:
         raise FileNotFoundError(f"no committed result for {name}")
     return spark.read.parquet(commits[-1]["path"])
+
+
+def read_sales_between(spark: SparkSession, path: str, start: dt.date, end: dt.date) -> DataFrame:
+    """Sales of a date-clustered folder dated from ``start`` to ``end``.
+
+    The year predicate prunes the year folders; the date predicate is pushed
+    to the Parquet reader, which skips row groups by their min/max dates.
+    """
+    df = spark.read.parquet(path)
+    years = F.col("sell_year").between(start.year, end.year)
+    return df.where(years & F.col("sell_date").between(F.lit(start), F.lit(end)))

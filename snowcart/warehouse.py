@@ -68,6 +68,15 @@ class Warehouse:
             self._sales = latest_per_sale(self["fact_sells"])
         return self._sales
 
+    def materialise_sales(self) -> Warehouse:
+        """Reduce the sales once and keep the result in the shared checkpoint folder.
+
+        For jobs that run many reports over one snapshot: each report then
+        reads the reduced table instead of repeating the shuffle.
+        """
+        self._sales = self.sales.checkpoint()
+        return self
+
     def sales_in_calendar(self) -> DataFrame:
         """Sales dated inside the calendar span (the calendar join, as a range filter)."""
         return self.sales.where(
