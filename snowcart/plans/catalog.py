@@ -91,40 +91,33 @@ def product_catalog_upsert(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
     return catalog, rejected
 
 
-def product_history(wh: Warehouse, changes: DataFrame | None = None) -> DataFrame:
-    """Every version of each catalogue product with its validity interval (SCD type 2).
+def _valid_existing_changes(wh: Warehouse, changes: DataFrame) -> DataFrame:
+    valid = changes.where((F.size("reasons") == 0) & F.col("product_id").isNotNull())
+    return valid.join(wh["dim_products"].select("product_id"), "product_id", "left_semi").select(
+        "product_id", *PRODUCT_ATTRS, "updated_at", "update_id"
+    )
 
-    Version 0 is the catalogue row, valid since the beginning; each valid
-    change of an existing product is the next version in (updated_at,
-    update_id) order.  Versions are numbered with a range-partitioned
-    sequence, so a product changed very often is spread over several tasks,
-    and each version finds its successor by an equi-join on (product, version).
+
+def _link_versions(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """Number the changes after each product's version 0 and close every interval.
+
+    Versions are numbered with a range-partitioned sequence, so a product
+    changed very often is spread over several tasks, and each version finds
+    its successor by an equi-join on (product, version).
     """
-    ch = classify_changes(wh) if changes is None else changes
-    valid = ch.where((F.size("reasons") == 0) & F.col("product_id").isNotNull()).join(
-        wh["dim_products"].select("product_id"), "product_id", "left_semi"
-    )
-    numbered = number_within_groups(
-        valid.select("product_id", *PRODUCT_ATTRS, "updated_at", "update_id"),
-        "product_id",
-        ["updated_at", "update_id"],
-    ).select(
+    numbered = number_within_groups(changes, "product_id", ["updated_at", "update_id"]).select(
         "product_id",
         F.col("_seq").cast("int").alias("version"),
         *PRODUCT_ATTRS,
         F.col("updated_at").alias("valid_from"),
         "update_id",
     )
-    base = wh["dim_products"].select(
-        "product_id",
-        F.lit(0).alias("version"),
-        *PRODUCT_ATTRS,
-        F.lit(None).cast("timestamp").alias("valid_from"),
-        F.lit(None).cast("long").alias("update_id"),
-    )
     versions = base.unionByName(numbered)
     nxt = versions.select(
-        "product_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"), F.lit(True).alias("_has_next")
+        "product_id",
+        (F.col("version") - 1).alias("version"),
+        F.col("valid_from").alias("valid_to"),
+        F.lit(True).alias("_has_next"),
     )
     out = versions.join(nxt, ["product_id", "version"], "left")
     return out.select(
@@ -138,6 +131,47 @@ def product_history(wh: Warehouse, changes: DataFrame | None = None) -> DataFram
     )
 
 
+def product_history(wh: Warehouse, changes: DataFrame | None = None) -> DataFrame:
+    """Every version of each catalogue product with its validity interval (SCD type 2).
+
+    Version 0 is the catalogue row, valid since the beginning; each valid
+    change of an existing product is the next version in (updated_at,
+    update_id) order.  ``update_id`` names the change behind each version.
+    """
+    ch = classify_changes(wh) if changes is None else changes
+    base = wh["dim_products"].select(
+        "product_id",
+        F.lit(0).alias("version"),
+        *PRODUCT_ATTRS,
+        F.lit(None).cast("timestamp").alias("valid_from"),
+        F.lit(None).cast("long").alias("update_id"),
+    )
+    return _link_versions(base, _valid_existing_changes(wh, ch))
+
+
+def append_history(wh: Warehouse, history: DataFrame, new_updates: DataFrame) -> DataFrame:
+    """Extend a stored history with a later batch of the change feed.
+
+    Only products named by valid new changes are rebuilt, from their stored
+    versions plus the new changes (a change already in the history counts
+    once, a late change takes its place in time); the others are kept as
+    they are.  The result equals ``product_history`` over the whole feed.
+    """
+    new = _valid_existing_changes(wh, classify_changes(wh, new_updates))
+    new = new.join(history.select("update_id").where(F.col("update_id").isNotNull()), "update_id", "left_anti")
+    touched = new.select("product_id").distinct()
+    keep = history.join(touched, "product_id", "left_anti")
+    mine = history.join(touched, "product_id", "left_semi")
+    base = mine.where(F.col("version") == 0).select(
+        "product_id", "version", *PRODUCT_ATTRS, "valid_from", "update_id"
+    )
+    old = mine.where(F.col("version") > 0).select(
+        "product_id", *PRODUCT_ATTRS, F.col("valid_from").alias("updated_at"), "update_id"
+    )
+    rebuilt = _link_versions(base, old.unionByName(new))
+    return keep.unionByName(rebuilt)
+
+
 def reprice_by_name(products: DataFrame, name: str, price) -> DataFrame:
     """Set ``unit_price`` to ``price`` on every product named exactly ``name``.
 

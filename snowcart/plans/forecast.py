@@ -28,17 +28,27 @@ NEIGHBOUR_WEEKS = (-3, -2, -1, 0, 1, 2, 3)
 YEARS_BACK = (1, 2)
 
 
+def _days(start: dt.date, end: dt.date) -> F.Column:
+    """Every day from ``start`` to ``end`` as rows (a generator, one row per day)."""
+    return F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY")))
+
+
 def daily_category_units(wh: Warehouse) -> DataFrame:
-    """Units per category and calendar day, 0 on days without sales."""
-    per_product = wh.sales_in_calendar().groupBy("product_id", "sell_date").agg(F.sum("quantity").alias("u"))
+    """Units and number of sales per category and calendar day, 0 on days without sales."""
+    per_product = wh.sales_in_calendar().groupBy("product_id", "sell_date").agg(
+        F.sum("quantity").alias("u"), F.count(F.lit(1)).alias("n")
+    )
     cats = product_category(wh).select("product_id", "category_name")
     daily = per_product.join(cats, "product_id").groupBy("category_name", F.col("sell_date").alias("day")).agg(
-        F.sum("u").alias("units")
+        F.sum("u").alias("units"), F.sum("n").alias("sales")
     )
     names = daily.select("category_name").distinct()
-    grid = names.crossJoin(F.broadcast(wh["dim_calendar"].select(F.col("calendar_date").alias("day"))))
+    grid = names.select("category_name", _days(wh.calendar_start, wh.calendar_end).alias("day"))
     return grid.join(daily, ["category_name", "day"], "left").select(
-        "category_name", "day", F.coalesce("units", F.lit(0)).cast("long").alias("units")
+        "category_name",
+        "day",
+        F.coalesce("units", F.lit(0)).cast("long").alias("units"),
+        F.coalesce("sales", F.lit(0)).cast("long").alias("sales"),
     )
 
 
@@ -52,16 +62,15 @@ def fit(daily: DataFrame, train_end: dt.date) -> DataFrame:
     sums = train.groupBy("category_name").agg(
         F.sum(F.when(last, F.col("units")).otherwise(0)).alias("recent"),
         F.sum(F.when(before, F.col("units")).otherwise(0)).alias("previous"),
-        F.sum("units").alias("trained_units"),
+        F.sum("sales").alias("trained_sales"),
     )
     growth = F.when(F.col("previous") > 0, F.col("recent") / F.col("previous")).otherwise(F.lit(1.0))
-    return sums.where(F.col("trained_units") != 0).select("category_name", growth.cast("double").alias("growth"))
+    return sums.where(F.col("trained_sales") > 0).select("category_name", growth.cast("double").alias("growth"))
 
 
 def predict(daily: DataFrame, model: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Forecast every category of ``model`` for each day from ``start`` to ``end``."""
-    days = daily.select("day").distinct().where(F.col("day").between(F.lit(start), F.lit(end)))
-    grid = model.crossJoin(F.broadcast(days))
+    grid = model.select("category_name", "growth", _days(start, end).alias("day"))
     past = daily.select("category_name", F.col("day").alias("_src"), F.col("units").alias("_u"))
     offsets = F.array(
         *[F.struct(F.lit(y).alias("y"), F.lit(SEASON_DAYS * y - 7 * k).alias("back")) for y in YEARS_BACK for k in NEIGHBOUR_WEEKS]

@@ -94,14 +94,14 @@ class VersionedTable:
 
     # --- writing -------------------------------------------------------------
 
-    def _write_part(self, df: DataFrame, kind: str) -> tuple[str, int]:
+    def _write_part(self, df: DataFrame, kind: str, count: bool = True) -> tuple[str, int | None]:
         path = f"{self.root}/parts/{kind}-{uuid.uuid4().hex}"
         out = df.select([F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         writer = out.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(path)
-        rows = self.spark.read.schema(self.schema).parquet(path).count()
+        rows = self.spark.read.schema(self.schema).parquet(path).count() if count else None
         return path, rows
 
     def replace(self, df: DataFrame, batch_id: str | None = None, mark: str | None = None) -> None:
@@ -121,7 +121,7 @@ class VersionedTable:
         if batch_id is not None and batch_id in self.committed_batches():
             return False
         reduced = latest_per_key(df, self.key, self.preference)
-        path, rows = self._write_part(reduced, "delta")
+        path, rows = self._write_part(reduced, "delta", count=False)
         self._commit("delta", path, batch_id, mark, rows)
         return True
 

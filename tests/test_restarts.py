@@ -127,3 +127,22 @@ def test_declared_schema_rejects_drifted_file(spark):
     with pytest.raises(Exception):
         read_table(spark, folder, "dim_stores").collect()
     assert SCHEMAS["dim_stores"]["city_id"].dataType.typeName() == "long"
+
+
+def test_history_append_equals_full_rebuild(spark):
+    from pyspark.sql import functions as F
+
+    from snowcart.plans import catalog
+
+    wh = Warehouse.open(spark, data_dir("sf0.01"), extra=("product_updates",))
+    feed = wh["product_updates"]
+    full = catalog.product_history(wh)
+    cut = feed.agg(F.percentile_approx("update_id", 0.5)).first()[0]
+    early = feed.where(F.col("update_id") <= cut)
+    late = feed.where(F.col("update_id") > cut)
+    first = catalog.product_history(wh, catalog.classify_changes(wh, early)).checkpoint()
+    appended = catalog.append_history(wh, first, late)
+    assert_same(rows_of(appended), rows_of(full), ordered=False)
+    # Appending a batch again changes nothing.
+    again = catalog.append_history(wh, appended.checkpoint(), late)
+    assert_same(rows_of(again), rows_of(full), ordered=False)
