@@ -233,8 +233,9 @@ def reprice_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     """
     prices = products.select("product_id", "unit_price")
     out = sales.join(prices, "product_id", "left")
+    kept = [c for c in sales.columns if c != "total_price"]
     return out.withColumn("total_price", (F.col("quantity") * F.col("unit_price")).cast(MONEY_SUM)).select(
-        *sales.columns, "unit_price"
+        *kept, "total_price", "unit_price"
     )
 
 
