@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from snowcart.functions.dates import day_month_year
 from snowcart.functions.money import money_sum, percent_text, rounded_mean, share_hundredths
 from snowcart.schema import MONEY_SUM
+from snowcart.sources.tables import replace_view
 from snowcart.warehouse import Warehouse
 
 GLOBAL_PERFORMANCE_VIEW = "global_performance_summary"
@@ -244,10 +245,7 @@ def global_performance_summary(wh: Warehouse, register: bool = True) -> DataFram
             rounded_mean("revenue", "n_priced").alias("avg_ticket"),
         )
     )
-    if not register:
-        return out
-    out.createOrReplaceTempView(GLOBAL_PERFORMANCE_VIEW)
-    return wh.spark.table(GLOBAL_PERFORMANCE_VIEW)
+    return replace_view(out, GLOBAL_PERFORMANCE_VIEW) if register else out
 
 
 def client_sales_search(wh: Warehouse, register: bool = True) -> DataFrame:
@@ -274,10 +272,7 @@ def client_sales_search(wh: Warehouse, register: bool = True) -> DataFrame:
             F.col("protocol_name").alias("technology"),
         )
     )
-    if not register:
-        return out
-    out.createOrReplaceTempView(CLIENT_SALES_VIEW)
-    return wh.spark.table(CLIENT_SALES_VIEW)
+    return replace_view(out, CLIENT_SALES_VIEW) if register else out
 
 
 def client_purchase_history(wh: Warehouse, client_name: str) -> DataFrame:

@@ -85,3 +85,36 @@ def _exists(spark: SparkSession, path: str) -> bool:
     except AnalysisException:
         return False
     return True
+
+
+def register_tables(spark: SparkSession, root: str, names: Iterable[str] | None = None, database: str | None = None) -> list[str]:
+    """Register the tables under ``root`` in the session catalog, creating empty ones if absent.
+
+    The tables are external (``LOCATION``), so dropping them later removes
+    the catalog entry and never the data.
+    """
+    create_tables(spark, root, names)
+    out = []
+    for name in names or SCHEMAS:
+        full = f"{database}.{name}" if database else name
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SCHEMAS[name].fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({cols}) USING parquet LOCATION '{table_path(root, name)}'")
+        out.append(full)
+    return out
+
+
+def drop_tables(spark: SparkSession, names: Iterable[str] | None = None, database: str | None = None) -> None:
+    """Drop the catalog entries of the tables, children before parents."""
+    from snowcart.schema import LOAD_ORDER
+
+    wanted = set(names or SCHEMAS)
+    for name in reversed(LOAD_ORDER + tuple(n for n in SCHEMAS if n not in LOAD_ORDER)):
+        if name in wanted:
+            full = f"{database}.{name}" if database else name
+            spark.sql(f"DROP TABLE IF EXISTS {full}")
+
+
+def replace_view(df: DataFrame, name: str) -> DataFrame:
+    """Define (or redefine) view ``name`` as ``df`` and return it read back by name."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)

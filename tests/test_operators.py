@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from snowcart.operators.generate import generate_calendar, generate_clients, generate_sales, random_integer
+from snowcart.operators.generate import generate_calendar, random_integer, sample_tables, seed_dimensions
 from snowcart.operators.transforms import (
     assign_surrogate_keys,
     delete_where,
@@ -17,7 +17,7 @@ from snowcart.operators.transforms import (
     update_from_lookup,
     update_where,
 )
-from snowcart.plans import catalog, reports
+from snowcart.plans import reports
 from snowcart.schema import SCHEMAS
 from snowcart.warehouse import Warehouse
 from tests.conftest import data_dir, rows_of
@@ -86,34 +86,23 @@ def test_random_draws_repeat_and_stay_in_range(spark):
 
 
 def generated_warehouse(spark) -> Warehouse:
-    """The reference's sample warehouse: seeded dimensions, 50 clients, 500 priced sales."""
-    rows = {
-        "dim_countries": [(1, "United Kingdom"), (2, "Germany"), (3, "USA"), (4, "Japan"), (5, "Spain")],
-        "dim_regions": [(1, "Greater London", 1), (2, "Berlin", 2), (3, "New York", 3), (4, "Kanto", 4), (5, "Catalonia", 5)],
-        "dim_cities": [(1, "London", 1), (2, "Berlin", 2), (3, "NYC", 3), (4, "Tokyo", 4), (5, "Barcelona", 5)],
-        "dim_categories": [(1, "Sensor"), (2, "Actuador"), (3, "Hub")],
-        "dim_protocols": [(1, "Zigbee"), (2, "WiFi"), (3, "Matter"), (4, "Thread")],
-        "dim_stores": [(i, i) for i in range(1, 6)],
-        "dim_products": [
-            (1, "Smart Thermostat Pro", 2, 3, Decimal("189.99")),
-            (2, "Motion Sensor Eco", 1, 1, Decimal("25.50")),
-            (3, "IoT Home Gateway v2", 3, 4, Decimal("89.00")),
-            (4, "Smart Bulb Multi-color", 2, 2, Decimal("15.00")),
-            (5, "Water Leak Detector", 1, 1, Decimal("30.00")),
-            (6, "Smart Plug Matter", 2, 3, Decimal("45.00")),
-            (7, "Humidity Sensor Plus", 1, 1, Decimal("19.99")),
-        ],
-    }
-    frames = {n: spark.createDataFrame(r, SCHEMAS[n]) for n, r in rows.items()}
-    frames["dim_clients"] = generate_clients(spark, 50, 5)
-    unpriced = generate_sales(spark, 500)
-    priced = catalog.reprice_sales(unpriced.drop("total_price"), frames["dim_products"]).drop("unit_price")
-    frames["fact_sells"] = priced.withColumn("loaded_at", F.col("sell_date").cast("timestamp"))
+    """The sample store: seeded dimensions, 50 generated clients, 500 priced sales."""
     return Warehouse.from_frames(
-        spark, frames, calendar_start=dt.date(2025, 1, 1), calendar_end=dt.date(2025, 12, 31)
+        spark, sample_tables(spark), calendar_start=dt.date(2025, 1, 1), calendar_end=dt.date(2025, 12, 31)
     )
 
 
+def test_seed_dimensions_apply_corrections(spark):
+    seed = seed_dimensions(spark)
+    assert [r["country_name"] for r in seed["dim_countries"].orderBy("country_id").collect()] == [
+        "United Kingdom", "Germany", "USA", "Japan", "Spain"
+    ]
+    assert seed["dim_cities"].where("city_id = 3").first()["city_name"] == "NYC"
+    assert seed["dim_products"].where("product_id = 1").first()["unit_price"] == Decimal("189.99")
+    mean = seed["dim_products"].agg(F.avg("unit_price")).first()[0]
+    assert round(float(mean), 2) == 59.21
+
+
 def test_generated_warehouse_invariants(spark):
     wh = generated_warehouse(spark)
     missing = sorted(r["email"] for r in reports.clients_missing_city(wh).collect())
@@ -150,3 +139,20 @@ def test_reports_do_not_depend_on_partition_count(spark, report):
     b = rows_of(fn(wh2) if report != "global_performance_summary" else fn(wh2, register=False))
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert sorted(a, key=repr) == sorted(b, key=repr)
+
+
+def test_catalog_tables_register_and_drop(spark):
+    import tempfile
+
+    from snowcart.sources.tables import drop_tables, insert_values, read_table, register_tables, truncate_table
+
+    root = tempfile.mkdtemp(prefix="run-catalog-")
+    names = register_tables(spark, root, ["dim_countries", "dim_regions"])
+    insert_values(spark, root, "dim_countries", ["country_id", "country_name"], [(1, "Alpha"), (2, "Beta")])
+    spark.catalog.refreshTable("dim_countries")
+    assert spark.table("dim_countries").count() == 2
+    truncate_table(spark, root, "dim_countries")
+    assert read_table(spark, root, "dim_countries").count() == 0
+    drop_tables(spark, names)
+    assert not spark.catalog.tableExists("dim_countries")
+    assert read_table(spark, root, "dim_regions").count() == 0
