@@ -5,7 +5,7 @@ the risk of not buying in its last quarter, from sales before the cut-off.
 
 The model is the gamma-Poisson (negative binomial) purchase model: each
 client buys at an unknown rate, rates vary across clients as a gamma
-distribution whose shape and rate are fitted by the method of moments on the
+distribution whose shape and rate are fitted by maximum likelihood on the
 purchase counts of the training clients (all but the held-out fifth, ids
 divisible by five).  A client's churn probability is the posterior chance of
 no purchase in the horizon,
@@ -13,7 +13,9 @@ no purchase in the horizon,
     P(no purchase | n purchases in T days) = ((b + T) / (b + T + h)) ** (a + n),
 
 so frequent buyers get low risk and the estimate shrinks towards the
-population for clients with little history.  Fitting is one aggregation over
+population for clients with little history.  Sales peak late in the year
+and grow from year to year, so the horizon h is counted in days of average
+intensity: the same weeks one year earlier, scaled by the yearly growth.  Fitting is one aggregation over
 the clients; scoring is a projection, so both scale with the clients.
 Purchase frequency is the signal that carries over to unseen clients here:
 richer feature sets (recency, tenure, spend) scored worse on held-out
@@ -23,6 +25,7 @@ clients with logistic regression.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -57,25 +60,57 @@ def held_out(df: DataFrame) -> DataFrame:
     return df.where(F.col("client_id") % 5 == 0)
 
 
+def _nbd_log_likelihood(hist: list[tuple[int, int]], shape: float, t: float, mean: float) -> float:
+    rate = shape * t / mean
+    base = shape * math.log(rate / (rate + t)) - math.lgamma(shape)
+    tail = math.log(t / (rate + t))
+    return sum(c * (math.lgamma(shape + k) + base + k * tail) for k, c in hist)
+
+
+def seasonal_horizon(wh: Warehouse, cutoff: dt.date, horizon_days: int, exposure_days: int) -> float:
+    """The horizon in days of average purchase intensity.
+
+    The same weeks one year before the cut-off, as a share of all purchases
+    in the exposure, scaled by the growth of the last year over the one
+    before; purchases before the cut-off only.
+    """
+    d = F.col("sell_date")
+    year = dt.timedelta(days=365)
+    start = wh.calendar_start
+    s = wh.sales.join(wh.dim("dim_clients", "client_id"), "client_id")
+    r = s.agg(
+        F.count(F.when((d >= F.lit(start)) & (d < F.lit(cutoff)), 1)).alias("all"),
+        F.count(F.when((d >= F.lit(cutoff - year)) & (d < F.lit(cutoff - year + dt.timedelta(days=horizon_days))), 1)).alias("season"),
+        F.count(F.when((d >= F.lit(cutoff - year)) & (d < F.lit(cutoff)), 1)).alias("last"),
+        F.count(F.when((d >= F.lit(cutoff - 2 * year)) & (d < F.lit(cutoff - year)), 1)).alias("before"),
+    ).first()
+    if not r["all"] or not r["season"]:
+        return float(horizon_days)
+    growth = r["last"] / r["before"] if r["before"] else 1.0
+    return exposure_days * r["season"] / r["all"] * growth
+
+
 def fit(frame: DataFrame, exposure_days: float, horizon_days: float) -> DataFrame:
-    """The fitted model as a one-row table: gamma shape ``a`` and rate ``b``."""
+    """The fitted model as a one-row table: gamma ``shape`` and ``rate`` and the horizon.
+
+    The shape is the maximum-likelihood value on a log grid, with the rate
+    matching the mean count; the likelihood is evaluated on the histogram of
+    purchase counts, one small row per distinct count.
+    """
     train = frame.where(F.col("client_id") % 5 != 0)
-    m = train.agg(F.avg("purchases_before").alias("m"), F.var_samp("purchases_before").alias("v")).first()
-    mean = float(m["m"] or 0.0)
-    var = float(m["v"] or 0.0)
+    hist = [(int(r["k"]), int(r["c"])) for r in train.groupBy(F.col("purchases_before").alias("k")).agg(F.count(F.lit(1)).alias("c")).collect()]
+    n = sum(c for _, c in hist)
+    mean = sum(k * c for k, c in hist) / n if n else 0.0
     t = float(exposure_days)
     if mean <= 0:
         shape, rate = 1.0, 1.0
-    elif var > mean:
-        rate = t * mean / (var - mean)
-        shape = mean * rate / t
     else:
-        # No over-dispersion: nearly equal rates, a very tight gamma.
-        rate = 1e6 * t
-        shape = mean * rate / t
+        grid = [math.exp(math.log(0.02) + i * (math.log(200.0) - math.log(0.02)) / 99) for i in range(100)]
+        shape = max(grid, key=lambda a: _nbd_log_likelihood(hist, a, t, mean))
+        rate = shape * t / mean
     spark = frame.sparkSession
     return spark.createDataFrame(
-        [Row(shape=shape, rate=rate, exposure_days=t, horizon_days=float(horizon_days), mean=mean, variance=var)]
+        [Row(shape=shape, rate=rate, exposure_days=t, horizon_days=float(horizon_days), mean=mean, clients=n)]
     )
 
 
@@ -93,6 +128,6 @@ def client_churn_prediction(
     """(model, scores) for the quarter after ``cutoff``."""
     frame = churn_frame(wh, cutoff, year_start)
     exposure = (cutoff - wh.calendar_start).days
-    horizon = (wh.calendar_end - cutoff).days + 1
+    horizon = seasonal_horizon(wh, cutoff, (wh.calendar_end - cutoff).days + 1, exposure)
     model = fit(frame, exposure, horizon)
     return model, score(model, frame)
