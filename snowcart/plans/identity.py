@@ -28,8 +28,7 @@ def email_key(email: Column) -> Column:
 
 def name_key(name: Column) -> Column:
     """Name trimmed, inner runs of white space made one space, lower-cased."""
-    k = F.lower(F.regexp_replace(F.regexp_replace(name, _EDGES, ""), r"(?U)\s+", " "))
-    return F.when(k == "", F.lit(None)).otherwise(k)
+    return F.lower(F.regexp_replace(F.regexp_replace(name, _EDGES, ""), r"(?U)\s+", " "))
 
 
 def client_email_collisions(wh: Warehouse) -> DataFrame:

@@ -41,7 +41,7 @@ def union_find_entities(clients):
         keys = []
         if email is not None and email.strip():
             keys.append(("e", email.strip().lower()))
-        if city is not None and name is not None and name.strip():
+        if city is not None and name is not None:
             keys.append(("n", city, re.sub(r"\s+", " ", name.strip()).lower()))
         for k in keys:
             if k in seen:
