@@ -53,13 +53,13 @@ def _memberships(clients: DataFrame) -> DataFrame:
     return edges.join(sizes.select("grp"), "grp", "left_semi")
 
 
-def resolve_entities(wh: Warehouse, max_rounds: int = 64) -> DataFrame:
+def resolve_entities(wh: Warehouse, max_rounds: int = 200) -> DataFrame:
     """client_id -> entity_id (smallest client id in its component) and entity_size.
 
     Each round gives every link group the smallest label of its members and
-    every client the smallest label of its groups; it stops when no label
-    changes.  The number of rounds grows with the longest chain of links,
-    not with the number of clients.
+    every client the smallest label of its groups, then the label of that
+    label; it stops when no label changes.  With the second hop the number
+    of rounds grows with the logarithm of the longest chain of links.
     """
     clients = wh["dim_clients"].select("client_id", "client_name", "email", "city_id")
     edges = _memberships(clients).checkpoint()
@@ -67,8 +67,14 @@ def resolve_entities(wh: Warehouse, max_rounds: int = 64) -> DataFrame:
     for _ in range(max_rounds):
         group_min = edges.join(labels, "client_id").groupBy("grp").agg(F.min("label").alias("glabel"))
         offered = edges.join(group_min, "grp").groupBy("client_id").agg(F.min("glabel").alias("offer"))
-        nxt = labels.join(offered, "client_id", "left").select(
+        step = labels.join(offered, "client_id", "left").select(
             "client_id", F.least(F.col("label"), F.coalesce("offer", F.col("label"))).alias("label")
+        )
+        # Pointer jumping: also take the label of one's label, so a chain of
+        # links settles in about log2(length) rounds instead of its length.
+        hop = step.select(F.col("client_id").alias("label"), F.col("label").alias("_hop"))
+        nxt = step.join(hop, "label", "left").select(
+            "client_id", F.least(F.col("label"), F.coalesce("_hop", F.col("label"))).alias("label")
         ).checkpoint()
         changed = nxt.join(labels.withColumnRenamed("label", "_old"), "client_id").where(
             F.col("label") != F.col("_old")

@@ -78,3 +78,17 @@ def test_chain_of_links_resolves_transitively(spark):
     wh = Warehouse.from_frames(spark, {"dim_clients": df})
     got = {r["client_id"]: (r["entity_id"], r["entity_size"]) for r in resolve_entities(wh).collect()}
     assert got == {1: (1, 4), 2: (1, 4), 3: (1, 4), 4: (1, 4), 5: (5, 1), 6: (6, 1)}
+
+
+def test_long_chain_settles(spark):
+    # Made-up records: client i shares an email with i + 1 (even i) or a name and city with it (odd i).
+    n = 300
+    rows = []
+    for i in range(1, n + 1):
+        email = f"c{(i + 1) // 2}@x.example" if i % 2 == 0 or i == 1 else f"c{i // 2 + 1}@x.example"
+        rows.append((i, f"name{i // 2}", email, 1))
+    df = spark.createDataFrame(rows, "client_id long, client_name string, email string, city_id long")
+    wh = Warehouse.from_frames(spark, {"dim_clients": df})
+    got = {r["client_id"]: (r["entity_id"], r["entity_size"]) for r in resolve_entities(wh).collect()}
+    want = union_find_entities(rows)
+    assert got == want
