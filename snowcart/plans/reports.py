@@ -276,10 +276,19 @@ def client_sales_search(wh: Warehouse, register: bool = True) -> DataFrame:
 
 
 def client_purchase_history(wh: Warehouse, client_name: str) -> DataFrame:
-    """Every purchase of the clients named exactly ``client_name``, via the search view.
-
-    The name filter is pushed through the view to the client scan, so only
-    the matching clients' sales reach the other joins.
+    """Every purchase of the clients named exactly ``client_name``: rows of the search view.
+
+    The view is registered as usual, but the rows are computed from the few
+    sales that concern those clients: a sale qualifies only if its current
+    copy names one of them, so only sale ids with at least one such copy
+    need reducing.  Those ids are found with a semi join against the matching
+    clients (the name filter reaches the client scan), and the reduction then
+    shuffles their copies only, never the whole feed.
     """
-    view = client_sales_search(wh)
+    client_sales_search(wh)
+    named = wh["dim_clients"].where(F.col("client_name") == F.lit(client_name)).select("client_id")
+    fact = wh["fact_sells"]
+    touched = fact.join(named, "client_id", "left_semi").select("sell_id").distinct()
+    subset = wh.with_table("fact_sells", fact.join(touched, "sell_id", "left_semi"))
+    view = client_sales_search(subset, register=False)
     return view.where(F.col("client") == F.lit(client_name))
