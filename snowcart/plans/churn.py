@@ -39,16 +39,15 @@ def churn_frame(wh: Warehouse, cutoff: dt.date = dt.date(2025, 10, 1), year_star
     ``purchases_before``: sales before the cut-off; ``label``: 1 when the
     client has no sale from the cut-off to the end of the span.
     """
-    clients = wh.dim("dim_clients", "client_id")
-    sales = wh.sales.join(clients, "client_id").select("client_id", "sell_date")
     d = F.col("sell_date")
     before = d < F.lit(cutoff)
     after = (d >= F.lit(cutoff)) & (d <= F.lit(wh.calendar_end))
-    per_client = sales.groupBy("client_id").agg(
+    per_client = wh.sales.groupBy("client_id").agg(
         F.count(F.when(before & (d >= F.lit(year_start)), 1)).alias("sales_year"),
         F.count(F.when(before, 1)).alias("purchases_before"),
         F.count(F.when(after, 1)).alias("sales_after"),
     )
+    per_client = per_client.join(wh.dim("dim_clients", "client_id"), "client_id", "left_semi")
     return per_client.where(F.col("sales_year") > 0).select(
         "client_id",
         "purchases_before",
@@ -77,13 +76,14 @@ def seasonal_horizon(wh: Warehouse, cutoff: dt.date, horizon_days: int, exposure
     d = F.col("sell_date")
     year = dt.timedelta(days=365)
     start = wh.calendar_start
-    s = wh.sales.join(wh.dim("dim_clients", "client_id"), "client_id")
-    r = s.agg(
+    per_client = wh.sales.groupBy("client_id").agg(
         F.count(F.when((d >= F.lit(start)) & (d < F.lit(cutoff)), 1)).alias("all"),
         F.count(F.when((d >= F.lit(cutoff - year)) & (d < F.lit(cutoff - year + dt.timedelta(days=horizon_days))), 1)).alias("season"),
         F.count(F.when((d >= F.lit(cutoff - year)) & (d < F.lit(cutoff)), 1)).alias("last"),
         F.count(F.when((d >= F.lit(cutoff - 2 * year)) & (d < F.lit(cutoff - year)), 1)).alias("before"),
-    ).first()
+    )
+    known = per_client.join(wh.dim("dim_clients", "client_id"), "client_id", "left_semi")
+    r = known.agg(*[F.sum(c).alias(c) for c in ("all", "season", "last", "before")]).first()
     if not r["all"] or not r["season"]:
         return float(horizon_days)
     growth = r["last"] / r["before"] if r["before"] else 1.0
