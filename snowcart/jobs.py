@@ -462,3 +462,13 @@ def product_demand_clustering(spark: SparkSession, root: str) -> DataFrame:
 def price_change_impact(spark: SparkSession, root: str) -> DataFrame:
     """Units per day before and after each catalogue price change, with elasticity."""
     return pricing.price_change_impact(_wh(spark, root, extra=("product_updates",)))
+
+
+def store_year_over_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per store and year: revenue beside the year before."""
+    return trends.store_year_over_year(_wh(spark, root))
+
+
+def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Baskets by number of distinct products, with units and revenue."""
+    return clients.basket_size_distribution(_wh(spark, root))

@@ -334,3 +334,33 @@ PRODUCT_NEVER_SOLD = """
 SELECT p.product_id, p.product_name, p.category_id, p.unit_price FROM dim_products p
 WHERE NOT EXISTS (SELECT 1 FROM fact_sells s WHERE s.product_id = p.product_id)
 """
+
+STORE_YEAR_OVER_YEAR = f"""
+WITH {SALES_CTE},
+g AS (
+    SELECT store_id, CAST(year(sell_date) AS INTEGER) AS year, COUNT(*) AS sales_count,
+           CAST(SUM(quantity) AS BIGINT) AS units, CAST(SUM(total_price) AS DECIMAL(38,2)) AS revenue
+    FROM sales s WHERE {_SPAN} GROUP BY 1, 2
+)
+SELECT g.store_id, g.year, g.sales_count, g.units, g.revenue, p.revenue AS previous_revenue,
+       CASE WHEN p.revenue IS NULL OR p.revenue = 0 THEN NULL
+            ELSE (CAST(g.revenue AS DOUBLE) - CAST(p.revenue AS DOUBLE)) * 100 / CAST(p.revenue AS DOUBLE) END
+           AS growth_pct
+FROM g LEFT JOIN g p ON p.store_id = g.store_id AND p.year = g.year - 1
+"""
+
+BASKET_SIZE_DISTRIBUTION = f"""
+WITH {SALES_CTE},
+b AS (
+    SELECT client_id, sell_date, COUNT(DISTINCT product_id) AS products, SUM(quantity) AS units,
+           SUM(total_price) AS revenue
+    FROM sales GROUP BY 1, 2
+)
+SELECT CAST(products AS BIGINT) AS distinct_products, COUNT(*) AS baskets, CAST(SUM(units) AS BIGINT) AS units,
+       CAST(SUM(revenue) AS DECIMAL(38,2)) AS revenue,
+       CAST(CASE WHEN COUNT(revenue) = 0 THEN NULL ELSE
+         CAST((CASE WHEN SUM(revenue) < 0 THEN -1 ELSE 1 END)
+              * ((2 * abs(CAST(SUM(revenue) * 100 AS HUGEINT)) + COUNT(revenue)) // (2 * COUNT(revenue)))
+              AS DECIMAL(38,0)) / 100 END AS DECIMAL(38,2)) AS avg_basket_revenue
+FROM b GROUP BY 1
+"""

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snowcart.functions.money import money_sum
+from snowcart.functions.money import money_sum, rounded_mean
 from snowcart.plans.reports import product_category
 from snowcart.warehouse import Warehouse
 
@@ -141,3 +141,29 @@ def product_co_purchase_pairs(wh: Warehouse, min_baskets: int = 3) -> DataFrame:
     pairs = a.join(b, ["client_id", "sell_date"]).where(F.col("product_a") < F.col("product_b"))
     counts = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
     return counts.where(F.col("baskets") >= min_baskets)
+
+
+def basket_size_distribution(wh: Warehouse) -> DataFrame:
+    """Baskets (one client on one day) by their number of distinct products.
+
+    Per size: baskets, units, revenue and the mean basket revenue, rounded
+    half away from zero to cents.  Two aggregations: per basket, then per size.
+    """
+    baskets = wh.sales.groupBy("client_id", "sell_date").agg(
+        F.countDistinct("product_id").alias("products"),
+        F.sum("quantity").alias("units"),
+        F.sum("total_price").alias("revenue"),
+    )
+    per_size = baskets.groupBy("products").agg(
+        F.count(F.lit(1)).alias("baskets"),
+        F.sum("units").cast("long").alias("units"),
+        F.sum("revenue").alias("revenue"),
+        F.count("revenue").alias("_priced"),
+    )
+    return per_size.select(
+        F.col("products").cast("long").alias("distinct_products"),
+        "baskets",
+        "units",
+        F.col("revenue").cast("decimal(38,2)").alias("revenue"),
+        rounded_mean("revenue", "_priced").alias("avg_basket_revenue"),
+    )

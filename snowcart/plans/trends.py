@@ -180,3 +180,28 @@ def sales_late_arrivals(wh: Warehouse) -> DataFrame:
     return wh.sales.groupBy("store_id", band.alias("delay_band")).agg(
         F.count(F.lit(1)).alias("sales_count"), F.sum("quantity").cast("long").alias("units")
     )
+
+
+def store_year_over_year(wh: Warehouse) -> DataFrame:
+    """Per store and calendar year: sales, units and revenue beside the year before.
+
+    The previous year is found by an equi-join on (store, year - 1) of the
+    per-store-year aggregate, which has at most a few rows per store.
+    """
+    d = F.col("sell_date")
+    per = wh.sales_in_calendar().groupBy("store_id", F.year(d).cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("sales_count"),
+        F.sum("quantity").cast("long").alias("units"),
+        money_sum("total_price").alias("revenue"),
+    )
+    prev = per.select("store_id", (F.col("year") + 1).alias("year"), F.col("revenue").alias("previous_revenue"))
+    out = per.join(prev, ["store_id", "year"], "left")
+    return out.select(
+        "store_id",
+        "year",
+        "sales_count",
+        "units",
+        "revenue",
+        "previous_revenue",
+        _change_pct("revenue", "previous_revenue").alias("growth_pct"),
+    )

@@ -28,6 +28,8 @@ NAMES = [
     "client_first_purchase_cohorts",
     "repeat_purchase_interval",
     "product_co_purchase_pairs",
+    "store_year_over_year",
+    "basket_size_distribution",
 ]
 ORDERED = {"region_market_share"}
 
