@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snowcart.operators.dedupe import SALE_PREFERENCE
+from snowcart.operators.dedupe import SALE_PREFERENCE, latest_per_key
 from snowcart.plans.catalog import PRODUCT_ATTRS, classify_changes, merge_catalog
 from snowcart.schema import MONEY_SUM, SCHEMAS
 from snowcart.sources.versioned import VersionedTable
@@ -95,8 +95,12 @@ class DailyRevenue:
     * ``open``: the counted (winning, on-time) row of each sale whose day is
       still inside the allowance; it is the only event-time state and is
       pruned as days close.
-    * ``closed``: final sales, units and revenue of days whose allowance has
-      passed the arrival high-water mark.
+    * ``closed``: sales, units and revenue of days whose allowance has passed
+      the arrival high-water mark, as signed contributions per batch.
+    * ``settled``: the counted row of every sale of a closed day.  A copy that
+      arrives out of order, still on time and beating it, replaces it and
+      posts the difference to ``closed``, so the totals stay exact whatever
+      the arrival order.
     * ``late``: the distinct rows that arrived after their allowance.
     """
 
@@ -104,12 +108,38 @@ class DailyRevenue:
         fact = SCHEMAS["fact_sells"]
         self.allowance_days = allowance_days
         self.open = VersionedTable(spark, f"{root}/open", fact, key="sell_id", preference=SALE_PREFERENCE)
+        self.settled = VersionedTable(spark, f"{root}/settled", fact, key="sell_id", preference=SALE_PREFERENCE)
         self.closed = VersionedTable(
             spark, f"{root}/closed", DAY_RESULT, key=["sell_date", "closed_in"], preference=("sales_count",)
         )
         late = T.StructType(fact.fields + [T.StructField("row_digest", T.StringType())])
         self.late = VersionedTable(spark, f"{root}/late", late, key="row_digest", preference=("loaded_at",))
 
+    def _settle_out_of_order(self, on_time: DataFrame, bid: str) -> DataFrame:
+        """Apply on-time copies of already settled sales; return the other on-time rows."""
+        settled = self.settled.current()
+        ids = on_time.select("sell_id").distinct()
+        known = settled.join(ids, "sell_id", "left_semi")
+        mine = on_time.join(known.select("sell_id"), "sell_id", "left_semi")
+        rest = on_time.join(known.select("sell_id"), "sell_id", "left_anti")
+        if mine.limit(1).count() == 0:
+            return rest
+        both = mine.unionByName(known)
+        best = latest_per_key(both, "sell_id", SALE_PREFERENCE)
+        changed = best.join(known, [*SCHEMAS["fact_sells"].names], "left_anti")
+        if changed.limit(1).count():
+            old = known.join(changed.select("sell_id"), "sell_id", "left_semi")
+            minus = _day_totals(old).select(
+                "sell_date", (-F.col("sales_count")).alias("sales_count"), (-F.col("units")).alias("units"),
+                (-F.col("revenue")).alias("revenue"),
+            )
+            delta = minus.unionByName(_day_totals(changed)).groupBy("sell_date").agg(
+                F.sum("sales_count").alias("sales_count"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
+            )
+            self.closed.merge(delta.withColumn("closed_in", F.lit(f"{bid}-fix")), batch_id=f"{bid}-fix")
+            self.settled.merge(changed, batch_id=f"{bid}-settle-fix")
+        return rest
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         bid = f"stream-{batch_id}"
         rows = batch.dropDuplicates()
@@ -119,7 +149,8 @@ class DailyRevenue:
         hwm = batch.agg(F.max("loaded_at")).first()[0]
         prev = self.open.mark()
         mark = max([m for m in (hwm.isoformat() if hwm else None, prev) if m], default=None)
-        self.open.merge(rows.where(on_time), batch_id=bid, mark=mark)
+        fresh = self._settle_out_of_order(rows.where(on_time), bid)
+        self.open.merge(fresh, batch_id=bid, mark=mark)
         if mark is None:
             return
         # Days whose allowance ended before the high-water mark are final: move them out of the state.
@@ -129,6 +160,8 @@ class DailyRevenue:
         if finished.limit(1).count():
             totals = _day_totals(finished).withColumn("closed_in", F.lit(bid))
             self.closed.merge(totals, batch_id=f"{bid}-close")
+            self.settled.merge(finished, batch_id=f"{bid}-settle")
+            self.settled.compact()
             self.open.replace(state.where(~closes), batch_id=f"{bid}-prune", mark=mark)
 
     def result(self) -> DataFrame:
@@ -139,6 +172,9 @@ class DailyRevenue:
         )
         late = self.late.current().groupBy("sell_date").agg(F.count(F.lit(1)).alias("late_rows"))
         out = days.join(late, "sell_date", "full")
+        out = out.where(F.coalesce("sales_count", F.lit(0)) != 0).unionByName(
+            out.where(F.coalesce("sales_count", F.lit(0)) == 0).where(F.col("late_rows").isNotNull())
+        )
         return out.select(
             "sell_date",
             F.coalesce("sales_count", F.lit(0)).cast("long").alias("sales_count"),

@@ -85,6 +85,20 @@ def test_daily_revenue_over_many_batches(spark, duck):
     assert oldest is None or oldest + dt.timedelta(days=8) > mark.date() - dt.timedelta(days=1)
 
 
+def test_daily_revenue_exact_when_files_arrive_out_of_order(spark, duck):
+    folder = split_feed("fact_sells", "loaded_at", 6)
+    # Rename-free reordering: link the files under names that sort in reverse arrival order.
+    shuffled = tempfile.mkdtemp(prefix="run-feed-rev-")
+    names = sorted(os.listdir(folder))
+    for i, name in enumerate(reversed(names)):
+        os.link(os.path.join(folder, name), os.path.join(shuffled, f"fact_sells-{i}.parquet"))
+    run = tempfile.mkdtemp(prefix="run-daily-rev-")
+    job = feeds.DailyRevenue(spark, f"{run}/state")
+    stream = feeds.read_feed(spark, shuffled, "fact_sells", pattern="fact_sells-*.parquet", max_files_per_trigger=1)
+    feeds.run_batches(stream, job.apply, f"{run}/checkpoint")
+    assert_same(rows_of(job.result()), duck_rows(duck, streaming_sql.STREAMING_DAILY_REVENUE), ordered=False)
+
+
 def test_catalog_stream_over_many_batches(spark, duck):
     folder = split_feed("product_updates", "update_id", 4)
     run = tempfile.mkdtemp(prefix="run-cat-")
