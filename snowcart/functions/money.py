@@ -52,11 +52,6 @@ def rounded_mean(sum_col: str, count_col: str) -> Column:
     return F.expr(f"CAST(CAST({q} AS DECIMAL(38,0)) / 100 AS DECIMAL(38,2))")
 
 
-def round_money(amount: Column) -> Column:
-    """Round an exact decimal amount half away from zero to cents."""
-    return F.round(amount, 2).cast(MONEY_SUM)
-
-
 def share_hundredths(part_col: str, total_col: str) -> Column:
     """``part * 100 / total`` in hundredths of a percent, half away from zero.
 

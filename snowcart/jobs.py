@@ -460,8 +460,16 @@ def product_demand_clustering(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_change_impact(spark: SparkSession, root: str) -> DataFrame:
-    """Units per day before and after each catalogue price change, with elasticity."""
-    return pricing.price_change_impact(_wh(spark, root, extra=("product_updates",)))
+    """Units per day before and after each catalogue price change, with elasticity.
+
+    Writes the per-change rows and their summary per category; returns the former.
+    """
+    out = new_run_dir(spark, "price_change_impact")
+    impact = pricing.price_change_impact(_wh(spark, root, extra=("product_updates",)))
+    impact.write.parquet(f"{out}/price_change_impact.parquet")
+    back = spark.read.parquet(f"{out}/price_change_impact.parquet")
+    pricing.category_price_response(back).write.parquet(f"{out}/category_price_response.parquet")
+    return back
 
 
 def store_year_over_year(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snowcart.functions.dates import quarter_of_month
+from snowcart.operators.transforms import generated_column
 from snowcart.schema import SCHEMAS
 
 
@@ -40,7 +41,7 @@ def generate_calendar(spark: SparkSession, start: dt.date | str, end: dt.date |
         F.month(d).alias("month"),
         F.year(d).alias("year"),
     )
-    return cal.withColumn("quarter", quarter_of_month(F.col("month"))).select(
+    return generated_column(cal, "quarter", quarter_of_month(F.col("month"))).select(
         [F.col(f.name).cast(f.dataType) for f in SCHEMAS["dim_calendar"].fields]
     )
 

@@ -38,14 +38,13 @@ def classify_changes(wh: Warehouse, updates: DataFrame | None = None) -> DataFra
     prots = wh.dim("dim_protocols", "protocol_id").withColumn("_prot", F.lit(True))
     prods = wh.dim("dim_products", "product_id").distinct().withColumn("_prod", F.lit(True))
     j = feed.join(cats, "category_id", "left").join(prots, "protocol_id", "left").join(prods, "product_id", "left")
-    reasons = _reason_list(
-        [
-            ("price_invalid", F.col("unit_price").isNull() | (F.col("unit_price") <= 0)),
-            ("unknown_category", F.col("_cat").isNull()),
-            ("unknown_protocol", F.col("_prot").isNull()),
-            ("unknown_product", F.col("product_id").isNotNull() & F.col("_prod").isNull()),
-        ]
-    )
+    flags = {
+        "price_invalid": F.col("unit_price").isNull() | (F.col("unit_price") <= 0),
+        "unknown_category": F.col("_cat").isNull(),
+        "unknown_protocol": F.col("_prot").isNull(),
+        "unknown_product": F.col("product_id").isNotNull() & F.col("_prod").isNull(),
+    }
+    reasons = _reason_list([(name, flags[name]) for name in CHANGE_REASONS])
     return j.withColumn("reasons", reasons).select(*feed.columns, "reasons")
 
 

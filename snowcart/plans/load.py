@@ -67,18 +67,15 @@ def classify_sales(wh: Warehouse) -> DataFrame:
         .join(no_store, "store_id", "left")
     )
     in_span = F.col("sell_date").between(F.lit(wh.calendar_start), F.lit(wh.calendar_end))
-    flags = [
-        ("date_outside_calendar", ~F.coalesce(in_span, F.lit(False))),
-        ("unknown_product", F.col("_known").isNull()),
-        ("unknown_client", F.col("client_id").isNull() | F.col("_no_client_id").isNotNull()),
-        ("unknown_store", F.col("store_id").isNull() | F.col("_no_store_id").isNotNull()),
-        ("quantity_not_positive", ~F.coalesce(F.col("quantity") > 0, F.lit(False))),
-        (
-            "product_price_invalid",
-            F.col("_known").isNotNull() & ~F.coalesce(F.col("unit_price") > 0, F.lit(False)),
-        ),
-    ]
-    reasons = F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in flags]), lambda x: x.isNotNull())
+    flags = {
+        "date_outside_calendar": ~F.coalesce(in_span, F.lit(False)),
+        "unknown_product": F.col("_known").isNull(),
+        "unknown_client": F.col("client_id").isNull() | F.col("_no_client_id").isNotNull(),
+        "unknown_store": F.col("store_id").isNull() | F.col("_no_store_id").isNotNull(),
+        "quantity_not_positive": ~F.coalesce(F.col("quantity") > 0, F.lit(False)),
+        "product_price_invalid": F.col("_known").isNotNull() & ~F.coalesce(F.col("unit_price") > 0, F.lit(False)),
+    }
+    reasons = F.filter(F.array(*[F.when(flags[n], F.lit(n)) for n in SALE_REASONS]), lambda x: x.isNotNull())
     return j.withColumn("reasons", reasons).select(*sales.columns, "unit_price", "reasons")
 
 

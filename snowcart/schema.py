@@ -89,9 +89,6 @@ RAW_TABLES = (
     "fact_sells",
 )
 
-# Dimensions whose row count is fixed by the business (not growing with sales).
-FIXED_TABLES = ("dim_countries", "dim_regions", "dim_cities", "dim_categories", "dim_protocols")
-
 # Parent tables first, so a load or a delete can follow this order.
 LOAD_ORDER = (
     "dim_countries",

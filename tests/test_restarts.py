@@ -160,3 +160,16 @@ def test_history_append_equals_full_rebuild(spark):
     # Appending a batch again changes nothing.
     again = catalog.append_history(wh, appended.checkpoint(), late)
     assert_same(rows_of(again), rows_of(full), ordered=False)
+
+
+def test_report_refresh_commits_each_result(spark):
+    wh = Warehouse.open(spark, data_dir("sf0.001"))
+    out = tempfile.mkdtemp(prefix="run-reports-")
+    name = wh["dim_clients"].where("client_id = 2").first()["client_name"]
+    counts = {r["report_name"]: r["row_count"] for r in load.refresh_reports(wh, out, name).collect()}
+    assert len(counts) == 13
+    for report, n in counts.items():
+        assert load.report_table(spark, out, report).count() == n
+    first = load.report_table(spark, out, "country_market_share").inputFiles()
+    load.refresh_reports(Warehouse.open(spark, data_dir("sf0.001")), out, name)
+    assert load.report_table(spark, out, "country_market_share").inputFiles() != first
