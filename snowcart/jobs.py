@@ -480,3 +480,8 @@ def store_year_over_year(spark: SparkSession, root: str) -> DataFrame:
 def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Baskets by number of distinct products, with units and revenue."""
     return clients.basket_size_distribution(_wh(spark, root))
+
+
+def client_rfm_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and monetary quintile scores and a segment per buying client."""
+    return clients.client_rfm_segments(_wh(spark, root))

@@ -167,3 +167,58 @@ def basket_size_distribution(wh: Warehouse) -> DataFrame:
         F.col("revenue").cast("decimal(38,2)").alias("revenue"),
         rounded_mean("revenue", "_priced").alias("avg_basket_revenue"),
     )
+
+
+# Segment of a client from its recency (r) and frequency (f) scores, 1 to 5; first match wins.
+RFM_SEGMENTS = (
+    ("champions", lambda r, f: (r >= 4) & (f >= 4)),
+    ("loyal", lambda r, f: f >= 4),
+    ("promising", lambda r, f: (r >= 4) & (f <= 2)),
+    ("at_risk", lambda r, f: (r <= 2) & (f >= 3)),
+    ("hibernating", lambda r, f: (r <= 2) & (f <= 2)),
+)
+RFM_OTHERWISE = "needs_attention"
+
+
+def _score(value: F.Column, cuts: list, higher_is_better: bool = True) -> F.Column:
+    """1..5: one plus the number of the four cut points below the value."""
+    below = sum((F.when(value > F.lit(c), 1).otherwise(0) for c in cuts), F.lit(1))
+    return (below if higher_is_better else F.lit(6) - below).cast("int")
+
+
+def client_rfm_segments(wh: Warehouse, as_of: dt.date | None = None) -> DataFrame:
+    """Recency, frequency and monetary quintile scores per buying client, and a segment.
+
+    The quintile cut points come from one approximate-percentile aggregate
+    over the clients (mergeable summaries, no global sort); the twelve cut
+    values are read back as one row and each client is scored against them
+    in a projection.
+    """
+    ref = as_of or wh.calendar_end
+    per = wh.sales.groupBy("client_id").agg(
+        F.max("sell_date").alias("_last"),
+        F.count(F.lit(1)).alias("frequency"),
+        F.coalesce(F.sum("total_price"), F.lit(0)).cast("decimal(38,2)").alias("monetary"),
+    )
+    per = per.join(wh.dim("dim_clients", "client_id"), "client_id", "left_semi").withColumn(
+        "recency_days", F.datediff(F.lit(ref), F.col("_last"))
+    )
+    probs = [0.2, 0.4, 0.6, 0.8]
+    cuts = per.agg(
+        F.percentile_approx("recency_days", probs).alias("r"),
+        F.percentile_approx("frequency", probs).alias("f"),
+        F.percentile_approx(F.col("monetary").cast("double"), probs).alias("m"),
+    ).first()
+    if cuts is None or cuts["r"] is None:
+        cuts = {"r": [0] * 4, "f": [0] * 4, "m": [0.0] * 4}
+    r = _score(F.col("recency_days"), cuts["r"], higher_is_better=False)
+    f = _score(F.col("frequency"), cuts["f"])
+    m = _score(F.col("monetary").cast("double"), cuts["m"])
+    scored = per.select(
+        "client_id", "recency_days", "frequency", "monetary",
+        r.alias("r_score"), f.alias("f_score"), m.alias("m_score"),
+    )
+    segment = F.lit(RFM_OTHERWISE)
+    for name, rule in reversed(RFM_SEGMENTS):
+        segment = F.when(rule(F.col("r_score"), F.col("f_score")), F.lit(name)).otherwise(segment)
+    return scored.withColumn("segment", segment)

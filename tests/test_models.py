@@ -113,3 +113,29 @@ def test_price_impact_matches_brute_force(spark):
         if after:
             assert r["units_per_day_after"] == pytest.approx(sum(daily.get((r["product_id"], d), 0) for d in after) / len(after))
         assert r["new_price"] != r["old_price"]
+
+
+def test_rfm_scores_follow_the_values(spark):
+    root = data_dir("sf0.01")
+    out = jobs.client_rfm_segments(spark, root).collect()
+    exact = dict(
+        (r[0], (r[1], r[2], r[3]))
+        for r in duck_for(root)
+        .execute(
+            f"""WITH {SALES_CTE}
+            SELECT s.client_id, DATE '2025-12-31' - MAX(sell_date), COUNT(*), COALESCE(SUM(total_price), 0)
+            FROM sales s JOIN dim_clients c ON s.client_id = c.client_id GROUP BY 1"""
+        )
+        .fetchall()
+    )
+    assert {r["client_id"] for r in out} == set(exact)
+    for r in out:
+        assert (r["recency_days"], r["frequency"], r["monetary"]) == exact[r["client_id"]]
+        assert all(1 <= r[c] <= 5 for c in ("r_score", "f_score", "m_score"))
+    by_f = sorted(out, key=lambda r: r["frequency"])
+    assert all(a["f_score"] <= b["f_score"] for a, b in zip(by_f, by_f[1:]))
+    by_r = sorted(out, key=lambda r: r["recency_days"])
+    assert all(a["r_score"] >= b["r_score"] for a, b in zip(by_r, by_r[1:]))
+    top = [r for r in out if r["f_score"] == 5]
+    assert 0.1 * len(out) <= len(top) <= 0.3 * len(out)
+    assert {r["segment"] for r in out} <= {"champions", "loyal", "promising", "at_risk", "hibernating", "needs_attention"}
