@@ -485,3 +485,8 @@ def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
 def client_rfm_segments(spark: SparkSession, root: str) -> DataFrame:
     """Recency, frequency and monetary quintile scores and a segment per buying client."""
     return clients.client_rfm_segments(_wh(spark, root))
+
+
+def sales_priced_as_of_date(spark: SparkSession, root: str) -> DataFrame:
+    """Every sale beside the list price in force on its sale day."""
+    return pricing.sales_priced_as_of_date(_wh(spark, root, extra=("product_updates",)))

@@ -106,3 +106,25 @@ def number_within_groups(df: DataFrame, group: str, order_by: Sequence[str]) ->
     return numbered.withColumn("_seq", F.col("_offset") + F.col("_pos") - F.col("_first") + 1).drop(
         "_pid", "_pos", "_first", "_offset"
     )
+
+
+def carry_forward(df: DataFrame, group: str, order_by: Sequence[str], value: str, out: str) -> DataFrame:
+    """Add ``out``: the last non-NULL ``value`` at or before each row, within its group.
+
+    The as-of step of an as-of join, without gathering a group on one task:
+    rows are range-partitioned on (group, order), the last value is carried
+    forward inside each (partition, group) piece, and a piece that starts
+    without one takes the last value of the same group's earlier pieces,
+    found on the small table of one row per piece.  ``(group, *order_by)``
+    must be unique.
+    """
+    keys = [group, *order_by]
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+    inside = Window.partitionBy("_pid", group).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_local", F.last(value, ignorenulls=True).over(inside))
+    pieces = local.groupBy("_pid", group).agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order_by))).alias("_tail"))
+    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.select("_pid", group, F.last("_tail", ignorenulls=True).over(before).alias("_carried"))
+    joined = local.join(pieces, ["_pid", group], "left")
+    return joined.withColumn(out, F.coalesce("_local", "_carried")).drop("_pid", "_local", "_carried")

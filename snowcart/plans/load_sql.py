@@ -166,3 +166,27 @@ REPORT_SUITE_REFRESH = "\nUNION ALL\n".join(
         ("client_purchase_history", CLIENT_PURCHASE_HISTORY),
     ]
 )
+
+SALES_PRICED_AS_OF_DATE = f"""
+WITH {_CHANGES},
+{SALES_CTE},
+versions AS (
+    SELECT product_id, 0 AS version, unit_price, TIMESTAMPTZ '0001-01-01 00:00:00+00' AS valid_from FROM dim_products
+    UNION ALL
+    SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY updated_at, update_id) AS INTEGER),
+           unit_price, updated_at
+    FROM valid WHERE product_id IS NOT NULL
+),
+priced AS (
+    SELECT s.*, (
+        SELECT v.unit_price FROM versions v
+        WHERE v.product_id = s.product_id AND v.valid_from <= CAST(s.sell_date AS TIMESTAMPTZ)
+        ORDER BY v.valid_from DESC, v.version DESC LIMIT 1
+    ) AS list_price
+    FROM sales s
+)
+SELECT sell_id, sell_date, product_id, quantity, total_price, list_price,
+       CAST(quantity * list_price AS DECIMAL(38,2)) AS total_at_list_price,
+       CAST(total_price - quantity * list_price AS DECIMAL(38,2)) AS difference
+FROM priced
+"""

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snowcart.operators.transforms import carry_forward
 from snowcart.plans.catalog import product_history
 from snowcart.warehouse import Warehouse
 
@@ -90,3 +91,51 @@ def category_price_response(impact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("price_changes"), F.median("elasticity").alias("median_elasticity")
     )
 
+
+
+def sales_priced_as_of_date(wh: Warehouse) -> DataFrame:
+    """Every sale beside the list price in force at 00:00 UTC of its sale day.
+
+    The price comes from the product history (version 0 counts since the
+    beginning; of two versions starting at one instant the later counts).
+    First one row per product and sale day is priced: the days and the
+    versions of a product are merged in time order and the latest version is
+    carried forward (split over tasks for a much-changed product); then the
+    sales are joined to that table on (product, day).  Sales of products
+    without a catalogue row keep a NULL list price.
+    """
+    hist = product_history(wh).select("product_id", "version", "valid_from", "unit_price")
+    days = wh.sales.select("product_id", "sell_date").distinct()
+    # Versions sort before the day rows of the same instant, and by version among themselves.
+    points = days.select(
+        "product_id",
+        F.col("sell_date").cast("timestamp").alias("t"),
+        F.lit(1).alias("kind"),
+        F.lit(0).alias("seq"),
+        F.lit(None).cast("struct<price:decimal(18,2)>").alias("v"),
+    ).unionByName(
+        hist.select(
+            "product_id",
+            F.coalesce("valid_from", F.lit("0001-01-01 00:00:00").cast("timestamp")).alias("t"),
+            F.lit(0).alias("kind"),
+            F.col("version").alias("seq"),
+            F.struct(F.col("unit_price").alias("price")).alias("v"),
+        )
+    )
+    priced = carry_forward(points, "product_id", ["t", "kind", "seq"], "v", "_in_force")
+    daily = priced.where(F.col("kind") == 1).select(
+        "product_id", F.to_date("t").alias("sell_date"), F.col("_in_force.price").alias("list_price")
+    )
+    s = wh.sales.select("sell_id", "sell_date", "product_id", "quantity", "total_price")
+    out = s.join(daily, ["product_id", "sell_date"], "left")
+    at_list = (F.col("quantity") * F.col("list_price")).cast("decimal(38,2)")
+    return out.select(
+        "sell_id",
+        "sell_date",
+        "product_id",
+        "quantity",
+        "total_price",
+        "list_price",
+        at_list.alias("total_at_list_price"),
+        (F.col("total_price") - at_list).cast("decimal(38,2)").alias("difference"),
+    )

@@ -156,3 +156,21 @@ def test_catalog_tables_register_and_drop(spark):
     drop_tables(spark, names)
     assert not spark.catalog.tableExists("dim_countries")
     assert read_table(spark, root, "dim_regions").count() == 0
+
+
+def test_carry_forward_across_a_hot_group(spark):
+    from snowcart.operators.transforms import carry_forward
+
+    # One group holds most rows; values appear every 50 rows, the first after row 10.
+    rows = [(1, i, (i if i % 50 == 10 else None)) for i in range(1000)] + [(2, i, None) for i in range(5)]
+    df = spark.createDataFrame(rows, "g long, t long, v long").repartition(4)
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    got = {(r["g"], r["t"]): r["out"] for r in carry_forward(df, "g", ["t"], "v", "out").collect()}
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    last = None
+    for g, t, v in rows:
+        if g == 1:
+            last = v if v is not None else last
+            assert got[(g, t)] == last
+        else:
+            assert got[(g, t)] is None
