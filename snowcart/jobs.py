@@ -490,3 +490,8 @@ def client_rfm_segments(spark: SparkSession, root: str) -> DataFrame:
 def sales_priced_as_of_date(spark: SparkSession, root: str) -> DataFrame:
     """Every sale beside the list price in force on its sale day."""
     return pricing.sales_priced_as_of_date(_wh(spark, root, extra=("product_updates",)))
+
+
+def store_weekday_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Each store's weekday share of units beside the chain's."""
+    return trends.store_weekday_profile(_wh(spark, root))

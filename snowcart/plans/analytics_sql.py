@@ -364,3 +364,21 @@ SELECT CAST(products AS BIGINT) AS distinct_products, COUNT(*) AS baskets, CAST(
               AS DECIMAL(38,0)) / 100 END AS DECIMAL(38,2)) AS avg_basket_revenue
 FROM b GROUP BY 1
 """
+
+STORE_WEEKDAY_PROFILE = f"""
+WITH {SALES_CTE},
+g AS (
+    SELECT store_id, CAST(isodow(sell_date) AS INTEGER) AS weekday, CAST(SUM(quantity) AS BIGINT) AS units
+    FROM sales s WHERE {_SPAN} GROUP BY 1, 2
+),
+t AS (
+    SELECT *, SUM(units) OVER (PARTITION BY store_id) AS st, SUM(units) OVER (PARTITION BY weekday) AS dt,
+           SUM(units) OVER () AS ch
+    FROM g
+)
+SELECT store_id, weekday, units,
+       CASE WHEN st <> 0 THEN units / st END AS store_share,
+       CASE WHEN ch <> 0 THEN dt / ch END AS chain_share,
+       CASE WHEN st <> 0 THEN units / st END - CASE WHEN ch <> 0 THEN dt / ch END AS share_gap
+FROM t
+"""

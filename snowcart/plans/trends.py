@@ -205,3 +205,31 @@ def store_year_over_year(wh: Warehouse) -> DataFrame:
         "previous_revenue",
         _change_pct("revenue", "previous_revenue").alias("growth_pct"),
     )
+
+
+def store_weekday_profile(wh: Warehouse) -> DataFrame:
+    """Each store's share of its units per weekday beside the chain's share.
+
+    One aggregation per (store, weekday) of the sales in the calendar.  A
+    store's total is a window over its own seven rows; the chain's shares
+    come from a seven-row aggregate per weekday joined back, so no window
+    spans all stores.
+    """
+    per = wh.sales_in_calendar().groupBy("store_id", _iso_weekday(F.col("sell_date")).alias("weekday")).agg(
+        F.sum("quantity").cast("long").alias("units")
+    )
+    days = per.groupBy("weekday").agg(F.sum("units").alias("_day"))
+    days = days.select("weekday", "_day", F.sum("_day").over(Window.partitionBy()).alias("_chain"))
+    with_totals = per.withColumn("_store", F.sum("units").over(Window.partitionBy("store_id"))).join(
+        F.broadcast(days), "weekday"
+    )
+    store_share = F.when(F.col("_store") != 0, F.col("units") / F.col("_store"))
+    chain_share = F.when(F.col("_chain") != 0, F.col("_day") / F.col("_chain"))
+    return with_totals.select(
+        "store_id",
+        "weekday",
+        "units",
+        store_share.cast("double").alias("store_share"),
+        chain_share.cast("double").alias("chain_share"),
+        (store_share - chain_share).cast("double").alias("share_gap"),
+    )

@@ -30,6 +30,7 @@ NAMES = [
     "product_co_purchase_pairs",
     "store_year_over_year",
     "basket_size_distribution",
+    "store_weekday_profile",
 ]
 ORDERED = {"region_market_share"}
 
