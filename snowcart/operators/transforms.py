@@ -128,3 +128,24 @@ def carry_forward(df: DataFrame, group: str, order_by: Sequence[str], value: str
     pieces = pieces.select("_pid", group, F.last("_tail", ignorenulls=True).over(before).alias("_carried"))
     joined = local.join(pieces, ["_pid", group], "left")
     return joined.withColumn(out, F.coalesce("_local", "_carried")).drop("_pid", "_local", "_carried")
+
+
+def running_sum_within_groups(
+    df: DataFrame, group: str, order_by: Sequence[Column], weight: str, out: str
+) -> DataFrame:
+    """Add ``out``: the sum of ``weight`` over the rows of the same group strictly before each row.
+
+    Like ``number_within_groups``, a hot group is split over range
+    partitions: sums run inside each (partition, group) piece and are shifted
+    by the totals of the same group's earlier pieces.  The order must be
+    unique within a group.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, F.col(group), *order_by).withColumn("_pid", F.spark_partition_id())
+    inside = Window.partitionBy("_pid", group).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
+    pieces = local.groupBy("_pid", group).agg(F.sum(weight).alias("_piece"))
+    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.select("_pid", group, F.coalesce(F.sum("_piece").over(before), F.lit(0)).alias("_offset"))
+    joined = local.join(pieces, ["_pid", group])
+    return joined.withColumn(out, F.col("_local") + F.col("_offset")).drop("_pid", "_local", "_offset")

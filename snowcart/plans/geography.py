@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snowcart.functions.money import money_sum, percent_text, share_decimal, share_hundredths
+from snowcart.operators.transforms import running_sum_within_groups
 from snowcart.plans.reports import client_geography, product_protocol, sales_by, store_geography
 from snowcart.warehouse import Warehouse
 
@@ -97,19 +98,30 @@ def cross_border_purchases(wh: Warehouse) -> DataFrame:
 
 
 def store_revenue_rank(wh: Warehouse) -> DataFrame:
-    """Each store's units and revenue with its revenue rank inside its country (1, 1, 3)."""
+    """Each store's units and revenue with its revenue rank inside its country (1, 1, 3).
+
+    The rank is one plus the number of stores of the country with more
+    revenue (NULL revenue last).  It is computed on the distinct revenue
+    values of each country with a range-partitioned running count, so a
+    country with most of the stores is not ranked on one task.
+    """
     cities = wh.dim("dim_cities", "city_id", "region_id")
     regions = wh.dim("dim_regions", "region_id", "country_id")
     stores = wh.dim("dim_stores", "store_id", "city_id").join(cities, "city_id").join(regions, "region_id")
-    per_store = sales_by(wh, "store_id").join(stores.select("store_id", "country_id"), "store_id")
-    w = Window.partitionBy("country_id").orderBy(F.desc_nulls_last("revenue"))
-    return per_store.select(
+    per_store = sales_by(wh, "store_id").join(stores.select("store_id", "country_id"), "store_id").select(
         "store_id",
         "country_id",
         F.col("units").cast("long").alias("units"),
         F.col("revenue").cast("decimal(38,2)").alias("revenue"),
-        F.rank().over(w).cast("int").alias("revenue_rank"),
     )
+    values = per_store.groupBy("country_id", "revenue").agg(F.count(F.lit(1)).alias("_stores"))
+    ahead = running_sum_within_groups(
+        values, "country_id", [F.col("revenue").desc_nulls_last()], "_stores", "_ahead"
+    ).select(
+        F.col("country_id").alias("_cid"), F.col("revenue").alias("_rev"), (F.col("_ahead") + 1).cast("int").alias("revenue_rank")
+    )
+    on = (F.col("country_id") == F.col("_cid")) & F.col("revenue").eqNullSafe(F.col("_rev"))
+    return per_store.join(ahead, on).select("store_id", "country_id", "units", "revenue", "revenue_rank")
 
 
 def protocol_adoption_by_country(wh: Warehouse) -> DataFrame:

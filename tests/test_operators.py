@@ -174,3 +174,14 @@ def test_carry_forward_across_a_hot_group(spark):
             assert got[(g, t)] == last
         else:
             assert got[(g, t)] is None
+
+
+def test_running_sum_within_a_hot_group(spark):
+    from snowcart.operators.transforms import running_sum_within_groups
+
+    # One group holds most rows; weights vary.
+    rows = [(1, i, i % 3 + 1) for i in range(800)] + [(g, i, 2) for g in range(2, 6) for i in range(20)]
+    df = spark.createDataFrame(rows, "g long, t long, w long").repartition(3)
+    got = {(r["g"], r["t"]): r["ahead"] for r in running_sum_within_groups(df, "g", [F.col("t").desc()], "w", "ahead").collect()}
+    for g, t, _ in rows:
+        assert got[(g, t)] == sum(w for g2, t2, w in rows if g2 == g and t2 > t)
