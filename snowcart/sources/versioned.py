@@ -125,6 +125,14 @@ class VersionedTable:
         self._commit("delta", path, batch_id, mark, rows)
         return True
 
+    def append(self, df: DataFrame, batch_id: str | None = None) -> bool:
+        """Commit ``df`` as more rows of an unkeyed table; a batch id commits once."""
+        if batch_id is not None and batch_id in self.committed_batches():
+            return False
+        path, rows = self._write_part(df, "delta", count=False)
+        self._commit("delta", path, batch_id, None, rows)
+        return True
+
     # --- reading -------------------------------------------------------------
 
     def _live_parts(self) -> list:

@@ -198,33 +198,42 @@ ARRIVALS = T.StructType(
 )
 
 
-def hourly_arrivals(stream: DataFrame, root: str, checkpoint: str, lateness: str = "2 hours") -> VersionedTable:
+def hourly_arrivals(stream: DataFrame, root: str, checkpoint: str, compact_every: int = 8) -> VersionedTable:
     """Count arriving rows per store, tumbling hour of ``loaded_at`` and sale.
 
-    Spark keeps the per-window state and drops it once the watermark passes
-    the window; each update of a (store, hour, sale) count replaces the
-    stored one, so the table holds exact running counts.
+    Each micro-batch is aggregated on its own and its partial counts are
+    appended once (by batch id) to the arrivals table; the counts add up, so
+    the result is exact whatever the order and lateness of the arrivals, and
+    no window state has to be kept waiting for late rows.
     """
     spark = stream.sparkSession
-    table = VersionedTable(spark, root, ARRIVALS, key=["store_id", "window_start", "sell_id"], preference=("rows",))
-    counts = (
-        stream.withWatermark("loaded_at", lateness)
-        .groupBy("store_id", F.window("loaded_at", "1 hour").alias("w"), "sell_id")
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum("quantity").alias("units"))
-        .select("store_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "sell_id", "rows", "units")
-    )
+    table = VersionedTable(spark, root, ARRIVALS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id=f"stream-{batch_id}")
-        table.compact()
+        partial = (
+            batch.groupBy("store_id", F.window("loaded_at", "1 hour").alias("w"), "sell_id")
+            .agg(F.count(F.lit(1)).alias("rows"), F.sum("quantity").alias("units"))
+            .select("store_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "sell_id", "rows", "units")
+        )
+        table.append(partial, batch_id=f"stream-{batch_id}")
+        # Fold the partials into one part of sums now and then; the sums are the same.
+        if sum(1 for c in table._live_parts() if c["kind"] == "delta") >= compact_every:
+            table.replace(_sum_arrivals(table.current()))
 
-    run_batches(counts, apply, checkpoint, mode="update")
+    run_batches(stream, apply, checkpoint)
     return table
 
 
+def _sum_arrivals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("store_id", "window_start", "window_end", "sell_id").agg(
+        F.sum("rows").cast("long").alias("rows"), F.sum("units").cast("long").alias("units")
+    )
+
+
 def arrivals_by_store_hour(table: VersionedTable) -> DataFrame:
     """Rows arrived, distinct sales and units per store and hour of arrival."""
-    return table.current().groupBy("store_id", "window_start", "window_end").agg(
+    per_sale = _sum_arrivals(table.current())
+    return per_sale.groupBy("store_id", "window_start", "window_end").agg(
         F.sum("rows").cast("long").alias("rows_arrived"),
         F.count(F.lit(1)).alias("distinct_sales"),
         F.sum("units").cast("long").alias("units"),

@@ -99,6 +99,18 @@ def test_daily_revenue_exact_when_files_arrive_out_of_order(spark, duck):
     assert_same(rows_of(job.result()), duck_rows(duck, streaming_sql.STREAMING_DAILY_REVENUE), ordered=False)
 
 
+def test_hourly_arrivals_exact_in_reverse_order(spark, duck):
+    folder = split_feed("fact_sells", "loaded_at", 5)
+    shuffled = tempfile.mkdtemp(prefix="run-feed-rev-")
+    for i, name in enumerate(reversed(sorted(os.listdir(folder)))):
+        os.link(os.path.join(folder, name), os.path.join(shuffled, f"fact_sells-{i}.parquet"))
+    run = tempfile.mkdtemp(prefix="run-hourly-")
+    stream = feeds.read_feed(spark, shuffled, "fact_sells", pattern="fact_sells-*.parquet", max_files_per_trigger=1)
+    table = feeds.hourly_arrivals(stream, f"{run}/arrivals", f"{run}/checkpoint", compact_every=2)
+    got = rows_of(feeds.arrivals_by_store_hour(table))
+    assert_same(got, duck_rows(duck, streaming_sql.STREAMING_STORE_HOURLY_ARRIVALS), ordered=False)
+
+
 def test_catalog_stream_over_many_batches(spark, duck):
     folder = split_feed("product_updates", "update_id", 4)
     run = tempfile.mkdtemp(prefix="run-cat-")
