@@ -495,3 +495,12 @@ def sales_priced_as_of_date(spark: SparkSession, root: str) -> DataFrame:
 def store_weekday_profile(spark: SparkSession, root: str) -> DataFrame:
     """Each store's weekday share of units beside the chain's."""
     return trends.store_weekday_profile(_wh(spark, root))
+
+
+def client_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """Expected purchases and spend per buying client over the next year; saves the model."""
+    out = new_run_dir(spark, "client_lifetime_value")
+    model, values = churn.client_lifetime_value(_wh(spark, root))
+    model.write.parquet(f"{out}/model.parquet")
+    values.write.parquet(f"{out}/client_values.parquet")
+    return spark.read.parquet(f"{out}/client_values.parquet")

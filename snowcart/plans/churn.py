@@ -30,6 +30,7 @@ import math
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from snowcart.functions.money import rounded_mean
 from snowcart.warehouse import Warehouse
 
 
@@ -131,3 +132,40 @@ def client_churn_prediction(
     horizon = seasonal_horizon(wh, cutoff, (wh.calendar_end - cutoff).days + 1, exposure)
     model = fit(frame, exposure, horizon)
     return model, score(model, frame)
+
+
+def client_lifetime_value(wh: Warehouse, horizon_days: int = 365) -> tuple[DataFrame, DataFrame]:
+    """(model, values): expected purchases and spend per buying client over the next year.
+
+    The gamma-Poisson model is fitted on the purchase counts over the whole
+    span (on the same four fifths of the clients as the churn model); a
+    client's expected purchases are (shape + n) / (rate + T) per day, times
+    the horizon scaled by the last year's growth, and the expected spend
+    multiplies them by the client's mean ticket.
+    """
+    per = wh.sales.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("purchases_before"),
+        F.sum("total_price").alias("_spend"),
+        F.count("total_price").alias("_priced"),
+    )
+    per = per.join(wh.dim("dim_clients", "client_id"), "client_id", "left_semi")
+    exposure = (wh.calendar_end - wh.calendar_start).days + 1
+    d = F.col("sell_date")
+    year = dt.timedelta(days=365)
+    end = wh.calendar_end + dt.timedelta(days=1)
+    g = wh.sales.agg(
+        F.count(F.when((d >= F.lit(end - year)) & (d < F.lit(end)), 1)).alias("last"),
+        F.count(F.when((d >= F.lit(end - 2 * year)) & (d < F.lit(end - year)), 1)).alias("before"),
+    ).first()
+    growth = g["last"] / g["before"] if g["before"] else 1.0
+    model = fit(per, exposure, horizon_days * growth)
+    m = model.first()
+    per_day = (F.lit(m["shape"]) + F.col("purchases_before")) / F.lit(m["rate"] + m["exposure_days"])
+    values = per.select(
+        "client_id",
+        F.col("purchases_before").alias("purchases"),
+        rounded_mean("_spend", "_priced").alias("mean_ticket"),
+        (per_day * F.lit(m["horizon_days"])).cast("double").alias("expected_purchases"),
+    )
+    spend = F.col("expected_purchases") * F.col("mean_ticket").cast("double")
+    return model, values.withColumn("expected_spend", spend.cast("double"))

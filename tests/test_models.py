@@ -139,3 +139,22 @@ def test_rfm_scores_follow_the_values(spark):
     top = [r for r in out if r["f_score"] == 5]
     assert 0.1 * len(out) <= len(top) <= 0.3 * len(out)
     assert {r["segment"] for r in out} <= {"champions", "loyal", "promising", "at_risk", "hibernating", "needs_attention"}
+
+
+def test_lifetime_value_grows_with_history(spark):
+    root = data_dir("sf0.01")
+    rows = jobs.client_lifetime_value(spark, root).collect()
+    exact = dict(
+        duck_for(root)
+        .execute(f"WITH {SALES_CTE} SELECT s.client_id, COUNT(*) FROM sales s JOIN dim_clients c USING (client_id) GROUP BY 1")
+        .fetchall()
+    )
+    assert {r["client_id"]: r["purchases"] for r in rows} == exact
+    by_n = sorted(rows, key=lambda r: r["purchases"])
+    assert all(a["expected_purchases"] <= b["expected_purchases"] for a, b in zip(by_n, by_n[1:]))
+    for r in rows:
+        assert r["expected_purchases"] > 0
+        if r["mean_ticket"] is not None:
+            assert r["expected_spend"] == pytest.approx(r["expected_purchases"] * float(r["mean_ticket"]))
+    total_next = sum(r["expected_purchases"] for r in rows)
+    assert 0.5 * sum(exact.values()) / 3 < total_next < 3 * sum(exact.values())
