@@ -154,11 +154,13 @@ class VersionedTable:
             df = latest_per_key(df, self.key, self.preference)
         return df
 
+    def pending_deltas(self) -> int:
+        """Number of delta parts committed since the last full part."""
+        return sum(1 for p in self._live_parts() if p["kind"] == "delta")
+
     def compact(self, min_deltas: int = 8) -> bool:
         """Fold the deltas into one full part once there are ``min_deltas`` of them."""
-        parts = self._live_parts()
-        deltas = [p for p in parts if p["kind"] == "delta"]
-        if len(deltas) < min_deltas:
+        if self.pending_deltas() < min_deltas:
             return False
         self.replace(self.current(), mark=self.mark())
         return True

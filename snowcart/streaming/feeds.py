@@ -217,7 +217,7 @@ def hourly_arrivals(stream: DataFrame, root: str, checkpoint: str, compact_every
         )
         table.append(partial, batch_id=f"stream-{batch_id}")
         # Fold the partials into one part of sums now and then; the sums are the same.
-        if sum(1 for c in table._live_parts() if c["kind"] == "delta") >= compact_every:
+        if table.pending_deltas() >= compact_every:
             table.replace(_sum_arrivals(table.current()))
 
     run_batches(stream, apply, checkpoint)
