@@ -382,3 +382,9 @@ SELECT store_id, weekday, units,
        CASE WHEN st <> 0 THEN units / st END - CASE WHEN ch <> 0 THEN dt / ch END AS share_gap
 FROM t
 """
+
+# The top products by sales; the sketch-free summary the job uses is exact.
+APPROX_TOP_PRODUCTS = f"""
+WITH {SALES_CTE}
+SELECT product_id, COUNT(*) AS est_sales FROM sales GROUP BY 1 ORDER BY est_sales DESC, product_id LIMIT 20
+"""

@@ -31,6 +31,7 @@ NAMES = [
     "store_year_over_year",
     "basket_size_distribution",
     "store_weekday_profile",
+    "approx_top_products",
 ]
 ORDERED = {"region_market_share"}
 
