@@ -35,11 +35,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from snowcart.llm.words import mix
-
 _SPACE_MARK = 0x2581
 _CHUNK = re.compile(r" *[^ \n]+| +|\n")
-_STEP = np.uint64(0x9E3779B97F4A7C15)
+_STEP = np.uint64(0x9E3779B97F4A7C15)  # multiplier of the prefix hashes
 #: Characters whose lattices are built together.
 _BATCH = 5_000_000
 
@@ -139,14 +137,13 @@ class Lattice:
         self.p = np.exp(self.log_p)
         self.upto = np.concatenate(([0.0], np.cumsum(self.p)))
 
-    def walk(self, states: np.ndarray, seed: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    def walk(self, states: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
         """A random way to the end from each state: the edges taken in order, and which state each belongs to."""
         taken, owner, active = [], np.arange(len(states)), states > 0
-        states, owner, turn = states[active], owner[active], 0
+        states, owner = states[active], owner[active]
         while len(states):
-            drawn = mix(seed + owner.astype(np.uint64) * _STEP + np.uint64(turn << 40))
             low, high = self.first[states], self.first[states + 1]
-            mark = self.upto[low] + (drawn >> np.uint64(11)) * 2.0**-53
+            mark = self.upto[low] + random.random(len(states))
             edge = low
             further = np.flatnonzero(self.upto[edge + 1] <= mark)
             while len(further):  # the likely ways come first, so few states look past the first edge
@@ -156,7 +153,7 @@ class Lattice:
             taken.append((owner, edge))
             states = self.to[edge]
             active = states > 0
-            states, owner, turn = states[active], owner[active], turn + 1
+            states, owner = states[active], owner[active]
         if not taken:
             return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
         owner, edge = (np.concatenate(x) for x in zip(*taken))
@@ -165,11 +162,10 @@ class Lattice:
 
     def search(self, chunks: np.ndarray, seed: int, k: int) -> tuple[list[tuple[np.ndarray, float, float]], float]:
         """The k best perturbed paths with log-probability and score, and the score of the next one."""
-        starts, seed = self.start[chunks], np.uint64(seed)
-        path, chunk = self.walk(starts, mix(seed + _STEP.reshape(1))[0])
-        uniform = lambda n, salt: ((mix(seed + np.arange(n, dtype=np.uint64) * _STEP + np.uint64(salt)) >> np.uint64(11)) + 0.5) * 2.0**-53
-        score = float(-np.log(-np.log(uniform(1, 77)[0])))
-        samples, queue, turned, barred = [], [], 0, np.zeros(0, dtype=np.int64)
+        starts, random = self.start[chunks], np.random.Generator(np.random.PCG64(seed))
+        path, chunk = self.walk(starts, random)
+        score = float(random.gumbel())
+        samples, queue, turned, barred = [], [], 0, []
         while True:
             log_p = self.log_p[path]
             upto = np.concatenate(([0.0], np.cumsum(log_p)))
@@ -177,11 +173,10 @@ class Lattice:
             # Ways that turn off at each place from the last turn on; at that turn, those not taken before.
             rest = 1 - self.p[path[turned:]]
             if len(barred):
-                low, high = self._edges_of(path[turned])
-                rest[0] = max(0.0, self.p[np.setdiff1d(np.arange(low, high), [*barred, path[turned]])].sum())
+                rest[0] = self.p[self._others(path[turned], barred)].sum()
             with np.errstate(divide="ignore"):
                 mass = np.where(rest > 1e-12, upto[turned:-1] + np.log(np.maximum(rest, 1e-300)), -np.inf)
-                bound = mass - np.log(np.exp(mass - score) - np.log(uniform(len(mass), len(samples) << 44)))
+                bound = mass - np.log(np.exp(mass - score) - np.log1p(-random.random(len(mass))))
             queue.append((path, chunk, turned, barred, np.where(np.isfinite(mass), bound, -np.inf)))
             best = max(range(len(queue)), key=lambda i: queue[i][4].max(initial=-np.inf))
             path, chunk, base, barred, bounds = queue[best]
@@ -190,20 +185,21 @@ class Lattice:
                 return samples, following
             turn = int(np.argmax(bounds))
             bounds[turn] = -np.inf
-            barred = np.array([*(barred if not turn else ()), path[base + turn]], dtype=np.int64)
+            barred = [*(barred if not turn else ()), path[base + turn]]
             turned, score = base + turn, following
-            others = np.setdiff1d(np.arange(*self._edges_of(path[turned])), barred)
+            others = self._others(path[turned], barred)
             odds = np.cumsum(self.p[others])
-            edge = others[min(int(np.searchsorted(odds, uniform(1, (len(samples) << 44) + 5)[0] * odds[-1])), len(others) - 1)]
+            edge = others[min(int(np.searchsorted(odds, random.random() * odds[-1])), len(others) - 1)]
             here = chunk[turned]
             later = np.concatenate(([self.to[edge]], starts[here + 1 :]))
-            tail, owner = self.walk(later, mix(seed + np.uint64(len(samples) + 1) * _STEP.reshape(1))[0])
+            tail, owner = self.walk(later, random)
             path = np.concatenate((path[:turned], [edge], tail))
             chunk = np.concatenate((chunk[: turned + 1], owner + here))
 
-    def _edges_of(self, edge: int) -> tuple[int, int]:
+    def _others(self, edge: int, barred: list[int]) -> list[int]:
+        """Edges that leave the state of ``edge``, without itself and the barred ones."""
         state = int(np.searchsorted(self.first, edge, side="right")) - 1
-        return int(self.first[state]), int(self.first[state + 1])
+        return [e for e in range(self.first[state], self.first[state + 1]) if e != edge and e not in barred]
 
 
 def _pieces(raw: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
