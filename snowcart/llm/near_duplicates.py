@@ -50,6 +50,8 @@ class Similarity:
     #: The most texts, and bytes of text, on one side of a verification task.
     piece_texts: int = 1024
     piece_bytes: int = 16 << 20
+    #: The most linked texts (of 16 bytes each) that are sent to every task to find their rows.
+    broadcast_texts: int = 2_000_000
 
     @property
     def bands(self) -> int:
@@ -183,6 +185,8 @@ def near_duplicate_groups(
     near = slots.join(centre.select("bucket", "a"), "bucket").select("a", F.col("node").alias("b"))
     hoods = connected_components(near.where("a != b").distinct())
 
+    # Few enough, they go to the texts; else the texts are shuffled to them.
+    hoods = F.broadcast(hoods) if hoods.count() <= how.broadcast_texts else hoods
     texts = profiles.join(hoods, "node").groupBy("node", "component").agg(F.first("text").alias("text"))
     texts.write.parquet(f"{run}/texts")
     texts = spark.read.schema("node long, component long, text binary").parquet(f"{run}/texts")
