@@ -30,18 +30,26 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 _SPACE_MARK = 0x2581
 _CHUNK = re.compile(r" *[^ \n]+| +|\n")
 _STEP = np.uint64(0x9E3779B97F4A7C15)  # multiplier of the prefix hashes
 #: Characters whose lattices are built together.
-_BATCH = 5_000_000
+_BATCH = 3_000_000
 
-SAMPLES = "array<struct<pieces:array<int>,log_prob:double,score:double,log_inclusion:double>>"
+_SAMPLES = ArrayType(
+    StructType(
+        [StructField("pieces", ArrayType(IntegerType()))]
+        + [StructField(name, DoubleType()) for name in ("log_prob", "score", "log_inclusion")]
+    )
+)
 
 
 class Vocabulary:
@@ -215,25 +223,29 @@ def _pieces(raw: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
 
 def segment_texts(texts: list[str], seeds: list[int], k: int, vocabulary: Vocabulary) -> Iterator[list[tuple]]:
     """For each text its samples: pieces, log-probability, score and log of the inclusion probability."""
-    at = 0
-    while at < len(texts):
-        known: dict[str, int] = {}
-        rows, size = [], 0
-        while at + len(rows) < len(texts) and (not rows or size + len(texts[at + len(rows)]) < _BATCH):
-            text = texts[at + len(rows)]
-            chunks = _CHUNK.findall(" " + text)
-            rows.append(np.array([known.setdefault(c, len(known)) for c in chunks], dtype=np.int64))
-            size += len(text)
-        lattice = Lattice(list(known), vocabulary)
-        for row, seed in zip(rows, seeds[at : at + len(rows)]):
-            samples, following = lattice.search(row, seed % (1 << 64), k)
-            out = []
-            for path, log_p, score in samples:
-                x = log_p - following
-                log_inclusion = x if x < -30 else float(np.log(-np.expm1(-np.exp(min(x, 50.0)))))
-                out.append((_pieces(lattice.piece[path], vocabulary), log_p, score, min(0.0, log_inclusion)))
-            yield out
-        at += len(rows)
+    known: dict[str, int] = {}
+    rows = [[known.setdefault(c, len(known)) for c in _CHUNK.findall(" " + text)] for text in texts]
+    lattice = Lattice(list(known), vocabulary)
+    for row, seed in zip(rows, seeds):
+        samples, following = lattice.search(np.array(row), seed % (1 << 64), k)
+        out = []
+        for path, log_p, score in samples:
+            x = log_p - following
+            log_inclusion = x if x < -30 else float(np.log(-np.expm1(-np.exp(min(x, 50.0)))))
+            out.append((_pieces(lattice.piece[path], vocabulary), log_p, score, min(0.0, log_inclusion)))
+        yield out
+
+
+def _as_column(rows: list[list[tuple] | None]) -> pa.Array:
+    """The samples of each row as an Arrow array of structs."""
+    samples = [s for row in rows for s in row or ()]
+    pieces = np.concatenate([s[0] for s in samples]) if samples else np.zeros(0)
+    ends = np.cumsum([0, *(len(s[0]) for s in samples)])
+    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(pieces, pa.int32()))
+    figures = [pa.array([s[i] for s in samples], pa.float64()) for i in (1, 2, 3)]
+    structs = pa.StructArray.from_arrays([lists, *figures], ["pieces", "log_prob", "score", "log_inclusion"])
+    ends = np.cumsum([0, *(len(row or ()) for row in rows)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), structs, mask=pa.array([row is None for row in rows]))
 
 
 def _shared_vocabulary(spark: SparkSession, model_file: str, sharpness: float):
@@ -257,15 +269,24 @@ def sample_segmentations(
     ``sharpness`` above 1 favours likely pieces, below 1 it evens them out.
     """
     vocabulary = _shared_vocabulary(docs.sparkSession, model_file, sharpness)
-
-    @pandas_udf(SAMPLES)
-    def sample(texts: pd.Series, seeds: pd.Series) -> pd.Series:
-        given = texts.notna().to_numpy()
-        names = ("pieces", "log_prob", "score", "log_inclusion")
-        found = segment_texts(texts[given].tolist(), seeds[given].tolist(), k, vocabulary())
-        return pd.Series([[dict(zip(names, s)) for s in next(found)] if g else None for g in given], dtype=object)
-
-    return docs.withColumn(into, sample.asNondeterministic()(F.col(text), F.xxhash64(F.lit(seed), F.col(key))))
+    kept = docs.drop(into)
+    work = kept.select(*kept.columns, docs[text].alias("_text"), F.xxhash64(F.lit(seed), docs[key]).alias("_seed"))
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = np.cumsum(pc.fill_null(pc.utf8_length(batch.column(batch.num_columns - 2)), 0).to_numpy())
+            at = 0
+            while at < batch.num_rows:  # a few texts at a time, so that lattices and samples stay small
+                before = size[at - 1] if at else 0
+                end = max(at + 1, int(np.searchsorted(size, before + _BATCH)))
+                *columns, texts, seeds = batch.slice(at, end - at).columns
+                given = texts.is_valid().to_numpy(zero_copy_only=False)
+                found = segment_texts(texts.drop_null().to_pylist(), seeds.to_numpy()[given].tolist(), k, vocabulary())
+                column = _as_column([next(found) if g else None for g in given])
+                yield pa.RecordBatch.from_arrays([*columns, column], [*batch.schema.names[:-2], into])
+                at = end
+
+    return work.mapInArrow(sample, StructType([*kept.schema.fields, StructField(into, _SAMPLES)]))
 
 
 def decode_pieces(spark: SparkSession, pieces: Column, model_file: str) -> Column:
