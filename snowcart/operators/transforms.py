@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snowcart.session import new_run_dir
+
 
 def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     """Remove the rows where ``predicate`` is true; rows where it is NULL stay."""
@@ -42,6 +44,26 @@ def generated_column(df: DataFrame, name: str, expr: Column) -> DataFrame:
     return df.withColumn(name, expr)
 
 
+def _in_pieces(df: DataFrame, order_by: Sequence[str | Column], partitions: int | None = None) -> DataFrame:
+    """``df`` in range partitions of ``order_by``, with the partition ``_pid`` and position ``_pos`` of each row.
+
+    Spark samples the rows to choose range boundaries, and may choose others
+    when it plans the same repartitioning again.  The rows are therefore
+    written once to the shared folder, so that everything derived from them
+    agrees on which piece a row belongs to.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    # monotonically_increasing_id is (partition index << 33) + position in partition.
+    ranged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_pos", F.monotonically_increasing_id() - F.col("_pid").cast("long") * F.lit(1 << 33)
+    )
+    path = new_run_dir(spark, "ordered-pieces")
+    ranged.write.parquet(path)
+    return spark.read.schema(ranged.schema).parquet(path)
+
+
 def number_rows(df: DataFrame, order_by: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Add ``_seq``: 1, 2, 3, ... in ``order_by`` order, without one global task.
 
@@ -50,16 +72,7 @@ def number_rows(df: DataFrame, order_by: Sequence[str], partitions: int | None =
     small table of per-partition counts is combined in one place.  The
     order must be unique for the numbering to be repeatable.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, *order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumn("_pid", F.spark_partition_id())
-    )
-    # monotonically_increasing_id is (partition index << 33) + position in partition.
-    ranged = ranged.withColumn(
-        "_pos", F.monotonically_increasing_id() - F.col("_pid").cast("long") * F.lit(1 << 33)
-    )
+    ranged = _in_pieces(df, order_by, partitions)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
@@ -87,14 +100,7 @@ def number_within_groups(df: DataFrame, group: str, order_by: Sequence[str]) ->
     piece and shifted by the sizes of the same group's pieces in earlier
     partitions.  ``(group, *order_by)`` must be unique.
     """
-    keys = [group, *order_by]
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).withColumn(
-        "_pid", F.spark_partition_id()
-    )
-    ranged = ranged.withColumn(
-        "_pos", F.monotonically_increasing_id() - F.col("_pid").cast("long") * F.lit(1 << 33)
-    )
+    ranged = _in_pieces(df, [group, *order_by])
     pieces = ranged.groupBy("_pid", group).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
     )
@@ -118,16 +124,14 @@ def carry_forward(df: DataFrame, group: str, order_by: Sequence[str], value: str
     found on the small table of one row per piece.  ``(group, *order_by)``
     must be unique.
     """
-    keys = [group, *order_by]
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+    ranged = _in_pieces(df, [group, *order_by])
     inside = Window.partitionBy("_pid", group).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local", F.last(value, ignorenulls=True).over(inside))
     pieces = local.groupBy("_pid", group).agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order_by))).alias("_tail"))
     before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     pieces = pieces.select("_pid", group, F.last("_tail", ignorenulls=True).over(before).alias("_carried"))
     joined = local.join(pieces, ["_pid", group], "left")
-    return joined.withColumn(out, F.coalesce("_local", "_carried")).drop("_pid", "_local", "_carried")
+    return joined.withColumn(out, F.coalesce("_local", "_carried")).drop("_pid", "_pos", "_local", "_carried")
 
 
 def running_sum_within_groups(
@@ -140,12 +144,11 @@ def running_sum_within_groups(
     by the totals of the same group's earlier pieces.  The order must be
     unique within a group.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(group), *order_by).withColumn("_pid", F.spark_partition_id())
+    ranged = _in_pieces(df, [F.col(group), *order_by])
     inside = Window.partitionBy("_pid", group).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
     pieces = local.groupBy("_pid", group).agg(F.sum(weight).alias("_piece"))
     before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     pieces = pieces.select("_pid", group, F.coalesce(F.sum("_piece").over(before), F.lit(0)).alias("_offset"))
     joined = local.join(pieces, ["_pid", group])
-    return joined.withColumn(out, F.col("_local") + F.col("_offset")).drop("_pid", "_local", "_offset")
+    return joined.withColumn(out, F.col("_local") + F.col("_offset")).drop("_pid", "_pos", "_local", "_offset")

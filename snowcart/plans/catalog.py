@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from snowcart.operators.transforms import assign_surrogate_keys, delete_where, number_within_groups, update_where
 from snowcart.schema import MONEY_SUM
+from snowcart.session import new_run_dir
 from snowcart.warehouse import Warehouse
 
 PRODUCT_ATTRS = ("product_name", "category_id", "protocol_id", "unit_price")
@@ -184,25 +185,31 @@ def reprice_by_name(products: DataFrame, name: str, price) -> DataFrame:
 
 
 class ReferencedRowsError(RuntimeError):
-    """A delete was refused because child rows still refer to the rows."""
+    """A delete was refused because child rows still refer to the rows.
 
-    def __init__(self, table: str, ids: list):
-        super().__init__(f"cannot delete from {table}: still referenced ids {ids}")
-        self.ids = ids
+    ``path`` is a Parquet table of all ids that are still referenced.
+    """
+
+    def __init__(self, table: str, count: int, path: str):
+        super().__init__(f"cannot delete from {table}: {count} ids are still referenced, listed in {path}")
+        self.count = count
+        self.path = path
 
 
 def delete_countries_by_name(countries: DataFrame, regions: DataFrame, name: str) -> DataFrame:
     """``countries`` without the rows named exactly ``name``.
 
-    Raises ``ReferencedRowsError`` with the ids when a region still refers to
-    a country that would be removed; a NULL comparison keeps the row.
+    Raises ``ReferencedRowsError``, which names a table of the ids, when a
+    region still refers to a country that would be removed; a NULL comparison
+    keeps the row.
     """
     match = F.col("country_name") == F.lit(name)
     doomed = countries.where(F.coalesce(match, F.lit(False))).select("country_id")
     used = doomed.join(regions.select("country_id").distinct(), "country_id", "left_semi")
-    ids = [r["country_id"] for r in used.orderBy("country_id").limit(1000).collect()]
-    if ids:
-        raise ReferencedRowsError("dim_countries", ids)
+    if used.take(1):
+        path = new_run_dir(countries.sparkSession, "refused-delete")
+        used.write.parquet(path)
+        raise ReferencedRowsError("dim_countries", countries.sparkSession.read.parquet(path).count(), path)
     return delete_where(countries, match)
 
 

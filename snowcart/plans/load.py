@@ -105,11 +105,12 @@ def date_clustered_write(df: DataFrame, path: str, date_col: str = "sell_date",
     Range partitioning on the date gives each task one contiguous date range,
     so each year folder gets few files and a date-range read opens only the
     years (and, through Parquet min/max statistics, the row groups) it spans.
+    The sale's id splits a busy date over several tasks and files.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out = df.withColumn("sell_year", F.year(date_col).cast("int"))
     (
-        out.repartitionByRange(n, date_col)
+        out.repartitionByRange(n, date_col, *[c for c in ("sell_id",) if c in df.columns])
         .sortWithinPartitions(date_col)
         .write.mode("errorifexists")
         .partitionBy("sell_year")
@@ -216,20 +217,24 @@ def incremental_append(
 ) -> int:
     """Apply the feed to ``target`` in batches of ``loaded_at`` after the stored mark.
 
-    Each batch covers ``(mark, mark + batch]`` and commits together with its
-    new mark, so a stop anywhere resumes from the last committed batch
-    without loss or duplicates.  Returns the number of batches applied.
+    Each batch covers ``(mark, mark + batch]``, the last one ends at the last
+    arrival read, and each commits together with its new mark.  So a stop
+    anywhere resumes from the last committed batch without loss or duplicates,
+    and later arrivals lie beyond the mark.  Marks are UTC microseconds.
+    Returns the number of batches applied.
     """
-    bounds = feed.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")).first()
-    if bounds["hi"] is None:
+    arrived = F.unix_micros("loaded_at")
+    first, last = feed.agg(F.min(arrived), F.max(arrived)).first()
+    if last is None:
         return 0
     mark = target.mark()
-    lo = dt.datetime.fromisoformat(mark) if mark else bounds["lo"] - dt.timedelta(microseconds=1)
+    lo = int(mark) if mark else first - 1
     done = 0
-    while lo < bounds["hi"] and (max_batches is None or done < max_batches):
-        hi = lo + batch
-        rows = feed.where((F.col("loaded_at") > F.lit(lo)) & (F.col("loaded_at") <= F.lit(hi)))
-        target.merge(rows, batch_id=hi.isoformat(), mark=hi.isoformat())
+    while lo < last and (max_batches is None or done < max_batches):
+        hi = min(lo + batch // dt.timedelta(microseconds=1), last)
+        after, upto = F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi))
+        rows = feed.where((F.col("loaded_at") > after) & (F.col("loaded_at") <= upto))
+        target.merge(rows, batch_id=str(hi), mark=str(hi))
         target.compact(min_deltas=compact_every)
         lo = hi
         done += 1
