@@ -42,7 +42,7 @@ _SPACE_MARK = 0x2581
 _CHUNK = re.compile(r" *[^ \n]+| +|\n")
 _STEP = np.uint64(0x9E3779B97F4A7C15)  # multiplier of the prefix hashes
 #: Characters whose lattices are built together.
-_BATCH = 3_000_000
+_BATCH = 1_000_000
 
 _SAMPLES = ArrayType(
     StructType(
@@ -98,10 +98,10 @@ class Lattice:
     def __init__(self, chunks: list[str], vocabulary: Vocabulary):
         points = np.frombuffer("".join(chunks).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
         lengths = np.fromiter(map(len, chunks), dtype=np.int64, count=len(chunks))
-        ends = np.repeat(np.cumsum(lengths), lengths)
+        ends = np.repeat(np.cumsum(lengths), lengths).astype(np.int32)
         seen = np.where(points == 0x20, _SPACE_MARK, np.where(points == _SPACE_MARK, 0x110000, points)).astype(np.uint64)
 
-        at, key, found = np.arange(len(points)), np.zeros(len(points), dtype=np.uint64), []
+        at, key, found = np.arange(len(points), dtype=np.int32), np.zeros(len(points), dtype=np.uint64), []
         lacking = np.ones(len(points), dtype=bool)
         for length in range(vocabulary.longest):
             inside = at + length < ends[at]
@@ -110,14 +110,15 @@ class Lattice:
             known = vocabulary.keys[place] == key
             at, key, piece = at[known], key[known], vocabulary.ids[place[known]]
             whole = piece >= 0
-            found.append((at[whole], np.full(int(whole.sum()), length + 1), piece[whole]))
+            found.append((at[whole], np.full(int(whole.sum()), length + 1, dtype=np.int32), piece[whole]))
             if not length:
                 lacking[at[whole]] = False
         lost = np.flatnonzero(lacking)
-        found.append((lost, np.ones(len(lost), dtype=np.int64), -1 - points[lost].astype(np.int32)))
+        found.append((lost.astype(np.int32), np.ones(len(lost), dtype=np.int32), -1 - points[lost].astype(np.int32)))
         begin, length, piece = (np.concatenate(x) for x in zip(*found))
+        del at, key, found
 
-        left = ends - np.arange(len(points))
+        left = (ends - np.arange(len(points))).astype(np.int64)
         state = np.empty(len(points) + 1, dtype=np.int64)
         order = np.argsort(left * len(points) + np.arange(len(points)))
         state[order] = np.arange(1, len(points) + 1)
