@@ -178,21 +178,25 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("path", "content")
     fields = "record string, type string, id string, refers_to string, url string, origin string, segment string, total string, digest string, block binary"
     segments = files.mapInPandas(_records, fields)
-    numbered = F.struct(F.coalesce(F.col("segment").cast("int"), F.lit(1)).alias("n"), "block")
-    whole = segments.groupBy(F.coalesce("origin", "record").alias("record")).agg(
+    # Most records are whole already; only those in several segments are shuffled together.
+    single = segments.where("segment is null and origin is null")
+    numbered = F.struct(F.col("segment").cast("int").alias("n"), "block")
+    whole = segments.where("segment is not null or origin is not null").groupBy(F.coalesce("origin", "record").alias("record")).agg(
         *[F.max(F.when(F.col("origin").isNull(), F.col(c))).alias(c) for c in ("type", "id", "refers_to", "url", "digest")],
         F.max(F.col("total").cast("long")).alias("total"),
         F.count("segment").alias("segments"),
         F.sort_array(F.collect_list(numbered)).alias("parts"),
     )
     joined = whole.withColumn("block", _joined(F.col("parts.block")))
-    complete = (F.col("segments") == 0) | (
+    complete = (
         (F.length("block") == F.col("total")) & (F.element_at("parts.n", -1) == F.col("segments")) & F.col("type").isNotNull()
     )
     checked = F.when(F.coalesce(complete, F.lit(False)), F.col("block")).otherwise(
         F.raise_error(_lines("segments are missing of record ", F.col("record"))).cast("binary")
     )
-    return joined.withColumn("block", checked).select(
+    columns = ["type", "id", "refers_to", "url", "digest", "block"]
+    records = joined.withColumn("block", checked).select(columns).unionByName(single.select(columns))
+    return records.select(
         F.col("id").cast("long").alias("id"), "url", F.col("type").alias("record_type"),
         F.col("refers_to").cast("long").alias("refers_to"), F.regexp_replace("digest", "^sha256:", "").alias("digest"),
         F.when(F.col("type") == "response", payloads("block")).alias("payload"),
