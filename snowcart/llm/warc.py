@@ -29,6 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from snowcart.session import new_run_dir
+
 END = "\r\n"
 #: Bytes of a record's block beyond which it is continued in another record.
 SEGMENT_BYTES = 64 << 10
@@ -173,7 +175,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     @pandas_udf("binary")
     def payloads(blocks: pd.Series) -> pd.Series:
-        return blocks.map(unchunked)
+        return blocks.map(lambda block: None if block is None else unchunked(block))
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("path", "content")
     fields = "record string, type string, id string, refers_to string, url string, origin string, segment string, total string, digest string, block binary"
@@ -199,7 +201,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return records.select(
         F.col("id").cast("long").alias("id"), "url", F.col("type").alias("record_type"),
         F.col("refers_to").cast("long").alias("refers_to"), F.regexp_replace("digest", "^sha256:", "").alias("digest"),
-        F.when(F.col("type") == "response", payloads("block")).alias("payload"),
+        payloads(F.when(F.col("type") == "response", F.col("block"))).alias("payload"),
     )
 
 
@@ -209,11 +211,16 @@ def page_payloads(archived: DataFrame) -> DataFrame:
     A revisit takes both figures from the response that it refers to.
     """
     measured = archived.select(
-        "id", "url", "record_type", "refers_to", F.length("payload").cast("long").alias("n"), F.sha2("payload", 256).alias("sha")
+        "id", "url", "record_type", "refers_to", "digest",
+        F.length("payload").cast("long").alias("n"), F.sha2("payload", 256).alias("sha"),
     )
+    # Both kinds of record are read below, but the archives only once.
+    path = new_run_dir(archived.sparkSession, "payload-sizes")
+    measured.write.parquet(path)
+    measured = archived.sparkSession.read.schema(measured.schema).parquet(path)
     # Rows that repeat an id may differ in payload, so the digest names the response as well.
     origins = measured.where("record_type = 'response'").groupBy(F.col("id").alias("refers_to"), F.col("sha").alias("digest"))
-    revisits = archived.where("record_type = 'revisit'").select("id", "url", "record_type", "refers_to", "digest")
+    revisits = measured.where("record_type = 'revisit'").select("id", "url", "record_type", "refers_to", "digest")
     revisits = revisits.join(origins.agg(F.max("n").alias("n")), ["refers_to", "digest"], "left")
     columns = ["id", "url", F.col("n").alias("payload_bytes"), F.col("sha").alias("payload_digest"), "record_type", "refers_to"]
     return measured.where("record_type = 'response'").select(columns).unionByName(

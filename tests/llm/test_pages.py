@@ -52,6 +52,7 @@ def test_pages_survive_the_archive(spark):
     archived = read_archives(spark, path)
     stored = {r.id: bytes(r.payload) for r in archived.where("record_type = 'response' and id is not null").collect()}
     assert stored == {3: same.encode(), 1: b"short", 2: b"short", 7: long.encode(), 8: b"", 10: b""}
+    assert {r.id for r in archived.collect() if r.payload is None} == {5, 9}
     found = {r.id: r for r in page_payloads(archived).collect()}
     assert len(found) == len(pages)
     for key, _, html in pages:
