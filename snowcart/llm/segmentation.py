@@ -24,7 +24,6 @@ key of its own.  All other columns stay as they are.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -39,8 +38,9 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 _SPACE_MARK = 0x2581
-_CHUNK = re.compile(r" *[^ \n]+| +|\n")
 _STEP = np.uint64(0x9E3779B97F4A7C15)  # multiplier of the prefix hashes
+_UNIT = 1 << 40  # probabilities are counted in parts of this
+_LOG_UNIT = 1 << 30  # and their logarithms in parts of this
 #: Characters whose lattices are built together.
 _BATCH = 1_000_000
 
@@ -74,15 +74,26 @@ class Vocabulary:
                 self.bytes[i] = piece.replace("▁", " ").encode()
                 key = 0
                 for char in piece:
-                    key = (key * int(_STEP) + ord(char) + 1) % (1 << 64)
+                    key = (key + ord(char) + 1) * int(_STEP) % (1 << 64)
                     prefixes.setdefault(key, -1)
                 prefixes[key] = i
                 self.longest = max(self.longest, len(piece))
-        self.keys = np.array(sorted(prefixes), dtype=np.uint64)
-        self.ids = np.array([prefixes[k] for k in self.keys.tolist()], dtype=np.int32)
+        self.keys = np.array([*sorted(prefixes), (1 << 64) - 1], dtype=np.uint64)
+        self.ids = np.array([*(prefixes[k] for k in self.keys[:-1].tolist()), -2])
+        # The leading bits of a key tell where its neighbours begin in the sorted keys.
+        self.near = np.searchsorted(self.keys, np.arange(1 << 18, dtype=np.uint64) << np.uint64(46))
         self.scores = scores * sharpness
         self.byte_score = (scores.min() - 5) * sharpness
 
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The piece of each key, -1 for a mere prefix of pieces and -2 for anything else."""
+        place = self.near[(keys >> np.uint64(46)).astype(np.int64)]
+        further = np.flatnonzero(self.keys[place] < keys)
+        while len(further):
+            place[further] += 1
+            further = further[self.keys[place[further]] < keys[further]]
+        return np.where(self.keys[place] == keys, self.ids[place], -2)
+
     def decode(self, pieces: list[int] | np.ndarray) -> str:
         return b"".join([self.bytes[i] for i in pieces])[1:].decode()
 
@@ -92,161 +103,304 @@ class Lattice:
 
     A state is a place in a chunk; state 0 is the end of every chunk.  States
     are numbered by their distance from the end, and the edges of a state lie
-    side by side.
+    side by side.  Probabilities are whole numbers, so that sums are exact and
+    samples do not depend on the texts that share a batch.
     """
 
-    def __init__(self, chunks: list[str], vocabulary: Vocabulary):
-        points = np.frombuffer("".join(chunks).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
-        lengths = np.fromiter(map(len, chunks), dtype=np.int64, count=len(chunks))
-        ends = np.repeat(np.cumsum(lengths), lengths).astype(np.int32)
-        seen = np.where(points == 0x20, _SPACE_MARK, np.where(points == _SPACE_MARK, 0x110000, points)).astype(np.uint64)
+    def __init__(self, points: np.ndarray, lengths: np.ndarray, vocabulary: Vocabulary):
+        """``points`` holds the characters of all chunks, one chunk after the other."""
+        n = len(points)
+        left = np.repeat(np.cumsum(lengths), lengths) - np.arange(n)
+        begin, length, piece = self._matches(points, left, vocabulary)
 
-        at, key, found = np.arange(len(points), dtype=np.int32), np.zeros(len(points), dtype=np.uint64), []
-        lacking = np.ones(len(points), dtype=bool)
-        for length in range(vocabulary.longest):
-            inside = at + length < ends[at]
-            at, key = at[inside], key[inside] * _STEP + seen[at[inside] + length] + np.uint64(1)
-            place = np.minimum(np.searchsorted(vocabulary.keys, key), len(vocabulary.keys) - 1)
-            known = vocabulary.keys[place] == key
-            at, key, piece = at[known], key[known], vocabulary.ids[place[known]]
-            whole = piece >= 0
-            found.append((at[whole], np.full(int(whole.sum()), length + 1, dtype=np.int32), piece[whole]))
-            if not length:
-                lacking[at[whole]] = False
-        lost = np.flatnonzero(lacking)
-        found.append((lost.astype(np.int32), np.ones(len(lost), dtype=np.int32), -1 - points[lost].astype(np.int32)))
-        begin, length, piece = (np.concatenate(x) for x in zip(*found))
-        del at, key, found
-
-        left = (ends - np.arange(len(points))).astype(np.int64)
-        state = np.empty(len(points) + 1, dtype=np.int64)
-        order = np.argsort(left * len(points) + np.arange(len(points)))
-        state[order] = np.arange(1, len(points) + 1)
-        order = np.argsort(state[begin] * 32 - length)  # long pieces, mostly the likely ones, first
-        begin, length, piece = begin[order], length[order], piece[order]
-        self.piece = piece
-        self.to = np.where(begin + length < ends[begin], state[np.minimum(begin + length, len(points))], 0)
-        origin = state[begin]
-        self.first = np.searchsorted(origin, np.arange(len(points) + 2))
+        narrow = left.astype(np.uint16) if n and left.max() < 1 << 16 else left
+        state = np.zeros(n + 1, dtype=np.int64)
+        state[np.argsort(narrow, kind="stable")] = np.arange(1, n + 1)
         self.start = state[np.cumsum(lengths) - lengths]
-
-        n_bytes = 1 + (-1 - piece > 0x7F) + (-1 - piece > 0x7FF) + (-1 - piece > 0xFFFF)
-        score = np.where(piece < 0, vocabulary.byte_score * n_bytes, vocabulary.scores[np.maximum(piece, 0)])
-        total = np.zeros(len(points) + 1)  # log of the summed probability of all ways from a state to the end
-        step = np.concatenate(([1], 1 + np.cumsum(np.bincount(left)[1:]))) if len(points) else [1]
-        self.log_p = score
+        # Matches come by length, so each is the next edge of its state; long pieces, mostly the likely ones, go first.
+        degree = np.bincount(np.concatenate([state[b] for b in begin]), minlength=n + 1)
+        self.first = np.concatenate(([0], np.cumsum(degree)))
+        free = self.first[:-1].copy()
+        self.piece, self.to = np.empty(self.first[-1], dtype=np.int32), np.empty(self.first[-1], dtype=np.int64)
+        for b, size, ids in zip(begin[::-1], length[::-1], piece[::-1]):
+            edge = free[state[b]]
+            free[state[b]] += 1
+            self.piece[edge] = ids
+            self.to[edge] = np.where(left[b] > size, state[b + size], 0)
+        self.origin = np.repeat(np.arange(n + 1), degree)
+
+        score = vocabulary.scores[np.maximum(self.piece, 0)]
+        lost = np.flatnonzero(self.piece < 0)
+        score[lost] = vocabulary.byte_score * _n_bytes(self.piece[lost])
+        total = np.zeros(n + 1)  # log of the summed probability of all ways from a state to the end
+        log_p = np.empty(len(score))
+        step = np.concatenate(([1], 1 + np.cumsum(np.bincount(left)[1:]))) if n else [1]
         for low, high in zip(step[:-1], step[1:]):
             if low < high:
                 a, b = self.first[low], self.first[high]
                 ways, firsts = score[a:b] + total[self.to[a:b]], self.first[low:high] - a
+                own = self.origin[a:b] - low
                 most = np.maximum.reduceat(ways, firsts)
-                own = origin[a:b] - low
                 total[low:high] = most + np.log(np.add.reduceat(np.exp(ways - most[own]), firsts))
-                self.log_p[a:b] = ways - total[low:high][own]
-        self.p = np.exp(self.log_p)
-        self.upto = np.concatenate(([0.0], np.cumsum(self.p)))
-
-    def walk(self, states: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-        """A random way to the end from each state: the edges taken in order, and which state each belongs to."""
-        taken, owner, active = [], np.arange(len(states)), states > 0
-        states, owner = states[active], owner[active]
+                log_p[a:b] = ways - total[low:high][own]
+        self.log_p = np.rint(log_p * _LOG_UNIT).astype(np.int64)
+        self.p = (np.exp(log_p) * _UNIT).astype(np.int64) + 2  # no edge is impossible, and a state's sum exceeds any draw
+        upto = np.concatenate(([0], np.cumsum(self.p)))
+        before, after = upto[self.first[:-1]], upto[self.first[1:]]
+        self.upto = upto[1:] - before[self.origin]
+        self.rest = (after - before)[self.origin] - self.p
+
+    @staticmethod
+    def _matches(points: np.ndarray, left: np.ndarray, vocabulary: Vocabulary) -> tuple[list, list, list]:
+        """Where pieces of each length begin, the lengths, and the pieces; a character without a piece is ``-1 - point``."""
+        seen = np.where(points == 0x20, _SPACE_MARK, np.where(points == _SPACE_MARK, 0x110000, points)).astype(np.uint64)
+        seen += np.uint64(1)
+        at, key = np.arange(len(points)), np.zeros(len(points), dtype=np.uint64)
+        begin, length, piece = [], [], []
+        for size in range(1, vocabulary.longest + 1):
+            inside = np.flatnonzero(left[at] >= size)
+            at = at[inside]
+            key = (key[inside] + seen[at + (size - 1)]) * _STEP
+            found = vocabulary.find(key)
+            known = np.flatnonzero(found > -2)
+            at, key, found = at[known], key[known], found[known]
+            whole = np.flatnonzero(found >= 0)
+            starts, ids = at[whole], found[whole]
+            if size == 1:
+                lacking = np.ones(len(points), dtype=bool)
+                lacking[starts] = False
+                lost = np.flatnonzero(lacking)
+                starts, ids = np.concatenate((starts, lost)), np.concatenate((ids, -1 - points[lost]))
+            begin.append(starts)
+            length.append(size)
+            piece.append(ids)
+        return begin, length, piece
+
+    def walk(self, states: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A random way to the end from each state: the edges in order, state by state, and their number for each."""
+        owner = np.flatnonzero(states)
+        n_edges, taken = np.zeros(len(states), dtype=np.int64), []
+        states, seeds = states[owner], seeds[owner]
         while len(states):
-            low, high = self.first[states], self.first[states + 1]
-            mark = self.upto[low] + random.random(len(states))
-            edge = low
-            further = np.flatnonzero(self.upto[edge + 1] <= mark)
+            draw = _draw(seeds)
+            edge = self.first[states]
+            further = np.flatnonzero(self.upto[edge] <= draw)
             while len(further):  # the likely ways come first, so few states look past the first edge
                 edge[further] += 1
-                further = further[self.upto[edge[further] + 1] <= mark[further]]
-            edge = np.minimum(edge, high - 1)
+                further = further[self.upto[edge[further]] <= draw[further]]
+            n_edges[owner] += 1
             taken.append((owner, edge))
             states = self.to[edge]
-            active = states > 0
-            states, owner = states[active], owner[active]
-        if not taken:
-            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-        owner, edge = (np.concatenate(x) for x in zip(*taken))
-        order = np.argsort(owner, kind="stable")
-        return edge[order], owner[order]
-
-    def search(self, chunks: np.ndarray, seed: int, k: int) -> tuple[list[tuple[np.ndarray, float, float]], float]:
-        """The k best perturbed paths with log-probability and score, and the score of the next one."""
-        starts, random = self.start[chunks], np.random.Generator(np.random.PCG64(seed))
-        path, chunk = self.walk(starts, random)
-        score = float(random.gumbel())
-        samples, queue, turned, barred = [], [], 0, []
-        while True:
-            log_p = self.log_p[path]
-            upto = np.concatenate(([0.0], np.cumsum(log_p)))
-            samples.append((path, float(upto[-1]), score))
-            # Ways that turn off at each place from the last turn on; at that turn, those not taken before.
-            rest = 1 - self.p[path[turned:]]
-            if len(barred):
-                rest[0] = self.p[self._others(path[turned], barred)].sum()
-            with np.errstate(divide="ignore"):
-                mass = np.where(rest > 1e-12, upto[turned:-1] + np.log(np.maximum(rest, 1e-300)), -np.inf)
-                bound = mass - np.log(np.exp(mass - score) - np.log1p(-random.random(len(mass))))
-            queue.append((path, chunk, turned, barred, np.where(np.isfinite(mass), bound, -np.inf)))
-            best = max(range(len(queue)), key=lambda i: queue[i][4].max(initial=-np.inf))
-            path, chunk, base, barred, bounds = queue[best]
-            following = float(bounds.max(initial=-np.inf))
-            if len(samples) == k or following == -np.inf:
-                return samples, following
-            turn = int(np.argmax(bounds))
-            bounds[turn] = -np.inf
-            barred = [*(barred if not turn else ()), path[base + turn]]
-            turned, score = base + turn, following
-            others = self._others(path[turned], barred)
-            odds = np.cumsum(self.p[others])
-            edge = others[min(int(np.searchsorted(odds, random.random() * odds[-1])), len(others) - 1)]
-            here = chunk[turned]
-            later = np.concatenate(([self.to[edge]], starts[here + 1 :]))
-            tail, owner = self.walk(later, random)
-            path = np.concatenate((path[:turned], [edge], tail))
-            chunk = np.concatenate((chunk[: turned + 1], owner + here))
-
-    def _others(self, edge: int, barred: list[int]) -> list[int]:
-        """Edges that leave the state of ``edge``, without itself and the barred ones."""
-        state = int(np.searchsorted(self.first, edge, side="right")) - 1
-        return [e for e in range(self.first[state], self.first[state + 1]) if e != edge and e not in barred]
-
-
-def _pieces(raw: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
-    """Piece ids, with characters that have none spelled out in bytes."""
-    lost = np.flatnonzero(raw < 0)
+            active = np.flatnonzero(states)
+            states, owner, seeds = states[active], owner[active], seeds[active] + _STEP
+        edges, first = np.empty(n_edges.sum(), dtype=np.int64), np.cumsum(n_edges) - n_edges
+        for step, (owner, edge) in enumerate(taken):
+            edges[first[owner] + step] = edge
+        return edges, n_edges
+
+    def other_edge(self, barred: np.ndarray, edge: np.ndarray, mass: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+        """A random edge from the state of each ``edge`` that is not in its row of ``barred``; ``mass`` is what these weigh."""
+        mark = (_draw(seeds) / _UNIT * mass).astype(np.int64)
+        edge = self.first[self.origin[edge]]
+        further = np.arange(len(edge))
+        while len(further):
+            e = edge[further]
+            weight = np.where((barred[further] == e[:, None]).any(axis=1), 0, self.p[e])
+            passed = mark[further] >= weight
+            mark[further] -= np.where(passed, weight, 0)
+            further = further[passed]
+            edge[further] += 1
+        return edge
+
+
+def _n_bytes(piece: np.ndarray) -> np.ndarray:
+    """Length in UTF-8 of characters without a piece."""
+    return 1 + (-1 - piece > 0x7F) + (-1 - piece > 0x7FF) + (-1 - piece > 0xFFFF)
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """Well-mixed 64-bit numbers (the output function of SplitMix64)."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def _draw(seeds: np.ndarray) -> np.ndarray:
+    """Uniform whole numbers from 0 up to ``_UNIT``."""
+    return (_mixed(seeds) >> np.uint64(24)).astype(np.int64)
+
+
+def _spans(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers ``first[i]``, ``first[i] + 1``, ... of each span, one span after the other."""
+    return np.repeat(first - (np.cumsum(size) - size), size) + np.arange(size.sum())
+
+
+def _peaks(bound: np.ndarray, first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The largest bound of each span and its place."""
+    at, row = _spans(first, size), np.repeat(np.arange(len(size)), size)
+    values = bound[at]
+    most = np.maximum.reduceat(values, np.cumsum(size) - size)
+    hits = np.flatnonzero(values == most[row])[::-1]
+    place = np.empty(len(size), dtype=np.int64)
+    place[row[hits]] = at[hits]  # the last write, which is the first place, stays
+    return most, place
+
+
+class Search:
+    """The k best perturbed paths of many texts, found side by side: one path of every text a round.
+
+    ``path`` holds the paths of all rounds, and ``low`` and ``size`` say where
+    that of a round and text lies.  ``bound`` has for each place of a path the
+    best perturbed score among the paths that turn off there.
+    """
+
+    def __init__(self, lattice: Lattice, chunks: np.ndarray, n_chunks: np.ndarray, seeds: np.ndarray, k: int):
+        self.lattice, self.seeds, n = lattice, seeds, len(n_chunks)
+        self.path, self.chunk, self.bound = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0)
+        self.low, self.size, self.turn = np.zeros((3, k, n), dtype=np.int64)
+        self.log_p, self.score, self.best = np.full((3, k, n), -np.inf)
+        self.place = np.zeros((k, n), dtype=np.int64)
+        self.barred = np.full((k, n, k), -1, dtype=np.int64)
+        ends, starts = np.cumsum(n_chunks), lattice.start[chunks]
+        self.begin = ends - n_chunks
+        if not n:
+            return
+        texts, chunk = np.arange(n), np.arange(len(chunks))
+        path, n_edges = lattice.walk(starts, self._noise(0, np.repeat(texts, n_chunks), chunk - np.repeat(self.begin, n_chunks)))
+        score = -np.log(-np.log((_draw(self._noise(1, texts, 0)) + 0.5) / _UNIT))
+        self._add(0, texts, path, np.repeat(chunk, n_edges), np.add.reduceat(n_edges, self.begin), 0, score)
+        for k_th in range(1, k):
+            texts = np.flatnonzero(self.best.max(axis=0) > -np.inf)
+            if not len(texts):
+                return
+            self._turn_off(k_th, texts, starts, ends[texts])
+
+    def _noise(self, stream: int, texts: np.ndarray, place: np.ndarray | int) -> np.ndarray:
+        """A seed for each place of a text, different for each stream."""
+        own = _mixed(self.seeds + np.array([stream], dtype=np.uint64) * _STEP)[texts]
+        return _mixed(own + np.asarray(place).astype(np.uint64) * _STEP)
+
+    def _turn_off(self, k_th: int, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Draw the next path of each text from the set with the best bound."""
+        source = self.best[:, texts].argmax(axis=0)
+        at, score = self.place[source, texts], self.best[source, texts]
+        barred = np.where((at == self.turn[source, texts])[:, None], self.barred[source, texts], -1)
+        left = self.lattice.rest[self.path[at]] - np.where(barred >= 0, self.lattice.p[barred], 0).sum(axis=1)
+        barred[:, k_th - 1] = self.path[at]
+        self.barred[k_th, texts] = barred
+        self.bound[at] = -np.inf
+        low = self.low[source, texts]
+        self.best[source, texts], self.place[source, texts] = _peaks(self.bound, low, self.size[source, texts])
+
+        edge = self.lattice.other_edge(barred, self.path[at], left, self._noise(4 * k_th + 1, texts, 0))
+        here = self.chunk[at]
+        chunk, first = _spans(here, ends - here), np.cumsum(ends - here) - (ends - here)
+        states = starts[chunk]
+        states[first] = self.lattice.to[edge]
+        place = chunk - np.repeat(self.begin[texts], ends - here)
+        tail, n_edges = self.lattice.walk(states, self._noise(4 * k_th, np.repeat(texts, ends - here), place))
+        n_tail, n_kept = np.add.reduceat(n_edges, first), at - low
+        size = n_kept + 1 + n_tail
+        start = np.cumsum(size) - size
+        both = np.empty((2, size.sum()), dtype=np.int64)
+        kept, old, new = _spans(start, n_kept), _spans(low, n_kept), _spans(start + n_kept + 1, n_tail)
+        both[0, kept], both[1, kept] = self.path[old], self.chunk[old]
+        both[0, start + n_kept], both[1, start + n_kept] = edge, here
+        both[0, new], both[1, new] = tail, np.repeat(chunk, n_edges)
+        self._add(k_th, texts, both[0], both[1], size, n_kept, score)
+
+    def _add(
+        self, k_th: int, texts: np.ndarray, path: np.ndarray, chunk: np.ndarray, size: np.ndarray, turn: np.ndarray | int, score: np.ndarray
+    ) -> None:
+        """Store new paths and bound the sets of paths that turn off from their last turn on."""
+        start = np.cumsum(size) - size
+        log_p = self.lattice.log_p[path]
+        upto = np.cumsum(log_p)
+        before = upto - log_p
+        self.log_p[k_th, texts] = (upto[start + size - 1] - before[start]) / _LOG_UNIT
+        places = _spans(start + turn, size - turn)
+        row = np.repeat(np.arange(len(texts)), size - turn)
+        rest = self.lattice.rest[path[places]]
+        barred = self.barred[k_th, texts]
+        rest[np.cumsum(size - turn) - (size - turn)] -= np.where(barred >= 0, self.lattice.p[barred], 0).sum(axis=1)
+        open_ = np.flatnonzero(rest > 0)
+        places, row, rest = places[open_], row[open_], rest[open_]
+        mass = (before[places] - before[start][row]) / _LOG_UNIT + np.log(rest / _UNIT)
+        noise = (_draw(self._noise(4 * k_th + 2, texts[row], places - start[row])) + 0.5) / _UNIT
+        bound = np.full(len(path), -np.inf)
+        bound[places] = mass - np.log(np.exp(mass - score[row]) - np.log(noise))
+
+        low = len(self.path) + start
+        self.path, self.chunk = np.concatenate((self.path, path)), np.concatenate((self.chunk, chunk))
+        self.bound = np.concatenate((self.bound, bound))
+        self.low[k_th, texts], self.size[k_th, texts], self.turn[k_th, texts] = low, size, low + turn
+        self.score[k_th, texts] = score
+        self.best[k_th, texts], self.place[k_th, texts] = _peaks(self.bound, low, size)
+
+
+def _spelled(piece: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids, with characters that have none spelled out in bytes, and how many ids stand for each."""
+    width = np.ones(len(piece), dtype=np.int64)
+    lost = np.flatnonzero(piece < 0)
     if not len(lost):
-        return raw
-    spelled = [vocabulary.of_byte[list(chr(-1 - c).encode())] for c in raw[lost].tolist()]
-    out = np.repeat(raw, np.bincount(lost, [len(s) - 1 for s in spelled], len(raw)).astype(int) + 1)
-    out[np.repeat(raw < 0, np.bincount(lost, [len(s) - 1 for s in spelled], len(raw)).astype(int) + 1)] = np.concatenate(spelled)
-    return out
+        return piece, width
+    width[lost] = _n_bytes(piece[lost])
+    out = np.repeat(piece, width)
+    spelled = "".join(map(chr, (-1 - piece[lost]).tolist())).encode()
+    out[out < 0] = vocabulary.of_byte[np.frombuffer(spelled, dtype=np.uint8)]
+    return out, width
 
 
-def segment_texts(texts: list[str], seeds: list[int], k: int, vocabulary: Vocabulary) -> Iterator[list[tuple]]:
+def _chunks(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The characters of all texts, where their chunks begin, the chunks' lengths and their number in each text.
+
+    A chunk is a word with the spaces before it, spaces alone or a line feed.
+    """
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
+    ends = np.cumsum([0, *map(len, texts)])
+    gap, line = points == 0x20, points == 0x0A
+    begins = line.copy()
+    begins[1:] |= line[:-1] | (gap[1:] & ~gap[:-1])
+    begins[ends[:-1]] = True
+    first = np.flatnonzero(begins)
+    return points, first, np.diff(first, append=len(points)), np.diff(np.searchsorted(first, ends))
+
+
+def _kinds(points: np.ndarray, first: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One chunk of each kind of equal chunks, and the kind of every chunk."""
+    if not len(first):
+        return first, first
+    inside = np.arange(len(points)) - np.repeat(first, length)
+    mark = np.add.reduceat(_mixed(((inside << 21) + points).astype(np.uint64) * _STEP), first)
+    _, kinds, kind = np.unique(mark, return_index=True, return_inverse=True)
+    like = kinds[kind]
+    if (length[like] == length).all() and (points[np.repeat(first[like], length) + inside] == points).all():
+        return kinds, kind
+    return np.arange(len(first)), np.arange(len(first))  # different chunks with equal marks: each is its own kind
+
+
+def segment_texts(texts: list[str | None], seeds: np.ndarray, k: int, vocabulary: Vocabulary) -> pa.Array:
     """For each text its samples: pieces, log-probability, score and log of the inclusion probability."""
-    known: dict[str, int] = {}
-    rows = [[known.setdefault(c, len(known)) for c in _CHUNK.findall(" " + text)] for text in texts]
-    lattice = Lattice(list(known), vocabulary)
-    for row, seed in zip(rows, seeds):
-        samples, following = lattice.search(np.array(row), seed % (1 << 64), k)
-        out = []
-        for path, log_p, score in samples:
-            x = log_p - following
-            log_inclusion = x if x < -30 else float(np.log(-np.expm1(-np.exp(min(x, 50.0)))))
-            out.append((_pieces(lattice.piece[path], vocabulary), log_p, score, min(0.0, log_inclusion)))
-        yield out
-
-
-def _as_column(rows: list[list[tuple] | None]) -> pa.Array:
-    """The samples of each row as an Arrow array of structs."""
-    samples = [s for row in rows for s in row or ()]
-    pieces = np.concatenate([s[0] for s in samples]) if samples else np.zeros(0)
-    ends = np.cumsum([0, *(len(s[0]) for s in samples)])
-    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(pieces, pa.int32()))
-    figures = [pa.array([s[i] for s in samples], pa.float64()) for i in (1, 2, 3)]
-    structs = pa.StructArray.from_arrays([lists, *figures], ["pieces", "log_prob", "score", "log_inclusion"])
-    ends = np.cumsum([0, *(len(row or ()) for row in rows)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), structs, mask=pa.array([row is None for row in rows]))
+    given = np.array([text is not None for text in texts], dtype=bool)
+    points, first, length, n_chunks = _chunks([" " + text for text in texts if text is not None])
+    kinds, kind = _kinds(points, first, length)
+    lattice = Lattice(points[_spans(first[kinds], length[kinds])], length[kinds], vocabulary)
+    found = Search(lattice, kind, n_chunks, seeds[given].astype(np.uint64), k)
+
+    text, k_th = np.nonzero(found.size.T)
+    size = found.size[k_th, text]
+    pieces, width = _spelled(lattice.piece[found.path[_spans(found.low[k_th, text], size)]], vocabulary)
+    ends = np.concatenate(([0], np.cumsum(width)))[np.concatenate(([0], np.cumsum(size)))]
+    log_p = found.log_p[k_th, text]
+    above = log_p - found.best.max(axis=0, initial=-np.inf)[text]
+    log_inclusion = np.where(above < -30, above, np.log(-np.expm1(-np.exp(np.clip(above, -30, 50)))))
+    columns = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(pieces, pa.int32()))]
+    columns += [pa.array(x, pa.float64()) for x in (log_p, found.score[k_th, text], np.minimum(log_inclusion, 0.0))]
+    structs = pa.StructArray.from_arrays(columns, ["pieces", "log_prob", "score", "log_inclusion"])
+    n_samples = np.zeros(len(texts), dtype=np.int64)
+    n_samples[given] = (found.size > 0).sum(axis=0)
+    ends = np.concatenate(([0], np.cumsum(n_samples)))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), structs, mask=pa.array(~given))
 
 
 def _shared_vocabulary(spark: SparkSession, model_file: str, sharpness: float):
@@ -281,9 +435,7 @@ def sample_segmentations(
                 before = size[at - 1] if at else 0
                 end = max(at + 1, int(np.searchsorted(size, before + _BATCH)))
                 *columns, texts, seeds = batch.slice(at, end - at).columns
-                given = texts.is_valid().to_numpy(zero_copy_only=False)
-                found = segment_texts(texts.drop_null().to_pylist(), seeds.to_numpy()[given].tolist(), k, vocabulary())
-                column = _as_column([next(found) if g else None for g in given])
+                column = segment_texts(texts.to_pylist(), seeds.to_numpy(), k, vocabulary())
                 yield pa.RecordBatch.from_arrays([*columns, column], [*batch.schema.names[:-2], into])
                 at = end
 

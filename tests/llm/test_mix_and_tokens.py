@@ -58,16 +58,17 @@ def vocabulary(model_file):
 
 def test_samples_follow_their_probabilities(vocabulary):
     n = 20_000
-    drawn = list(segment_texts(["then"] * n, list(range(n)), 3, vocabulary))
-    p = {tuple(s[0].tolist()): math.exp(s[1]) for row in drawn for s in row}
+    drawn = segment_texts(["then"] * n, np.arange(n), 3, vocabulary).to_pylist()
+    drawn = [[(tuple(s["pieces"]), s["log_prob"], s["log_inclusion"]) for s in row] for row in drawn]
+    p = {s[0]: math.exp(s[1]) for row in drawn for s in row}
     assert abs(sum(p.values()) - 1) < 1e-3
-    assert all(len({tuple(s[0].tolist()) for s in row}) == 3 for row in drawn)
-    pairs = Counter((tuple(row[0][0].tolist()), tuple(row[1][0].tolist())) for row in drawn)
+    assert all(len({s[0] for s in row}) == 3 for row in drawn)
+    pairs = Counter((row[0][0], row[1][0]) for row in drawn)
     for (a, b), times in pairs.most_common(3):
         q = p[a] * p[b] / (1 - p[a])
         assert abs(times / n - q) < 5 * (q * (1 - q) / n) ** 0.5
     # Weighting samples by their inverse inclusion probability estimates the total without bias.
-    assert abs(np.mean([sum(math.exp(s[1] - s[3]) for s in row) for row in drawn]) - 1) < 0.02
+    assert abs(np.mean([sum(math.exp(s[1] - s[2]) for s in row) for row in drawn]) - 1) < 0.02
 
 
 def test_texts_come_back_exactly(spark, model_file, prose):
