@@ -4,7 +4,8 @@ A job opens the warehouse stored under ``root`` (one Parquet file or folder
 per table, named ``<table>.parquet``), runs one report, check or load step
 with its default parameters and returns the result as a DataFrame.  Jobs that
 write put their output in a fresh folder under the session's shared folder
-(``spark.checkpoint.dir``).
+(``spark.checkpoint.dir``).  Those with a ``target`` can keep theirs in a lasting
+folder instead: a later call with the same target continues or replaces it.
 """
 
 from __future__ import annotations
@@ -220,18 +221,20 @@ def sales_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/sales_quarantine.parquet")
 
 
-def warehouse_full_reload(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild, check and publish a new snapshot; return its fact table."""
-    base = new_run_dir(spark, "warehouse")
+def warehouse_full_reload(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Rebuild, check and publish a new snapshot under ``target``; return its fact table."""
+    base = target or new_run_dir(spark, "warehouse")
     loc = load.full_reload(_wh(spark, root), base)
     return load.open_snapshot(spark, loc)["fact_sells"]
 
 
-def sales_incremental_append(spark: SparkSession, root: str, batch_days: int = 90) -> DataFrame:
-    """Apply the feed in arrival-time batches to a fresh target; return the target."""
-    target = load.sales_target(spark, new_run_dir(spark, "sales_incremental_append"))
-    load.incremental_append(_wh(spark, root)["fact_sells"], target, dt.timedelta(days=batch_days))
-    return target.current()
+def sales_incremental_append(
+    spark: SparkSession, root: str, batch_days: int = 90, target: str | None = None
+) -> DataFrame:
+    """Apply what arrived after the last run in arrival-time batches; return the fact table."""
+    table = load.sales_target(spark, target or new_run_dir(spark, "sales_incremental_append"))
+    load.incremental_append(_wh(spark, root)["fact_sells"], table, dt.timedelta(days=batch_days))
+    return table.current()
 
 
 def sales_date_clustered_write(spark: SparkSession, root: str) -> DataFrame:
@@ -241,11 +244,17 @@ def sales_date_clustered_write(spark: SparkSession, root: str) -> DataFrame:
     return load.read_date_clustered(spark, path)
 
 
-def report_suite_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Run and write all standing reports and both views; return their row counts."""
-    wh = _wh(spark, root)
+def report_suite_refresh(
+    spark: SparkSession, root: str, target: str | None = None, published: str | None = None
+) -> DataFrame:
+    """Run and write all standing reports and both views; return their row counts.
+
+    With ``published``, the target of ``warehouse_full_reload``, they run on the
+    snapshot last published there instead of the raw tables in ``root``.
+    """
+    wh = load.open_published(spark, published) if published else _wh(spark, root)
     row = wh["dim_clients"].where(F.col("client_id") == 2).select("client_name").first()
-    return load.refresh_reports(wh, new_run_dir(spark, "reports"), row["client_name"] if row else None)
+    return load.refresh_reports(wh, target or new_run_dir(spark, "reports"), row["client_name"] if row else None)
 
 
 # --- geography, trends and client analytics ----------------------------------
@@ -364,32 +373,32 @@ def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
 # --- streaming ----------------------------------------------------------------
 
 
-def sales_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the sales feed into a fresh fact table, upserting by sell_id; return it."""
-    run = new_run_dir(spark, "sales_stream_ingest")
+def sales_stream_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Stream the sales feed into the fact table, upserting by sell_id; return it."""
+    run = target or new_run_dir(spark, "sales_stream_ingest")
     target = load.sales_target(spark, f"{run}/fact_sells")
     feeds.ingest_sales(feeds.read_feed(spark, root, "fact_sells"), target, f"{run}/_checkpoint")
     return target.current()
 
 
-def streaming_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+def streaming_daily_revenue(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Stream the sales feed into running per-day revenue with a seven-day allowance."""
-    run = new_run_dir(spark, "streaming_daily_revenue")
+    run = target or new_run_dir(spark, "streaming_daily_revenue")
     job = feeds.DailyRevenue(spark, f"{run}/state")
     feeds.run_batches(feeds.read_feed(spark, root, "fact_sells"), job.apply, f"{run}/_checkpoint")
     return job.result()
 
 
-def streaming_store_hourly_arrivals(spark: SparkSession, root: str) -> DataFrame:
+def streaming_store_hourly_arrivals(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Stream the sales feed into arrivals per store and hour of arrival."""
-    run = new_run_dir(spark, "streaming_store_hourly_arrivals")
+    run = target or new_run_dir(spark, "streaming_store_hourly_arrivals")
     table = feeds.hourly_arrivals(feeds.read_feed(spark, root, "fact_sells"), f"{run}/arrivals", f"{run}/_checkpoint")
     return feeds.arrivals_by_store_hour(table)
 
 
-def streaming_product_updates_upsert(spark: SparkSession, root: str) -> DataFrame:
+def streaming_product_updates_upsert(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Stream the catalogue change feed into the product table; return the catalogue."""
-    run = new_run_dir(spark, "streaming_product_updates_upsert")
+    run = target or new_run_dir(spark, "streaming_product_updates_upsert")
     job = feeds.CatalogStream(_wh(spark, root), f"{run}/state")
     feeds.run_batches(feeds.read_feed(spark, root, "product_updates"), job.apply, f"{run}/_checkpoint")
     return job.catalog()

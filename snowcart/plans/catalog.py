@@ -8,7 +8,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snowcart.operators.transforms import assign_surrogate_keys, delete_where, number_within_groups, update_where
+from snowcart.operators.transforms import (
+    assign_surrogate_keys,
+    delete_where,
+    number_within_groups,
+    update_from_lookup,
+    update_where,
+)
 from snowcart.schema import MONEY_SUM
 from snowcart.session import new_run_dir
 from snowcart.warehouse import Warehouse
@@ -237,12 +243,9 @@ def reprice_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
 
     Adds ``unit_price``; both are NULL when the product or its price is missing.
     """
+    total = (F.col("quantity") * F.col("unit_price")).cast(MONEY_SUM)
     prices = products.select("product_id", "unit_price")
-    out = sales.join(prices, "product_id", "left")
-    kept = [c for c in sales.columns if c != "total_price"]
-    return out.withColumn("total_price", (F.col("quantity") * F.col("unit_price")).cast(MONEY_SUM)).select(
-        *kept, "total_price", "unit_price"
-    )
+    return update_from_lookup(sales, prices, "product_id", {"total_price": total, "unit_price": F.col("unit_price")})
 
 
 def products_never_sold(wh: Warehouse) -> DataFrame:

@@ -72,12 +72,12 @@ def seasonal_horizon(wh: Warehouse, cutoff: dt.date, horizon_days: int, exposure
 
     The same weeks one year before the cut-off, as a share of all purchases
     in the exposure, scaled by the growth of the last year over the one
-    before; purchases before the cut-off only.
+    before; purchases of training clients before the cut-off only.
     """
     d = F.col("sell_date")
     year = dt.timedelta(days=365)
     start = wh.calendar_start
-    per_client = wh.sales.groupBy("client_id").agg(
+    per_client = wh.sales.where(F.col("client_id") % 5 != 0).groupBy("client_id").agg(
         F.count(F.when((d >= F.lit(start)) & (d < F.lit(cutoff)), 1)).alias("all"),
         F.count(F.when((d >= F.lit(cutoff - year)) & (d < F.lit(cutoff - year + dt.timedelta(days=horizon_days))), 1)).alias("season"),
         F.count(F.when((d >= F.lit(cutoff - year)) & (d < F.lit(cutoff)), 1)).alias("last"),

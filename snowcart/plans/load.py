@@ -23,6 +23,7 @@ from snowcart.operators import quality
 from snowcart.operators.dedupe import SALE_PREFERENCE
 from snowcart.plans import reports
 from snowcart.schema import MONEY_SUM, RAW_TABLES, SCHEMAS
+from snowcart.session import new_run_dir
 from snowcart.sources.tables import conform, read_table, table_path
 from snowcart.sources.versioned import VersionedTable
 from snowcart.warehouse import Warehouse
@@ -163,9 +164,11 @@ def full_reload(
     spark = wh.spark
     snaps = Snapshots(spark, base)
     run_id, loc = snaps.new_location()
-    # Materialised once in the shared checkpoint folder: both the published
-    # table and the quarantine are cut from it without reducing sales twice.
-    classified = classify_sales(wh).checkpoint()
+    # Written once to the shared folder: both the published table and the
+    # quarantine are cut from it without reducing sales twice.
+    path = new_run_dir(spark, "classified-sales")
+    classify_sales(wh).write.parquet(path)
+    classified = spark.read.parquet(path)
     writes: list[Callable[[], None]] = [
         (lambda n=name: conform(wh[n], n).write.parquet(table_path(loc, n))) for name in RAW_TABLES if name != "fact_sells"
     ]
@@ -192,12 +195,23 @@ def full_reload(
 
 
 def open_snapshot(spark: SparkSession, location: str) -> Warehouse:
-    """A warehouse over a snapshot written by ``full_reload``."""
+    """A warehouse over a snapshot written by ``full_reload``, for every report and check.
+
+    Its sales are reduced and repriced, so no report shuffles them by ``sell_id`` again.
+    """
     tables = {n: read_table(spark, location, n) for n in RAW_TABLES if n != "fact_sells"}
     tables["dim_calendar"] = read_table(spark, location, "dim_calendar")
     fact = spark.read.parquet(table_path(location, "fact_sells")).drop("sell_year")
     tables["fact_sells"] = fact.select(*[f.name for f in PUBLISHED_FACT.fields])
-    return Warehouse.from_frames(spark, tables)
+    return Warehouse.from_frames(spark, tables, sales_reduced=True)
+
+
+def open_published(spark: SparkSession, base: str) -> Warehouse:
+    """A warehouse over the snapshot last published under ``base``."""
+    location = Snapshots(spark, base).current()
+    if location is None:
+        raise FileNotFoundError(f"no published snapshot under {base}")
+    return open_snapshot(spark, location)
 
 
 # --- incremental append by arrival time ---------------------------------------

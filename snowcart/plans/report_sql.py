@@ -27,6 +27,21 @@ calendar AS (
     FROM range(DATE '2023-01-01', DATE '2026-01-01', INTERVAL 1 DAY) t(d)
 )"""
 
+# The country each store sells in.
+STORE_COUNTRIES_CTE = """
+store_countries AS (
+    SELECT store_id, country_name
+    FROM dim_countries JOIN dim_regions USING (country_id) JOIN dim_cities USING (region_id)
+    JOIN dim_stores USING (city_id)
+)"""
+
+# What a shopper sees of each product.
+PRODUCT_LABELS_CTE = """
+product_labels AS (
+    SELECT product_id, product_name AS product, unit_price, protocol_name AS technology
+    FROM dim_protocols JOIN dim_products USING (protocol_id)
+)"""
+
 DAILY_SALES_VOLUME = f"""
 WITH {SALES_CTE}
 SELECT strftime(sell_date, '%d/%m/%Y') AS formatted_date,
@@ -44,13 +59,11 @@ LIMIT 1
 """
 
 PROTOCOL_DEMAND = f"""
-WITH {SALES_CTE}
-SELECT pr.protocol_name, CAST(COUNT(*) AS BIGINT) AS total_sells
-FROM sales s
-JOIN dim_products p ON s.product_id = p.product_id
-JOIN dim_protocols pr ON p.protocol_id = pr.protocol_id
-GROUP BY pr.protocol_name
-ORDER BY total_sells DESC, pr.protocol_name ASC
+WITH {SALES_CTE}, {PRODUCT_LABELS_CTE}
+SELECT technology AS protocol_name, COUNT(*) AS total_sells
+FROM product_labels JOIN sales USING (product_id)
+GROUP BY technology
+ORDER BY total_sells DESC, protocol_name
 """
 
 CLIENTS_MISSING_CITY = """
@@ -106,21 +119,16 @@ CASE WHEN grand IS NULL OR grand = 0 THEN NULL ELSE
 END"""
 
 COUNTRY_MARKET_SHARE = f"""
-WITH {SALES_CTE},
-geo AS (
-    SELECT co.country_name, SUM(s.total_price) AS rev
-    FROM sales s
-    JOIN dim_stores st ON s.store_id = st.store_id
-    JOIN dim_cities ci ON st.city_id = ci.city_id
-    JOIN dim_regions re ON ci.region_id = re.region_id
-    JOIN dim_countries co ON re.country_id = co.country_id
-    GROUP BY co.country_name
-),
-tot AS (SELECT *, SUM(rev) OVER () AS grand FROM geo)
+WITH {SALES_CTE}, {STORE_COUNTRIES_CTE},
+earned AS (
+    SELECT country_name, SUM(total_price) AS rev
+    FROM store_countries JOIN sales USING (store_id)
+    GROUP BY country_name
+)
 SELECT country_name, CAST(rev AS DECIMAL(38,2)) AS total_revenue,
        CAST({_SHARE_TEXT} AS VARCHAR) || '%' AS percentage_of_global_sales
-FROM tot
-ORDER BY total_revenue DESC NULLS LAST, country_name ASC
+FROM earned, (SELECT SUM(rev) AS grand FROM earned)
+ORDER BY total_revenue DESC NULLS LAST, country_name
 """
 
 # Mean of non-NULL totals, half away from zero to cents, in exact integers.
@@ -157,33 +165,27 @@ ORDER BY total_income DESC NULLS LAST, cat.category_name ASC
 """
 
 GLOBAL_PERFORMANCE_SUMMARY = f"""
-WITH {SALES_CTE}
-SELECT co.country_name AS country, cat.category_name AS category,
-       CAST(COUNT(*) AS BIGINT) AS sales_count,
-       CAST(SUM(s.quantity) AS BIGINT) AS total_units,
-       CAST(SUM(s.total_price) AS DECIMAL(38,2)) AS total_revenue,
+WITH {SALES_CTE}, {STORE_COUNTRIES_CTE},
+product_categories AS (
+    SELECT product_id, category_name FROM dim_categories JOIN dim_products USING (category_id)
+)
+SELECT country_name AS country, category_name AS category, COUNT(*) AS sales_count,
+       CAST(SUM(quantity) AS BIGINT) AS total_units,
+       CAST(SUM(total_price) AS DECIMAL(38,2)) AS total_revenue,
        CAST({_MEAN_CENTS} AS DECIMAL(38,2)) AS avg_ticket
-FROM sales s
-JOIN dim_stores st ON s.store_id = st.store_id
-JOIN dim_cities ci ON st.city_id = ci.city_id
-JOIN dim_regions re ON ci.region_id = re.region_id
-JOIN dim_countries co ON re.country_id = co.country_id
-JOIN dim_products p ON s.product_id = p.product_id
-JOIN dim_categories cat ON p.category_id = cat.category_id
-GROUP BY co.country_name, cat.category_name
+FROM sales s JOIN store_countries USING (store_id) JOIN product_categories USING (product_id)
+GROUP BY ALL
 """
 
 CLIENT_SALES_SEARCH = f"""
-WITH {SALES_CTE}
-SELECT cl.client_name AS client, cl.email AS contact, p.product_name AS product,
-       p.unit_price AS unit_price, s.quantity AS quantity, s.total_price AS total_paid,
-       s.sell_date AS date, ci.city_name AS store_city, prot.protocol_name AS technology
-FROM sales s
-JOIN dim_clients cl ON s.client_id = cl.client_id
-JOIN dim_products p ON s.product_id = p.product_id
-JOIN dim_protocols prot ON p.protocol_id = prot.protocol_id
-JOIN dim_stores st ON s.store_id = st.store_id
-JOIN dim_cities ci ON st.city_id = ci.city_id
+WITH {SALES_CTE}, {PRODUCT_LABELS_CTE},
+store_cities AS (
+    SELECT store_id, city_name AS store_city FROM dim_cities JOIN dim_stores USING (city_id)
+),
+buyers AS (SELECT client_id, client_name AS client, email AS contact FROM dim_clients)
+SELECT client, contact, product, unit_price, quantity, total_price AS total_paid,
+       sell_date AS date, store_city, technology
+FROM sales JOIN buyers USING (client_id) JOIN product_labels USING (product_id) JOIN store_cities USING (store_id)
 """
 
 CLIENT_PURCHASE_HISTORY = f"""

@@ -285,7 +285,9 @@ def client_purchase_history(wh: Warehouse, client_name: str) -> DataFrame:
     clients (the name filter reaches the client scan), and the reduction then
     shuffles their copies only, never the whole feed.
     """
-    client_sales_search(wh)
+    view = client_sales_search(wh)
+    if wh.sales_reduced:
+        return view.where(F.col("client") == F.lit(client_name))
     named = wh["dim_clients"].where(F.col("client_name") == F.lit(client_name)).select("client_id")
     fact = wh["fact_sells"]
     touched = fact.join(named, "client_id", "left_semi").select("sell_id").distinct()

@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snowcart.schema import SCHEMAS
+from snowcart.operators.transforms import assign_surrogate_keys
+from snowcart.schema import PRIMARY_KEYS, REQUIRED_COLUMNS, SCHEMAS, VALUE_RULES
 
 
 def table_path(root: str, name: str) -> str:
@@ -53,25 +54,55 @@ def create_tables(spark: SparkSession, root: str, names: Iterable[str] | None =
 def insert_values(
     spark: SparkSession, root: str, name: str, columns: Sequence[str], rows: Sequence[Sequence]
 ) -> None:
-    """Append literal rows for the named columns; other columns are NULL."""
-    schema = SCHEMAS[name]
-    by_name = {f.name: f for f in schema.fields}
-    sub = [by_name[c] for c in columns]
-    df = spark.createDataFrame([tuple(r) for r in rows], T.StructType(sub))
+    """Append literal rows for the named columns, as ``insert_select`` does.
+
+    An omitted id continues after the table's largest one, in the order of the rows.
+    """
+    key = PRIMARY_KEYS.get(name)
+    if _has_id(name) and key not in columns:
+        top = _largest_id(spark, root, name)
+        columns, rows = [key, *columns], [(top + i, *r) for i, r in enumerate(rows, 1)]
+    by_name = {f.name: f for f in SCHEMAS[name].fields}
+    df = spark.createDataFrame([tuple(r) for r in rows], T.StructType([by_name[c] for c in columns]))
     insert_select(df, root, name)
 
 
 def insert_select(df: DataFrame, root: str, name: str) -> None:
-    """Append a query result to table ``name``; missing columns become NULL."""
-    schema = SCHEMAS[name]
+    """Append a query result to table ``name``.
+
+    An omitted id continues after the table's largest one; other missing
+    columns become NULL.  A NULL in a required column or a value that is not
+    above zero where it must be stops the insert, and no row is added.
+    Unique values and references need the other rows: the constraint audit checks them.
+    """
+    if _has_id(name) and PRIMARY_KEYS[name] not in df.columns:
+        top = _largest_id(df.sparkSession, root, name)
+        df = assign_surrogate_keys(df, PRIMARY_KEYS[name], df.columns, start_after=top)
     present = set(df.columns)
-    full = df.select(
-        [
-            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schema.fields
-        ]
-    )
-    full.write.mode("append").parquet(table_path(root, name))
+    required = {column for table, column in REQUIRED_COLUMNS if table == name} | {PRIMARY_KEYS.get(name)}
+    positive = {rule.column for rule in VALUE_RULES if rule.table == name}
+    checked = []
+    for field in SCHEMAS[name].fields:
+        value = (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType)
+        if field.name in positive:
+            value = F.when(value <= 0, _refuse(f"{name}.{field.name} must be above zero", field)).otherwise(value)
+        if field.name in required:
+            value = F.coalesce(value, _refuse(f"{name}.{field.name} must not be NULL", field))
+        checked.append(value.alias(field.name))
+    df.select(checked).write.mode("append").parquet(table_path(root, name))
+
+
+def _refuse(message: str, field: T.StructField) -> Column:
+    return F.raise_error(F.lit(message)).cast(field.dataType)
+
+
+def _has_id(name: str) -> bool:
+    """Whether the table's key is a number that inserts may leave out."""
+    return name in PRIMARY_KEYS and isinstance(SCHEMAS[name][PRIMARY_KEYS[name]].dataType, T.LongType)
+
+
+def _largest_id(spark: SparkSession, root: str, name: str) -> int:
+    return read_table(spark, root, name).agg(F.max(PRIMARY_KEYS[name])).first()[0] or 0
 
 
 def truncate_table(spark: SparkSession, root: str, name: str) -> None:

@@ -74,7 +74,9 @@ class VersionedTable:
             try:
                 log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
                 self._log = [r.asDict() for r in log.orderBy("seq").collect()]
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise  # an unreadable log is not an empty table
                 self._log = []
         return self._log
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snowcart.schema import CALENDAR_END, CALENDAR_START, RAW_TABLES
+from snowcart.session import new_run_dir
 from snowcart.sources.tables import read_table
 
 @dataclass
@@ -22,6 +23,8 @@ class Warehouse:
     tables: dict[str, DataFrame]
     calendar_start: dt.date = CALENDAR_START
     calendar_end: dt.date = CALENDAR_END
+    #: Whether ``fact_sells`` already holds one current row per sale, as a published snapshot does.
+    sales_reduced: bool = False
     _sales: DataFrame | None = field(default=None, repr=False)
 
     @classmethod
@@ -45,7 +48,8 @@ class Warehouse:
         """A copy of this warehouse with one table replaced."""
         tables = dict(self.tables)
         tables[name] = df
-        return Warehouse(self.spark, tables, self.calendar_start, self.calendar_end)
+        reduced = self.sales_reduced and name != "fact_sells"
+        return Warehouse(self.spark, tables, self.calendar_start, self.calendar_end, reduced)
 
     def dim(self, name: str, *columns: str) -> DataFrame:
         """A dimension projected to ``columns``.
@@ -62,6 +66,8 @@ class Warehouse:
     @property
     def sales(self) -> DataFrame:
         """The sales feed reduced to one current row per ``sell_id``."""
+        if self.sales_reduced:
+            return self["fact_sells"]
         if self._sales is None:
             from snowcart.operators.dedupe import latest_per_sale
 
@@ -69,12 +75,16 @@ class Warehouse:
         return self._sales
 
     def materialise_sales(self) -> Warehouse:
-        """Reduce the sales once and keep the result in the shared checkpoint folder.
+        """Reduce the sales once and keep the result as Parquet in the shared folder.
 
-        For jobs that run many reports over one snapshot: each report then
-        reads the reduced table instead of repeating the shuffle.
+        For jobs that run many reports over one feed: each report then reads
+        the columns it needs of the reduced table instead of repeating the
+        shuffle.  A snapshot's sales are reduced already.
         """
-        self._sales = self.sales.checkpoint()
+        if not self.sales_reduced:
+            path = new_run_dir(self.spark, "reduced-sales")
+            self.sales.write.parquet(path)
+            self._sales = self.spark.read.parquet(path)
         return self
 
     def sales_in_calendar(self) -> DataFrame:

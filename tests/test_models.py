@@ -9,7 +9,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from snowcart import jobs
-from snowcart.plans import churn, forecast, pricing
+from snowcart.plans import churn, forecast, pricing, recommend
 from snowcart.plans.report_sql import SALES_CTE
 from snowcart.warehouse import Warehouse
 from tests.conftest import data_dir, duck_for
@@ -158,3 +158,21 @@ def test_lifetime_value_grows_with_history(spark):
             assert r["expected_spend"] == pytest.approx(r["expected_purchases"] * float(r["mean_ticket"]))
     total_next = sum(r["expected_purchases"] for r in rows)
     assert 0.5 * sum(exact.values()) / 3 < total_next < 3 * sum(exact.values())
+
+
+def test_churn_is_calibrated_on_held_out_clients(spark):
+    _, scores = churn.client_churn_prediction(Warehouse.open(spark, data_dir("sf0.01")))
+    r = churn.held_out(scores).agg(F.avg("churn_probability").alias("p"), F.avg("label").alias("y")).first()
+    assert abs(r["p"] - r["y"]) < 0.02
+
+
+def test_recommendations_take_large_ids(spark):
+    wh = Warehouse.open(spark, data_dir("sf0.001"))
+    big = 1 << 40
+    for table in ("fact_sells", "dim_clients"):
+        wh = wh.with_table(table, wh[table].withColumn("client_id", F.col("client_id") + big))
+    _, found = recommend.product_recommendation(wh, k=3)
+    bought = wh.sales.select("client_id", "product_id")
+    assert found.count() > 0
+    assert found.join(bought, ["client_id", "product_id"]).count() == 0
+    assert found.join(wh["dim_clients"], "client_id", "left_anti").count() == 0

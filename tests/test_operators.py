@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 from decimal import Decimal
 
 import pytest
@@ -142,8 +143,6 @@ def test_reports_do_not_depend_on_partition_count(spark, report):
 
 
 def test_catalog_tables_register_and_drop(spark):
-    import tempfile
-
     from snowcart.sources.tables import drop_tables, insert_values, read_table, register_tables, truncate_table
 
     root = tempfile.mkdtemp(prefix="run-catalog-")
@@ -185,3 +184,20 @@ def test_running_sum_within_a_hot_group(spark):
     got = {(r["g"], r["t"]): r["ahead"] for r in running_sum_within_groups(df, "g", [F.col("t").desc()], "w", "ahead").collect()}
     for g, t, _ in rows:
         assert got[(g, t)] == sum(w for g2, t2, w in rows if g2 == g and t2 > t)
+
+
+def test_inserts_assign_ids_and_refuse_bad_rows(spark):
+    from snowcart.sources.tables import create_tables, insert_select, insert_values, read_table
+
+    root = tempfile.mkdtemp(prefix="run-inserts-")
+    create_tables(spark, root, ["dim_countries", "dim_products"])
+    insert_values(spark, root, "dim_countries", ["country_id", "country_name"], [(7, "Alpha")])
+    insert_values(spark, root, "dim_countries", ["country_name"], [("Gamma",), ("Beta",)])
+    insert_select(spark.createDataFrame([("Zeta",), ("Eta",)], "country_name string"), root, "dim_countries")
+    rows = {r["country_id"]: r["country_name"] for r in read_table(spark, root, "dim_countries").collect()}
+    assert rows == {7: "Alpha", 8: "Gamma", 9: "Beta", 10: "Eta", 11: "Zeta"}
+    columns = ["product_name", "category_id", "protocol_id", "unit_price"]
+    for bad in (("Lamp", 1, 1, Decimal("0.00")), (None, 1, 1, Decimal("5.00")), ("Lamp", None, 1, Decimal("5.00"))):
+        with pytest.raises(Exception, match="must"):
+            insert_values(spark, root, "dim_products", columns, [("Plug", 1, 1, Decimal("5.00")), bad])
+    assert read_table(spark, root, "dim_products").count() == 0

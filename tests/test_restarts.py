@@ -6,11 +6,13 @@ import datetime as dt
 import os
 import tempfile
 
+import duckdb
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from snowcart.plans import load, load_sql
+from snowcart import jobs
+from snowcart.plans import load, load_sql, report_sql
 from snowcart.schema import SCHEMAS
 from snowcart.sources.tables import read_table
 from snowcart.streaming import feeds, streaming_sql
@@ -185,3 +187,45 @@ def test_report_refresh_commits_each_result(spark):
     first = load.report_table(spark, out, "country_market_share").inputFiles()
     load.refresh_reports(Warehouse.open(spark, data_dir("sf0.001")), out, name)
     assert load.report_table(spark, out, "country_market_share").inputFiles() != first
+
+
+def test_reports_run_on_the_published_snapshot(spark):
+    target = tempfile.mkdtemp(prefix="run-published-")
+    jobs.warehouse_full_reload(spark, data_dir("sf0.001"), target=target)
+    jobs.warehouse_full_reload(spark, data_dir("sf0.001"), target=target)
+    snapshot = load.Snapshots(spark, target).current()
+    duck = duckdb.connect()
+    for name in os.listdir(snapshot):
+        # The reference SQL reduces a raw feed, so each published sale gets an arrival time.
+        more = ", TIMESTAMP '2026-01-01' AS loaded_at" if name == "fact_sells.parquet" else ""
+        files = f"read_parquet('{snapshot}/{name}/**/*.parquet')"
+        duck.execute(f"CREATE VIEW {name.removesuffix('.parquet')} AS SELECT *{more} FROM {files}")
+    wh = load.open_published(spark, target)
+    for name, report in load.REPORTS.items():
+        found = report(wh)
+        assert "hashpartitioning(sell_id" not in found._jdf.queryExecution().executedPlan().toString()
+        assert_same(rows_of(found), duck_rows(duck, getattr(report_sql, name.upper())), ordered=False)
+    out = tempfile.mkdtemp(prefix="run-suite-")
+    for _ in range(2):
+        counts = jobs.report_suite_refresh(spark, data_dir("sf0.001"), target=out, published=target).collect()
+        assert {r["report_name"]: load.report_table(spark, out, r["report_name"]).count() for r in counts} == dict(counts)
+
+
+def test_jobs_continue_in_a_lasting_target(spark):
+    folder = data_dir("sf0.001")
+    feed = tempfile.mkdtemp(prefix="run-growing-")
+    for name in os.listdir(folder):
+        if name.startswith("dim_"):
+            os.symlink(os.path.join(folder, name), os.path.join(feed, name))
+    rows = pq.read_table(os.path.join(folder, "fact_sells.parquet"))
+    rows = rows.take(pc.sort_indices(rows, sort_keys=[("loaded_at", "ascending")]))
+    appended, streamed = tempfile.mkdtemp(prefix="run-append-"), tempfile.mkdtemp(prefix="run-ingest-")
+    want = rows_of(jobs.sales_dedupe_latest(spark, folder))
+    for n in (rows.num_rows // 3, rows.num_rows):
+        pq.write_table(rows.slice(0, n), os.path.join(feed, "fact_sells.parquet"))
+        got = jobs.sales_incremental_append(spark, feed, batch_days=200, target=appended)
+    assert_same(rows_of(got), want, ordered=False)
+    for _ in range(2):
+        got = jobs.sales_stream_ingest(spark, folder, target=streamed)
+    assert_same(rows_of(got), want, ordered=False)
+    assert len(load.sales_target(spark, f"{streamed}/fact_sells").commits()) == 1
