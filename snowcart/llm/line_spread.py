@@ -6,9 +6,12 @@ it was seen on.  Sketches merge by aggregation, so a line that half of all
 documents hold still costs one row per task.  Where a sketch can't tell on
 which side of the limit a line lies, its sites are counted exactly.
 
-A document that consists mostly of widespread lines is a copy of other
-documents rather than a page with boilerplate on it.  It is left whole, for
-near-duplicate removal to keep one of its kind.
+Widespread lines go from every text but two kinds, which are left whole for
+near-duplicate removal to keep one of each: texts that have no other lines, and
+copies.  The lines of an article that many sites carry are widespread through
+its copies alone, and would be lost from all of them.  So texts with a large
+part in widespread lines are compared with each other; those whose near copies
+lie on as many sites as make a line boilerplate are copies.
 
 Defined results: lines are compared without white space at their ends; lines
 without a word are neither counted nor removed.  A null site counts as one
@@ -23,13 +26,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snowcart.llm.near_duplicates import near_duplicate_groups
+from snowcart.session import new_run_dir
+
 
 @dataclass(frozen=True)
 class SpreadRules:
     """``min_sites``: sites from which on a line is boilerplate."""
 
     min_sites: int = 10
-    #: Share of a text's characters in widespread lines from which on it is a copy.
+    #: Share of a text's characters in widespread lines above which it may be a copy and is compared.
     copy_share: float = 0.35
     sketch_bits: int = 10
 
@@ -40,7 +46,7 @@ class SpreadRules:
 
 
 def _trimmed(line: Column) -> Column:
-    return F.regexp_replace(line, r"^[ \t\x0B\f\r]+|[ \t\x0B\f\r]+$", "")
+    return F.btrim(line, F.lit(" \t\x0B\f\r"))
 
 
 def _line_hashes(text: Column) -> Column:
@@ -48,10 +54,18 @@ def _line_hashes(text: Column) -> Column:
     return F.transform(F.split(text, "\n"), lambda x: F.when(_trimmed(x) != "", F.xxhash64(_trimmed(x))))
 
 
+def _text_key(text: str) -> Column:
+    return F.struct(F.xxhash64(text).alias("hash"), F.length(text).alias("size"))
+
+
+def _site(site: str) -> Column:
+    return F.coalesce(F.col(site).cast("string"), F.lit("\x00"))
+
+
 def widespread_lines(docs: DataFrame, text: str, site: str, rules: SpreadRules = SpreadRules()) -> DataFrame:
     """(line, sites) of the line hashes seen on ``min_sites`` sites or more."""
     seen = docs.select(
-        F.xxhash64(F.coalesce(F.col(site).cast("string"), F.lit("\x00"))).alias("site"),
+        F.xxhash64(_site(site)).alias("site"),
         F.explode(F.array_distinct(_line_hashes(F.col(text)))).alias("line"),
     ).where("line is not null")
     sketched = seen.groupBy("line").agg(F.hll_sketch_agg("site", F.lit(rules.sketch_bits)).alias("sketch"))
@@ -64,31 +78,54 @@ def widespread_lines(docs: DataFrame, text: str, site: str, rules: SpreadRules =
     return clear.unionByName(exact.where(F.col("sites") >= rules.min_sites))
 
 
+def _copies(docs: DataFrame, marked: DataFrame, text: str, site: str, rules: SpreadRules, run: str) -> DataFrame:
+    """Keys of the texts whose near copies lie on ``min_sites`` sites or more."""
+    n_wide = F.aggregate("_wide.chars", F.lit(0), lambda total, x: total + x)
+    doubtful = marked.where(n_wide > rules.copy_share * F.col("_key.size")).select("_key")
+    rows = docs.select(_text_key(text).alias("_key"), F.col(text).alias("text"), _site(site).alias("site"))
+    rows.join(doubtful, "_key", "left_semi").write.parquet(f"{run}/doubtful")
+    rows = docs.sparkSession.read.parquet(f"{run}/doubtful")
+    groups = near_duplicate_groups(rows.dropDuplicates(["_key"]), key="_key")
+    groups = groups.select(F.col("doc_id").alias("_key"), F.col("component_id").alias("group"))
+    sites = rows.select("_key", "site").distinct().join(groups, "_key").select("group", "site").distinct()
+    spread = sites.groupBy("group").agg(F.count(F.lit(1)).alias("sites")).where(F.col("sites") >= rules.min_sites)
+    return groups.join(spread, "group", "left_semi").select("_key")
+
+
 def remove_widespread_lines(
     docs: DataFrame, text: str = "text", site: str = "source", rules: SpreadRules = SpreadRules(), into: str = "lines"
 ) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``.
 
     The struct column ``into`` holds ``n_lines``, ``n_widespread``,
-    ``n_removed`` and ``is_copy``.
+    ``n_removed`` and ``is_copy``, which is true for texts left whole.
     """
-    by_text = docs.select(F.xxhash64(text).alias("_key"), F.explode(F.array_distinct(_line_hashes(F.col(text)))).alias("line"))
-    hits = by_text.where("line is not null").join(widespread_lines(docs, text, site, rules).select("line"), "line")
-    # One text has one set of lines, so rows that repeat it add nothing to the set.
-    hits = hits.groupBy("_key").agg(F.collect_set("line").alias("_wide"))
-
-    joined = docs.withColumn("_key", F.xxhash64(text)).join(hits, "_key", "left")
+    spark, run = docs.sparkSession, new_run_dir(docs.sparkSession, "line-spread")
+    placed = F.transform(
+        F.split(text, "\n"),
+        lambda x, at: F.struct(
+            at.alias("at"), (F.length(x) + 1).alias("chars"), F.when(_trimmed(x) != "", F.xxhash64(_trimmed(x))).alias("line")
+        ),
+    )
+    # The key is made before the lines are dealt out, so a text is hashed once and not for each line.
+    keyed = docs.select(_text_key(text).alias("_key"), placed.alias("placed"))
+    by_text = keyed.select("_key", F.inline_outer("placed")).where("line is not null")
+    hits = by_text.join(widespread_lines(docs, text, site, rules).select("line"), "line")
+    # One text has its lines in the same places, so rows that repeat it add nothing to the set.
+    hits.groupBy("_key").agg(F.collect_set(F.struct("at", "chars")).alias("_wide")).write.parquet(f"{run}/marked")
+    marked = spark.read.parquet(f"{run}/marked")
+    copies = _copies(docs, marked, text, site, rules, run).withColumn("_copy", F.lit(True))
+    marked = marked.select("_key", F.col("_wide.at").alias("_wide")).join(copies, "_key", "left")
+
+    joined = docs.withColumn("_key", _text_key(text)).join(marked, "_key", "left")
     plain, lines = docs.columns, F.split(F.col(text), "\n")
-    wide = lambda x: F.coalesce(F.array_contains("_wide", F.xxhash64(_trimmed(x))), F.lit(False))
-    parts = F.when(F.col("_wide").isNotNull(), F.filter(lines, lambda x: ~wide(x)))
-    size = F.length(text)
-    joined = joined.withColumn("_kept", F.array_join(parts, "\n")).withColumn("_left", F.size(parts))
-    is_copy = F.coalesce(size - F.length("_kept") > rules.copy_share * size, F.lit(False))
-    n_lines = F.coalesce(F.size(lines), F.lit(0))
-    n_wide = F.when(F.col("_wide").isNull(), 0).otherwise(F.size(lines) - F.col("_left"))
+    parts = F.when(F.col("_wide").isNotNull(), F.filter(lines, lambda x, at: ~F.array_contains("_wide", at)))
+    joined = joined.withColumn("_kept", F.array_join(parts, "\n"))
+    is_copy = F.col("_wide").isNotNull() & (F.col("_copy").isNotNull() | ~F.col("_kept").rlike(r"[^ \t\x0B\f\r\n]"))
+    n_wide = F.when(F.col("_wide").isNull(), 0).otherwise(F.size("_wide"))
     removed = F.col("_wide").isNotNull() & ~is_copy
     report = F.struct(
-        F.when(F.col(text).isNull(), 0).otherwise(n_lines).alias("n_lines"),
+        F.when(F.col(text).isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
         n_wide.alias("n_widespread"),
         F.when(removed, n_wide).otherwise(0).alias("n_removed"),
         is_copy.alias("is_copy"),

@@ -62,6 +62,19 @@ def test_widespread_lines_go_and_copies_stay(spark, prose):
     assert remove_widespread_lines(docs.limit(0)).count() == 0
 
 
+def test_a_long_shared_passage_goes_from_every_article(spark, prose):
+    passage, article, shared = prose(60), prose(70), "\n".join(prose(40) for _ in range(4))
+    rows = [(i, f"site{i % 12}", prose(70) + "\n" + passage) for i in range(24)]
+    rows += [(100 + i, f"site{i}", article + "\n" + passage) for i in range(2)]
+    # An article on many sites, each with a last line of its own, would lose all that it says.
+    rows += [(200 + i, f"site{i}", shared + "\n" + prose(5)) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    out = {r.doc_id: r for r in remove_widespread_lines(docs).collect()}
+    for i, _, text in rows:
+        assert out[i].text == (text if i >= 200 else text.split("\n")[0])
+        assert out[i].lines.is_copy == (i >= 200)
+
+
 def test_spread_is_exact_near_the_limit(spark):
     rows = [(f"line {n}", f"site{s}") for n in range(1, 40) for s in range(n) for _ in range(2)]
     found = widespread_lines(spark.createDataFrame(rows, "text string, source string"), "text", "source", SpreadRules(min_sites=20))
