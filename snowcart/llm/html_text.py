@@ -10,7 +10,8 @@ Blocks in navigation, headers, footers, sidebars, forms, adverts, notices and
 comment sections are never text, whatever they say.
 
 Defined results: a null or empty page gives an empty text, as does one without
-prose.  Unclosed tags, comments and scripts end where the page ends.  White
+prose.  Unclosed tags, comments and scripts end where the page ends.  A head
+may lack its closing tag: all that may stand in it is hidden by itself.  White
 space inside a block becomes one space; blocks are joined by a line feed in
 page order.  Pages are judged one by one, so repeated rows agree.
 """
@@ -41,7 +42,7 @@ STOP_WORDS = frozenset(
 )
 
 #: Tags whose content is never shown as text.
-_HIDDEN = "script|style|noscript|template|iframe|object|svg|math|textarea|select|title|canvas|audio|video|head"
+_HIDDEN = "script|style|noscript|template|iframe|object|svg|math|textarea|select|title|canvas|audio|video"
 #: Sections of a page that hold no article text.
 _ASIDE_TAGS = frozenset("nav footer aside form menu dialog button".split())
 #: Words in class, id or role that mark such a section.
@@ -59,7 +60,8 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta param sour
 _SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{_HIDDEN})(?=[\s/>])[^>]*+>.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/>])(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
+    rf"|<(?P<hidden>{_HIDDEN})(?=[\s/>])[^>]*+>.*?(?:</(?P=hidden)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attrs>(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*+>",
     re.IGNORECASE | re.DOTALL,
 )

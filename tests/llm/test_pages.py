@@ -37,6 +37,20 @@ def test_pages_without_text_are_empty(page):
     assert main_text(page) == ""
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        "<head><meta charset=utf-8><title>T</title><body>",
+        "<html><head><title>T</title><link rel=icon href=i><script>1</script>",
+        "<head><title>T</title></head><svg/>",
+        "<body><svg class='a>b' /><math />",
+        "<body><svg><path d='M0'/><text>drawn</text></svg>",
+    ],
+)
+def test_text_after_an_open_head_or_an_empty_drawing_is_kept(start):
+    assert main_text(f"{start}<p>{PROSE}</p><p>{PROSE}</p>") == f"{PROSE}\n{PROSE}"
+
+
 def test_very_long_and_broken_pages_are_read_whole():
     assert main_text("<article>" + f"<p>{PROSE}" * 20_000).count("\n") == 19_999
     assert len(main_text("<div>" * 5000 + PROSE)) == len(PROSE)
