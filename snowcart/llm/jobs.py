@@ -1,7 +1,8 @@
 """Corpus jobs over stored tables: each takes (spark, folder) and returns a DataFrame.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages``
-(page_id, url, html) and ``embeddings`` (vec_id, embedding, label) as Parquet.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
+(doc_id, quality, toxic), ``pages`` (page_id, url, html) and ``embeddings``
+(vec_id, embedding, label) as Parquet.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snowcart.llm.collocations import best_phrases
 from snowcart.llm.html_text import extract_main_text
 from snowcart.llm.language import fit_languages, identify_languages
 from snowcart.llm.line_spread import remove_widespread_lines
@@ -19,6 +21,7 @@ from snowcart.llm.near_duplicates import Similarity, near_duplicate_groups
 from snowcart.llm.repetition import judge_repetition
 from snowcart.llm.segmentation import sample_segmentations
 from snowcart.llm.topk import exact_top_k
+from snowcart.llm.toxicity import fit_toxicity, score_toxicity
 from snowcart.llm.url_templates import Rule, filter_urls
 from snowcart.llm.warc import page_payloads, read_archives, write_archives
 from snowcart.session import new_run_dir
@@ -122,3 +125,18 @@ def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Two distinct sampled tokenizations of every document."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return sample_segmentations(docs, "text", "doc_id", tokenizer_file()).select("doc_id", "samples")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most keep each other's company."""
+    return best_phrases(_table(spark, folder, "documents").select("text", "lang"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from four fifths of the labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    labels = _table(spark, folder, "labels").where("toxic is not null").select("doc_id", "toxic")
+    model = fit_toxicity(docs.where(~held_out).join(labels, "doc_id"))
+    scored = score_toxicity(docs.select("doc_id", "text", held_out.alias("held_out")), model, into="score")
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
