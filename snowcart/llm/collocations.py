@@ -38,8 +38,8 @@ _CUTS = np.zeros(256, dtype=bool)
 _CUTS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _GAPS = _CUTS.copy()
 _GAPS[[0x20, 0x09]] = True
-#: Words that are counted together in a task, which bounds its memory.
-_BLOCK = 1 << 20
+#: Words that are counted together in a task, and texts passed on together; both bound its memory.
+_BLOCK, _TEXTS = 1 << 19, 500
 
 
 @dataclass(frozen=True)
@@ -70,9 +70,11 @@ def _word_hashes(data: bytes, language: int) -> tuple[np.ndarray, np.ndarray, np
 
 def _hash_texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        found = [_word_hashes(text.lower(), seed)[0] for text, seed in zip(frame["text"], frame["seed"])]
-        n_words = [int(np.count_nonzero(x)) for x in found]
-        yield pd.DataFrame({"lang": frame["lang"], "words": [x.tobytes() for x in found], "n_words": n_words})
+        for first in range(0, len(frame), _TEXTS):
+            part = frame.iloc[first : first + _TEXTS]
+            found = [_word_hashes(text.lower(), seed)[0] for text, seed in zip(part["text"], part["seed"])]
+            n_words = [int(np.count_nonzero(x)) for x in found]
+            yield pd.DataFrame({"lang": part["lang"], "words": [x.tobytes() for x in found], "n_words": n_words})
 
 
 def _by_block(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[str, np.ndarray]]:
