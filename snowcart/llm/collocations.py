@@ -19,12 +19,13 @@ count again.  An empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ class PhraseRules:
     #: Each widening of the frontier takes in words so many times as common.
     widening: int = 256
     #: Size of the look-up tables: 2 to this power bytes.
-    table_bits: int = 24
+    table_bits: int = 23
 
 
 def _word_hashes(data: bytes, language: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -68,22 +69,34 @@ def _word_hashes(data: bytes, language: int) -> tuple[np.ndarray, np.ndarray, np
     return out, begin, end
 
 
-def _hash_texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        for first in range(0, len(frame), _TEXTS):
-            part = frame.iloc[first : first + _TEXTS]
-            found = [_word_hashes(text.lower(), seed)[0] for text, seed in zip(part["text"], part["seed"])]
+def _hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, len(batch), _TEXTS):
+            part = batch.slice(first, _TEXTS)
+            texts = zip(part["text"], part["seed"].to_pylist())
+            found = [_word_hashes(text.as_py().lower(), seed)[0] for text, seed in texts]
             n_words = [int(np.count_nonzero(x)) for x in found]
-            yield pd.DataFrame({"lang": part["lang"], "words": [x.tobytes() for x in found], "n_words": n_words})
+            yield pa.record_batch({"lang": part["lang"], "words": pa.array([x.tobytes() for x in found]), "n_words": n_words})
 
 
-def _by_block(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[str, np.ndarray]]:
-    """Texts of one language put together until they fill a block; a longer text makes its own."""
-    for frame in frames:
-        for lang, texts in frame.groupby("lang")["words"]:
-            sizes = np.cumsum(texts.str.len().to_numpy()) // (8 * _BLOCK)
-            for _, block in texts.groupby(sizes):
-                yield lang, np.frombuffer(b"".join(block), dtype=np.uint64)
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Callable[[np.ndarray], pa.Array]]]:
+    """The words of as many texts as fill a block, and a function that names the language at given places.
+
+    The texts lie one behind the other in memory and are read where they are.
+    Languages don't mix, since a word's hash depends on its language.
+    """
+    for batch in batches:
+        stored, langs = batch["words"], batch["lang"]
+        _, offsets, data = stored.buffers()
+        ends = np.frombuffer(offsets, dtype=np.int32)[stored.offset : stored.offset + len(stored) + 1] // 8
+        words = np.frombuffer(data, dtype=np.uint64, count=ends[-1])
+        first = 0
+        while first < len(stored):
+            last = max(first + 1, int(np.searchsorted(ends, ends[first] + _BLOCK, side="right")) - 1)
+            start, rows = ends[first], ends[first + 1 : last + 1]
+            here = langs.slice(first, last - first)
+            yield words[start : ends[last]], lambda at: here.take(pa.array(np.searchsorted(rows, at + start, side="right")))
+            first = last
 
 
 def _slot(grams: np.ndarray, bits: int) -> np.ndarray:
@@ -111,21 +124,22 @@ def _rolled(words: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def _count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for lang, words in _by_block(frames):
-        grams, n = np.unique(words[words != 0], return_counts=True)
-        yield pd.DataFrame({"lang": lang, "gram": _signed(grams), "n": n})
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for words, lang_at in _by_block(batches):
+        at = np.flatnonzero(words)
+        grams, first, n = np.unique(words[at], return_index=True, return_counts=True)
+        yield pa.record_batch({"lang": lang_at(at[first]), "gram": _signed(grams), "n": n})
 
 
 def _pair_counter(bands: Broadcast, band: int, bits: int):
     """Counts the pairs whose rarer word belongs to ``band``."""
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, words in _by_block(frames):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, _ in _by_block(batches):
             of_word = np.where(words != 0, bands.value[_slot(words, bits)], 0)
             at = np.flatnonzero(np.minimum(of_word[:-1], of_word[1:]) == band)
             grams, n = np.unique(_rolled(words, at, 2), return_counts=True)
-            yield pd.DataFrame({"gram": _signed(grams), "n": n})
+            yield pa.record_batch({"gram": _signed(grams), "n": n})
 
     return count
 
@@ -138,8 +152,8 @@ def _phrase_counter(bands: Broadcast, pairs: Broadcast, band: int, rules: Phrase
     after it (``right``) tell whether that neighbour is always the same.
     """
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for lang, words in _by_block(frames):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, lang_at in _by_block(batches):
             of_word = np.where(words != 0, bands.value[_slot(words, rules.table_bits)], 0)
             rarer = np.minimum(of_word[:-1], of_word[1:])
             known = pairs.value[_slot(words[:-1] * _STEP + words[1:], rules.table_bits)] > 0
@@ -158,8 +172,8 @@ def _phrase_counter(bands: Broadcast, pairs: Broadcast, band: int, rules: Phrase
                 # Each block ends with a 0, so the word before the first one reads as 0 too.
                 left, right, one = _signed(words[at - 1]), _signed(words[at + size]), at[first]
                 columns = {
-                    "lang": lang,
-                    "size": np.int32(size),
+                    "lang": lang_at(one),
+                    "size": np.full(len(one), size, dtype=np.int32),
                     "gram": _signed(gram[first]),
                     "head": _signed(_rolled(words, one, size - 1)),
                     "tail": _signed(_rolled(words, one + 1, size - 1)),
@@ -169,7 +183,7 @@ def _phrase_counter(bands: Broadcast, pairs: Broadcast, band: int, rules: Phrase
                     "right0": np.minimum.reduceat(right, first),
                     "right1": np.maximum.reduceat(right, first),
                 }
-                yield pd.DataFrame(columns)
+                yield pa.record_batch(columns)
 
     return count
 
@@ -181,7 +195,7 @@ def _grown(sequences: DataFrame, bands: Broadcast, pairs: Broadcast, band: int,
     phrase, which is then as frequent and takes its place.
     """
     schema = "lang string, size int, gram long, head long, tail long, n long, left0 long, left1 long, right0 long, right1 long"
-    found = sequences.mapInPandas(_phrase_counter(bands, pairs, band, rules), schema)
+    found = sequences.mapInArrow(_phrase_counter(bands, pairs, band, rules), schema)
     found = found.groupBy("lang", "size", "gram").agg(
         F.min("head").alias("head"),
         F.min("tail").alias("tail"),
@@ -275,8 +289,8 @@ def best_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", rules:
     language = F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN))
     content = F.coalesce(F.col(text), F.lit("")).cast("binary")
     texts = docs.select(language.alias("lang"), F.xxhash64(language).alias("seed"), content.alias("text"))
-    sequences = stored(texts.mapInPandas(_hash_texts, "lang string, words binary, n_words long"), "words")
-    words = sequences.mapInPandas(_count_words, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("a"))
+    sequences = stored(texts.mapInArrow(_hash_texts, "lang string, words binary, n_words long"), "words")
+    words = sequences.mapInArrow(_count_words, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("a"))
     words = stored(words.where(F.col("a") >= rules.min_count), "frequent-words")
     top = words.groupBy("lang").agg(F.max("a").alias("top"))
     totals = stored(sequences.groupBy("lang").agg(F.sum("n_words").alias("n")).join(top, "lang"), "languages")
@@ -290,7 +304,7 @@ def best_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", rules:
     known = np.zeros(1 << rules.table_bits, dtype=np.uint8)
     paths, unsettled = [], sequences
     for band, limit in enumerate(limits, 1):
-        pairs = unsettled.mapInPandas(_pair_counter(bands, band, rules.table_bits), "gram long, n long")
+        pairs = unsettled.mapInArrow(_pair_counter(bands, band, rules.table_bits), "gram long, n long")
         pairs = pairs.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= rules.min_count)
         known = np.maximum(known, _slot_table(pairs, F.lit(1), rules.table_bits))
         grown = stored(_grown(unsettled, bands, share(known), band, rules), f"grown-{band}")
