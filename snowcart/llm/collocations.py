@@ -19,12 +19,11 @@ count again.  An empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
@@ -39,8 +38,8 @@ _CUTS = np.zeros(256, dtype=bool)
 _CUTS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _GAPS = _CUTS.copy()
 _GAPS[[0x20, 0x09]] = True
-#: Words that are counted together in a task, and texts passed on together; both bound its memory.
-_BLOCK, _TEXTS = 1 << 19, 500
+#: Bytes of text that a task counts together, which bounds its memory.
+_BLOCK = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -56,46 +55,47 @@ class PhraseRules:
     table_bits: int = 23
 
 
-def _word_hashes(data: bytes, language: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the words with a 0 after each piece, and where each word starts and ends."""
-    raw = np.frombuffer(data, dtype=np.uint8)
-    edges = np.flatnonzero(np.diff(_GAPS[raw], prepend=True, append=True))
-    starts, ends = edges[::2], edges[1::2]
-    piece = np.cumsum(_CUTS[raw], dtype=np.int32)[starts]
-    at = np.arange(len(starts)) + np.cumsum(np.diff(piece, prepend=piece[:1]) > 0)
-    out, begin, end = (np.zeros(at[-1] + 2 if len(at) else 1, dtype=t) for t in (np.uint64, np.int64, np.int64))
-    out[at] = W.hashes(raw, starts, ends) * np.uint64((int(language) | 1) & (2**64 - 1))
-    begin[at], end[at] = starts, ends
-    return out, begin, end
-
-
-def _hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first in range(0, len(batch), _TEXTS):
-            part = batch.slice(first, _TEXTS)
-            texts = zip(part["text"], part["seed"].to_pylist())
-            found = [_word_hashes(text.as_py().lower(), seed)[0] for text, seed in texts]
-            n_words = [int(np.count_nonzero(x)) for x in found]
-            yield pa.record_batch({"lang": part["lang"], "words": pa.array([x.tobytes() for x in found]), "n_words": n_words})
-
-
-def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Callable[[np.ndarray], pa.Array]]]:
-    """The words of as many texts as fill a block, and a function that names the language at given places.
-
-    The texts lie one behind the other in memory and are read where they are.
-    Languages don't mix, since a word's hash depends on its language.
-    """
+class _Block:
+    """The words of some texts: their hashes with a 0 after each piece, and the ``rows`` they stand in."""
+
+    def __init__(self, batch: pa.RecordBatch, first: int, last: int, limits: np.ndarray, data: memoryview):
+        self.text = bytes(data[limits[first] : limits[last]]).lower()
+        self.langs = batch["lang"].slice(first, last - first)
+        bounds = limits[first : last + 1] - limits[first]
+        raw = np.frombuffer(self.text, dtype=np.uint8)
+        # Texts lie side by side in memory, so a word also ends where its text does.
+        inside = np.concatenate(([False], ~_GAPS[raw], [False]))
+        cut = np.zeros(len(raw) + 1, dtype=bool)
+        cut[bounds] = True
+        starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
+        ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
+        rows = np.searchsorted(bounds[1:], starts, side="right")
+        piece = np.cumsum(_CUTS[raw], dtype=np.int32)[starts] + rows
+        at = np.arange(len(starts)) + np.cumsum(np.diff(piece, prepend=piece[:1]) > 0)
+        kinds = (np.uint64, np.int32, np.int32, np.int32)
+        self.words, self.rows, self.starts, self.ends = (np.zeros(at[-1] + 2 if len(at) else 1, dtype=k) for k in kinds)
+        seeds = batch["seed"].slice(first, last - first).to_numpy().view(np.uint64) | np.uint64(1)
+        self.words[at] = W.hashes(raw, starts, ends) * seeds[rows]
+        self.rows[at], self.starts[at], self.ends[at] = rows, starts, ends
+
+    def lang_at(self, at: np.ndarray) -> pa.Array:
+        return self.langs.take(pa.array(self.rows[at]))
+
+    def phrase_at(self, at: int, size: int) -> str:
+        spans = zip(self.starts[at : at + size], self.ends[at : at + size])
+        return b" ".join(self.text[start:end] for start, end in spans).decode()
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+    """Each batch's texts in blocks of bounded size; a longer text makes its own."""
     for batch in batches:
-        stored, langs = batch["words"], batch["lang"]
-        _, offsets, data = stored.buffers()
-        ends = np.frombuffer(offsets, dtype=np.int32)[stored.offset : stored.offset + len(stored) + 1] // 8
-        words = np.frombuffer(data, dtype=np.uint64, count=ends[-1])
+        texts = batch["text"]
+        _, offsets, data = texts.buffers()
+        limits = np.frombuffer(offsets, dtype=np.int32)[texts.offset : texts.offset + len(texts) + 1]
         first = 0
-        while first < len(stored):
-            last = max(first + 1, int(np.searchsorted(ends, ends[first] + _BLOCK, side="right")) - 1)
-            start, rows = ends[first], ends[first + 1 : last + 1]
-            here = langs.slice(first, last - first)
-            yield words[start : ends[last]], lambda at: here.take(pa.array(np.searchsorted(rows, at + start, side="right")))
+        while first < len(texts):
+            last = max(first + 1, int(np.searchsorted(limits, limits[first] + _BLOCK, side="right")) - 1)
+            yield _Block(batch, first, last, limits, memoryview(data or b""))
             first = last
 
 
@@ -125,17 +125,18 @@ def _rolled(words: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for words, lang_at in _by_block(batches):
-        at = np.flatnonzero(words)
-        grams, first, n = np.unique(words[at], return_index=True, return_counts=True)
-        yield pa.record_batch({"lang": lang_at(at[first]), "gram": _signed(grams), "n": n})
+    for block in _blocks(batches):
+        at = np.flatnonzero(block.words)
+        grams, first, n = np.unique(block.words[at], return_index=True, return_counts=True)
+        yield pa.record_batch({"lang": block.lang_at(at[first]), "gram": _signed(grams), "n": n})
 
 
 def _pair_counter(bands: Broadcast, band: int, bits: int):
     """Counts the pairs whose rarer word belongs to ``band``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, _ in _by_block(batches):
+        for block in _blocks(batches):
+            words = block.words
             of_word = np.where(words != 0, bands.value[_slot(words, bits)], 0)
             at = np.flatnonzero(np.minimum(of_word[:-1], of_word[1:]) == band)
             grams, n = np.unique(_rolled(words, at, 2), return_counts=True)
@@ -153,7 +154,8 @@ def _phrase_counter(bands: Broadcast, pairs: Broadcast, band: int, rules: Phrase
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, lang_at in _by_block(batches):
+        for block in _blocks(batches):
+            words = block.words
             of_word = np.where(words != 0, bands.value[_slot(words, rules.table_bits)], 0)
             rarer = np.minimum(of_word[:-1], of_word[1:])
             known = pairs.value[_slot(words[:-1] * _STEP + words[1:], rules.table_bits)] > 0
@@ -172,7 +174,7 @@ def _phrase_counter(bands: Broadcast, pairs: Broadcast, band: int, rules: Phrase
                 # Each block ends with a 0, so the word before the first one reads as 0 too.
                 left, right, one = _signed(words[at - 1]), _signed(words[at + size]), at[first]
                 columns = {
-                    "lang": lang_at(one),
+                    "lang": block.lang_at(one),
                     "size": np.full(len(one), size, dtype=np.int32),
                     "gram": _signed(gram[first]),
                     "head": _signed(_rolled(words, one, size - 1)),
@@ -188,14 +190,14 @@ def _phrase_counter(bands: Broadcast, pairs: Broadcast, band: int, rules: Phrase
     return count
 
 
-def _grown(sequences: DataFrame, bands: Broadcast, pairs: Broadcast, band: int, rules: PhraseRules) -> DataFrame:
+def _grown(texts: DataFrame, bands: Broadcast, pairs: Broadcast, band: int, rules: PhraseRules) -> DataFrame:
     """Frequent phrases of a band: (lang, size, gram, head, tail, a, within).
 
     ``within`` is true if each occurrence stands in one and the same longer
     phrase, which is then as frequent and takes its place.
     """
     schema = "lang string, size int, gram long, head long, tail long, n long, left0 long, left1 long, right0 long, right1 long"
-    found = sequences.mapInArrow(_phrase_counter(bands, pairs, band, rules), schema)
+    found = texts.mapInArrow(_phrase_counter(bands, pairs, band, rules), schema)
     found = found.groupBy("lang", "size", "gram").agg(
         F.min("head").alias("head"),
         F.min("tail").alias("tail"),
@@ -251,22 +253,17 @@ def _leading(rows: DataFrame, order: list[Column], n: int) -> DataFrame:
 def _speller(wanted: Broadcast, rules: PhraseRules):
     """Writes out the phrases whose hash may be a wanted one."""
 
-    def spell(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            blocks = np.cumsum(frame["text"].str.len().to_numpy()) // (4 * _BLOCK)
-            for (seed, _), texts in frame.groupby(["seed", blocks])["text"]:
-                data = b"\n".join(texts).lower()
-                words, begin, end = _word_hashes(data, seed)
-                whole = words != 0
-                for size in range(2, rules.max_words + 1):
-                    whole = whole[:-1] & (words[size - 1 :] != 0)
-                    at = np.flatnonzero(whole)
-                    gram = _rolled(words, at, size)
-                    hit = wanted.value[_slot(gram, rules.table_bits)] > 0
-                    gram, first = np.unique(gram[hit], return_index=True)
-                    spans = [(begin[i : i + size], end[i : i + size]) for i in at[hit][first]]
-                    phrases = [b" ".join(data[b:e] for b, e in zip(*span)).decode() for span in spans]
-                    yield pd.DataFrame({"gram": _signed(gram), "phrase": pd.Series(phrases, dtype=object)})
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            whole = block.words != 0
+            for size in range(2, rules.max_words + 1):
+                whole = whole[:-1] & (block.words[size - 1 :] != 0)
+                at = np.flatnonzero(whole)
+                gram = _rolled(block.words, at, size)
+                hit = wanted.value[_slot(gram, rules.table_bits)] > 0
+                gram, first = np.unique(gram[hit], return_index=True)
+                phrases = [block.phrase_at(i, size) for i in at[hit][first].tolist()]
+                yield pa.record_batch({"gram": _signed(gram), "phrase": pa.array(phrases, pa.string())})
 
     return spell
 
@@ -289,11 +286,10 @@ def best_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", rules:
     language = F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN))
     content = F.coalesce(F.col(text), F.lit("")).cast("binary")
     texts = docs.select(language.alias("lang"), F.xxhash64(language).alias("seed"), content.alias("text"))
-    sequences = stored(texts.mapInArrow(_hash_texts, "lang string, words binary, n_words long"), "words")
-    words = sequences.mapInArrow(_count_words, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("a"))
-    words = stored(words.where(F.col("a") >= rules.min_count), "frequent-words")
-    top = words.groupBy("lang").agg(F.max("a").alias("top"))
-    totals = stored(sequences.groupBy("lang").agg(F.sum("n_words").alias("n")).join(top, "lang"), "languages")
+    counts = texts.mapInArrow(_count_words, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("a"))
+    counts = stored(counts, "words")
+    words = counts.where(F.col("a") >= rules.min_count)
+    totals = stored(counts.groupBy("lang").agg(F.sum("a").alias("n"), F.max("a").alias("top")), "languages")
 
     most = words.agg(F.max("a")).first()[0] or 0
     limits = [rules.min_count * rules.widening]
@@ -302,7 +298,7 @@ def best_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", rules:
     band_of = reduce(lambda total, limit: total + (F.col("a") > limit).cast("int"), limits, F.lit(1))
     bands = share(_slot_table(words, band_of, rules.table_bits))
     known = np.zeros(1 << rules.table_bits, dtype=np.uint8)
-    paths, unsettled = [], sequences
+    paths, unsettled = [], texts
     for band, limit in enumerate(limits, 1):
         pairs = unsettled.mapInArrow(_pair_counter(bands, band, rules.table_bits), "gram long, n long")
         pairs = pairs.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= rules.min_count)
@@ -317,14 +313,14 @@ def best_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", rules:
         pending = stored(totals.join(above, "lang", "left").where(unready).select("lang"), f"unsettled-{band}")
         if not pending.take(1):
             break
-        unsettled = sequences.join(pending, "lang", "left_semi")
+        unsettled = texts.join(pending, "lang", "left_semi")
 
     # Phrases level with the last place are all spelled out, since their letters decide.
     by_score = [F.desc("score"), F.desc("a")]
     last = _leading(scored, by_score, rules.best).groupBy("lang").agg(F.min(F.struct("score", "a")).alias("last"))
     finalists = stored(scored.join(last, "lang").where(F.struct("score", "a") >= F.col("last")).drop("last"), "finalists")
     wanted = share(_slot_table(finalists, F.lit(1), rules.table_bits))
-    spelled = texts.mapInPandas(_speller(wanted, rules), "gram long, phrase string")
+    spelled = texts.mapInArrow(_speller(wanted, rules), "gram long, phrase string")
     spelled = spelled.groupBy("gram").agg(F.min("phrase").alias("phrase"))
     ranked = _leading(finalists.join(spelled, "gram"), [*by_score, F.asc("phrase")], rules.best)
     return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
