@@ -136,7 +136,6 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, learned from four fifths of the labelled ones."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    labels = _table(spark, folder, "labels").where("toxic is not null").select("doc_id", "toxic")
-    model = fit_toxicity(docs.where(~held_out).join(labels, "doc_id"))
+    model = fit_toxicity(docs, _table(spark, folder, "labels").where(~held_out))
     scored = score_toxicity(docs.select("doc_id", "text", held_out.alias("held_out")), model, into="score")
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

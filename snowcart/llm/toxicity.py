@@ -11,7 +11,7 @@ The model is fitted on at most ``per_label`` texts with each label, those with
 the smallest hash of their key; scores read every text whole.
 
 Defined results: a null or empty text gets the score of a text without any known
-word.  Labels that are null are not learned from, and a text's key may repeat.
+word.  Labels that are null or have no text are not learned from, and keys may repeat.
 If one of the two labels is missing, every text scores the share of the other.
 All columns of the input stay.
 """
@@ -138,13 +138,23 @@ def _minimise(texts: _Rows, labels: np.ndarray, swaps: _Rows, rules: ToxicityRul
 
 
 def fit_toxicity(
-    labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", rules: ToxicityRules = ToxicityRules()
+    docs: DataFrame,
+    labels: DataFrame,
+    text: str = "text",
+    label: str = "toxic",
+    key: str = "doc_id",
+    rules: ToxicityRules = ToxicityRules(),
 ) -> ToxicityModel:
-    """Learn from texts whose ``label`` is 1 or 0.  The driver receives the telling features of the sample, no texts."""
-    rows = labelled.select(F.col(label).cast("int").alias("toxic"), F.xxhash64(key).alias("h"), F.col(text).alias("text"))
-    keys = rows.where(F.col("text").isNotNull()).select("toxic", "h")
-    chosen = [keys.where(F.col("toxic") == value).orderBy("h").limit(rules.per_label) for value in (0, 1)]
-    sample = rows.join(F.broadcast(chosen[0].unionByName(chosen[1]).distinct()), ["toxic", "h"], "left_semi")
+    """Learn from the texts of ``docs`` whose ``key`` has a 1 or a 0 in ``labels``.
+
+    The sample is drawn from the labels alone, so only its own texts are read
+    and none are shuffled.  The driver receives their telling features.
+    """
+    marked = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic")).distinct()
+    order = [F.xxhash64("key"), F.col("key")]
+    chosen = [marked.where(F.col("toxic") == value).orderBy(*order).limit(rules.per_label) for value in (0, 1)]
+    texts = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
+    sample = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "key").select("toxic", F.xxhash64("key").alias("h"), "text")
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -156,9 +166,9 @@ def fit_toxicity(
                     rows.append((None, h, np.setdiff1d(after, before), np.setdiff1d(before, after)))
             yield pd.DataFrame(rows, columns=["toxic", "h", "has", "lacks"]).astype({"toxic": "Int32"})
 
-    path = new_run_dir(labelled.sparkSession, "toxicity")
+    path = new_run_dir(docs.sparkSession, "toxicity")
     sample.mapInPandas(describe, "toxic int, h long, has array<long>, lacks array<long>").write.parquet(path)
-    described = labelled.sparkSession.read.schema("toxic int, h long, has array<long>, lacks array<long>").parquet(path)
+    described = docs.sparkSession.read.schema("toxic int, h long, has array<long>, lacks array<long>").parquet(path)
     n, n_toxic = described.agg(F.count("toxic"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if n_toxic in (0, n):
         return ToxicityModel({}, _log_odds(n_toxic / max(n, 1)))

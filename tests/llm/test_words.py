@@ -113,7 +113,7 @@ def _labelled(spark, prose):
 def test_group_names_alone_are_not_toxic(spark, prose):
     rows = _labelled(spark, prose)
     learned, held_out = rows.where("doc_id % 5 != 0"), rows.where("doc_id % 5 = 0")
-    fair, plain = fit_toxicity(learned), fit_toxicity(learned, rules=ToxicityRules(fairness=0.0))
+    fair, plain = fit_toxicity(learned, learned), fit_toxicity(rows, learned, rules=ToxicityRules(fairness=0.0))
     scored = score_toxicity(held_out, fair).collect()
     assert all((r.toxicity >= 0.5) == (r.toxic == 1) for r in scored)
 
@@ -128,10 +128,11 @@ def test_group_names_alone_are_not_toxic(spark, prose):
 def test_toxicity_of_odd_rows(spark, prose):
     rows = _labelled(spark, prose)
     odd = rows.limit(3).withColumn("toxic", F.lit(None).cast("int")).unionByName(rows).unionByName(rows.limit(5))
-    model = fit_toxicity(odd.unionByName(spark.createDataFrame([(None, None, 1), (9, "", 0)], rows.schema)))
+    odd = odd.unionByName(spark.createDataFrame([(None, None, 1), (9, "", 0)], rows.schema))
+    model = fit_toxicity(odd, odd)
     texts = [None, "", " \n", "worthless", "idiotic pathetic " + prose(20_000)]
     scores = [r.toxicity for r in score_toxicity(spark.createDataFrame([(t,) for t in texts], "text string"), model).collect()]
     assert scores[0] == scores[1] == scores[2] < 0.5 < min(scores[3:])
-    nothing = fit_toxicity(rows.limit(0))
+    nothing = fit_toxicity(rows, rows.limit(0))
     assert all(r.toxicity < 0.01 for r in score_toxicity(rows.limit(4), nothing).collect())
     assert score_toxicity(rows.limit(0), model).count() == 0
