@@ -25,8 +25,10 @@ from snowcart.plans import (
     geography,
     identity,
     load,
+    people,
     pricing,
     recommend,
+    refresh,
     reports,
     segments,
     trends,
@@ -513,3 +515,71 @@ def client_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
     model.write.parquet(f"{out}/model.parquet")
     values.write.parquet(f"{out}/client_values.parquet")
     return spark.read.parquet(f"{out}/client_values.parquet")
+
+
+# --- upkeep of the published warehouse and its clients --------------------------
+
+
+def warehouse_daily_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Take new sales and catalogue changes into the warehouse published under ``target``; return its fact table."""
+    base = target or new_run_dir(spark, "warehouse_daily_refresh")
+    refresh.daily_refresh(_wh(spark, root, extra=("product_updates",)), base)
+    return load.open_published(spark, base)["fact_sells"]
+
+
+def warehouse_load_and_report(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Reload the warehouse and run every report on it; return each report's rows and revenue."""
+    return load.load_and_report(_wh(spark, root), target or new_run_dir(spark, "warehouse_load_and_report"))
+
+
+def client_signup_import(spark: SparkSession, root: str) -> DataFrame:
+    """Write the client table with accepted sign-ups added, and the refused ones; return the clients."""
+    wh = _wh(spark, root, extra=("client_signups",))
+    clients, refused = people.import_signups(wh, wh["client_signups"])
+    out = new_run_dir(spark, "client_signup_import")
+    clients.write.parquet(f"{out}/dim_clients.parquet")
+    refused.write.parquet(f"{out}/client_signups_refused.parquet")
+    return spark.read.parquet(f"{out}/dim_clients.parquet")
+
+
+def client_records_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Write one client per person, the sales moved to it and the map of old ids; return the clients."""
+    wh, out = _wh(spark, root), new_run_dir(spark, "client_records_merge")
+    identity.resolve_entities(wh).write.parquet(f"{out}/client_map.parquet")
+    clients, sales = people.merge_clients(wh, spark.read.parquet(f"{out}/client_map.parquet"))
+    clients.write.parquet(f"{out}/dim_clients.parquet")
+    sales.write.parquet(f"{out}/fact_sells.parquet")
+    return spark.read.parquet(f"{out}/dim_clients.parquet")
+
+
+def client_data_erasure(spark: SparkSession, root: str, email: str | None = None) -> DataFrame:
+    """Write the client table without the person registered with ``email`` (by default the first that has one)."""
+    wh, out = _wh(spark, root), new_run_dir(spark, "client_data_erasure")
+    if email is None:
+        first = wh["dim_clients"].where(identity.email_key(F.col("email")).isNotNull()).orderBy("client_id").first()
+        email = first["email"] if first else ""
+    people.erase_person(wh["dim_clients"], email).write.parquet(f"{out}/dim_clients.parquet")
+    return spark.read.parquet(f"{out}/dim_clients.parquet")
+
+
+def category_cannibalisation(spark: SparkSession, root: str) -> DataFrame:
+    """Units of a category's other products before and after each price cut."""
+    return pricing.category_cannibalisation(_wh(spark, root, extra=("product_updates",)))
+
+
+def category_margin(spark: SparkSession, root: str) -> DataFrame:
+    """Income, purchase cost and margin per category."""
+    return pricing.category_margin(_wh(spark, root, extra=("product_costs",)))
+
+
+def client_winback_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Clients at high churn risk with the newer versions of what they bought."""
+    out = new_run_dir(spark, "client_winback_candidates")
+    wh = _wh(spark, root, extra=("product_updates",))
+    churn.client_churn_prediction(wh)[1].write.parquet(f"{out}/scores.parquet")
+    return churn.winback_candidates(wh, spark.read.parquet(f"{out}/scores.parquet"))
+
+
+def store_trading_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Sales and units per store, weekday and trading hour."""
+    return trends.store_trading_hours(_wh(spark, root, extra=("sale_times",)))

@@ -31,6 +31,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from snowcart.functions.money import rounded_mean
+from snowcart.operators.transforms import running_sum_within_groups
+from snowcart.plans.catalog import product_history
 from snowcart.warehouse import Warehouse
 
 
@@ -169,3 +171,25 @@ def client_lifetime_value(wh: Warehouse, horizon_days: int = 365) -> tuple[DataF
     )
     spend = F.col("expected_purchases") * F.col("mean_ticket").cast("double")
     return model, values.withColumn("expected_spend", spend.cast("double"))
+
+
+def winback_candidates(wh: Warehouse, scores: DataFrame, cutoff: dt.date = dt.date(2025, 10, 1)) -> DataFrame:
+    """The tenth of the scored clients most at risk, with each product they bought that has a newer version.
+
+    Equal scores share a rank.  Clients are counted per score, and running sums
+    over the scores give the ranks, so no task sorts all clients.
+    """
+    counts = scores.groupBy("churn_probability").agg(F.count(F.lit(1)).alias("n")).withColumn("_all", F.lit(1))
+    ahead = running_sum_within_groups(counts, "_all", [F.desc("churn_probability")], "n", "ahead")
+    risky = ahead.where(F.col("ahead") * 10 < scores.count()).select("churn_probability", (F.col("ahead") + 1).alias("risk_rank"))
+    clients = scores.join(risky, "churn_probability").select("client_id", "churn_probability", "risk_rank")
+    bought = wh.sales.where(F.col("sell_date") < F.lit(cutoff)).join(clients, "client_id", "left_semi")
+    bought = bought.groupBy("client_id", "product_id").agg(F.max("sell_date").alias("last_bought"))
+    versions = product_history(wh).where(F.to_date("valid_from") < F.lit(cutoff))
+    newest = versions.groupBy("product_id").agg(
+        F.max_by(F.struct("version", "product_name", "unit_price", "valid_from"), "version").alias("newest")
+    )
+    found = bought.join(newest, "product_id").where(F.to_date("newest.valid_from") > F.col("last_bought"))
+    return found.join(clients, "client_id").select(
+        "client_id", "product_id", "churn_probability", F.col("risk_rank").cast("long"), "last_bought", "newest.*"
+    )

@@ -14,6 +14,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from snowcart.operators.dedupe import SALE_PREFERENCE
 from snowcart.plans import reports
 from snowcart.schema import MONEY_SUM, RAW_TABLES, SCHEMAS
 from snowcart.session import new_run_dir
-from snowcart.sources.tables import conform, read_table, table_path
+from snowcart.sources.tables import conform, read_table, replace_view, table_path
 from snowcart.sources.versioned import VersionedTable
 from snowcart.warehouse import Warehouse
 
@@ -330,3 +331,34 @@ def read_sales_between(spark: SparkSession, path: str, start: dt.date, end: dt.d
     df = spark.read.parquet(path)
     years = F.col("sell_year").between(start.year, end.year)
     return df.where(years & F.col("sell_date").between(F.lit(start), F.lit(end)))
+
+
+#: The column of each report that adds up to revenue.
+REPORT_REVENUE = {
+    "premium_products": "total_revenue_generated",
+    "quarterly_trend": "quarterly_revenue",
+    "country_market_share": "total_revenue",
+    "global_performance_summary": "total_revenue",
+    "category_revenue": "total_income",
+    "client_sales_search": "total_paid",
+    "client_purchase_history": "total_paid",
+}
+
+
+def load_and_report(wh: Warehouse, base: str) -> DataFrame:
+    """Reload the warehouse, run every report on the published snapshot and sum up each result.
+
+    A failed load raises before any report runs, and earlier results stay.
+    """
+    full_reload(wh, base)
+    published = open_published(wh.spark, base)
+    client = published["dim_clients"].where("client_id = 2").select("client_name").first()
+    counts = refresh_reports(published, f"{base}/reports", client["client_name"] if client else None)
+    for view in ("global_performance_summary", "client_sales_search"):
+        replace_view(report_table(wh.spark, f"{base}/reports", view), view)
+    totals = []
+    for name in [*REPORTS, "client_purchase_history"]:
+        revenue = F.sum(REPORT_REVENUE[name]) if name in REPORT_REVENUE else F.lit(None)
+        found = report_table(wh.spark, f"{base}/reports", name).agg(revenue.cast(MONEY_SUM).alias("revenue"))
+        totals.append(found.select(F.lit(name).alias("report_name"), "revenue"))
+    return counts.join(reduce(DataFrame.unionByName, totals), "report_name")

@@ -13,11 +13,13 @@ of changes times the window length, never with a product's whole history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snowcart.operators.transforms import carry_forward
+from snowcart.operators.transforms import carry_forward, running_sum_within_groups
 from snowcart.plans.catalog import product_history
+from snowcart.schema import MONEY_SUM
+from snowcart.session import new_run_dir
 from snowcart.warehouse import Warehouse
 
 WINDOW_DAYS = 28
@@ -139,3 +141,102 @@ def sales_priced_as_of_date(wh: Warehouse) -> DataFrame:
         at_list.alias("total_at_list_price"),
         (F.col("total_price") - at_list).cast("decimal(38,2)").alias("difference"),
     )
+
+
+def category_margin(wh: Warehouse) -> DataFrame:
+    """Income, cost and margin per category, each sale at the unit cost in force on its day.
+
+    Sales are summed per product and day first, so even the product with the
+    most sales brings one row a day to the look-up of its costs.
+    """
+    costs = wh["product_costs"].where(F.col("unit_cost").isNotNull())
+    costs = costs.groupBy("product_id", "valid_from").agg(F.max_by("unit_cost", "cost_id").alias("unit_cost"))
+    following = Window.partitionBy("product_id").orderBy("valid_from")
+    costs = costs.withColumn("valid_to", F.lead("valid_from").over(following))
+    priced = F.col("total_price").isNotNull()
+    days = wh.sales.groupBy("product_id", "sell_date").agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.count_if(priced).alias("priced"),
+        F.sum("total_price").alias("income"),
+        F.sum(F.when(priced, F.col("quantity"))).alias("units"),
+    )
+    in_force = (
+        (days["product_id"] == costs["product_id"])
+        & (costs["valid_from"] <= days["sell_date"])
+        & (costs["valid_to"].isNull() | (days["sell_date"] < costs["valid_to"]))
+    )
+    days = days.join(costs, in_force, "left").drop(costs["product_id"])
+    names = wh.dim("dim_products", "product_id", "category_id").join(wh["dim_categories"], "category_id")
+    known = F.col("unit_cost").isNotNull()
+    out = days.join(names, "product_id").groupBy("category_name").agg(
+        F.sum(F.when(known, F.col("priced")).otherwise(0)).alias("costed_sales"),
+        F.sum("sales").alias("_sales"),
+        F.coalesce(F.sum(F.when(known, F.col("income"))), F.lit(0)).cast(MONEY_SUM).alias("total_income"),
+        F.coalesce(F.sum(F.col("units") * F.col("unit_cost")), F.lit(0)).cast(MONEY_SUM).alias("total_cost"),
+    )
+    margin = (F.col("total_income") - F.col("total_cost")).cast(MONEY_SUM)
+    share = F.try_divide(margin.cast("double") * 100, F.col("total_income").cast("double"))
+    out = out.select(
+        "category_name",
+        "costed_sales",
+        (F.col("_sales") - F.col("costed_sales")).alias("uncosted_sales"),
+        "total_income",
+        "total_cost",
+        margin.alias("margin"),
+        share.alias("margin_pct"),
+    )
+    return out.orderBy(F.desc("margin"), "category_name")
+
+
+def _units_before(sales: DataFrame, points: DataFrame, group: str) -> DataFrame:
+    """``points(group, product_id, version, day)`` with ``units``: those of the group sold before ``day``."""
+    daily = sales.groupBy(group, "sell_date").agg(F.sum("quantity").alias("weight"))
+    nobody = [F.lit(None).cast("long").alias("_product"), F.lit(None).cast("int").alias("_version")]
+    daily = daily.select(F.col(group).alias("_group"), F.col("sell_date").alias("day"), *nobody, "weight")
+    asker = [F.col("product_id").alias("_product"), F.col("version").alias("_version")]
+    asked = points.select(F.col(group).alias("_group"), "day", *asker, F.lit(0).cast("long").alias("weight"))
+    # On one day the look-ups come first, so they don't count that day's sales.
+    order = [F.col("day"), F.col("_product").asc_nulls_last(), F.col("_version")]
+    summed = running_sum_within_groups(asked.unionByName(daily), "_group", order, "weight", "units")
+    return summed.where("_product is not null").select(F.col("_product").alias("product_id"), F.col("_version").alias("version"), "day", "units")
+
+
+def category_cannibalisation(wh: Warehouse, days: int = 28) -> DataFrame:
+    """Units of a product and of its category's others in the weeks before and after each of its price cuts.
+
+    A window's units are the difference of two running sums of daily units, so
+    its length costs nothing, and a cut isn't joined to the days around it.
+    """
+    history = product_history(wh).select("product_id", "version", "unit_price", "valid_from")
+    before = history.select("product_id", (F.col("version") + 1).alias("version"), F.col("unit_price").alias("old_price"))
+    category = wh.dim("dim_products", "product_id", "category_id")
+    cuts = history.join(before, ["product_id", "version"]).where("unit_price < old_price").join(category, "product_id")
+    path = new_run_dir(wh.spark, "price-cuts")
+    cuts.select(
+        "product_id", "version", F.to_date("valid_from").alias("cut_date"), "category_id", "old_price", F.col("unit_price").alias("new_price")
+    ).write.parquet(path)
+    cuts = wh.spark.read.parquet(path)
+
+    edges = F.explode(F.array(*[F.date_add("cut_date", n) for n in (-days, 0, days)])).alias("day")
+    points = cuts.select("product_id", "category_id", "version", edges)
+    units = wh.sales.select("product_id", "sell_date", "quantity").join(category, "product_id")
+
+    def windows(group: str, name: str) -> DataFrame:
+        found = _units_before(units, points, group).join(cuts.select("product_id", "version", "cut_date"), ["product_id", "version"])
+        at = [F.sum(F.when(F.datediff("day", "cut_date") == n, F.col("units"))) for n in (-days, 0, days)]
+        return found.groupBy("product_id", "version").agg((at[1] - at[0]).alias(f"{name}_before"), (at[2] - at[1]).alias(f"{name}_after"))
+
+    key = ["product_id", "version"]
+    both = cuts.join(windows("product_id", "own"), key).join(windows("category_id", "all"), key)
+    both = both.withColumn("others_before", F.col("all_before") - F.col("own_before")).withColumn("others_after", F.col("all_after") - F.col("own_after"))
+    inside = (F.date_add("cut_date", -days) >= F.lit(wh.calendar_start)) & (F.date_add("cut_date", days - 1) <= F.lit(wh.calendar_end))
+    return both.select(
+        *cuts.columns,
+        "own_before",
+        "own_after",
+        "others_before",
+        "others_after",
+        (F.col("others_after") - F.col("others_before")).alias("others_change"),
+        (F.col("all_after") - F.col("all_before")).alias("category_change"),
+        inside.alias("windows_complete"),
+    )

@@ -233,3 +233,18 @@ def store_weekday_profile(wh: Warehouse) -> DataFrame:
         chain_share.cast("double").alias("chain_share"),
         (store_share - chain_share).cast("double").alias("share_gap"),
     )
+
+
+def store_trading_hours(wh: Warehouse) -> DataFrame:
+    """Sales and units per store, weekday and hour on the shop's clock; the hour is NULL where the till gave none."""
+    minute = F.col("sold_minute")
+    hour = F.when(minute.between(0, 1439), F.floor(minute / 60).cast("int"))
+    weekday = (F.weekday("sell_date") + 1).cast("int")
+    times = wh["sale_times"].select("sell_id", hour.alias("trading_hour"))
+    sold = wh.sales_in_calendar().join(times, "sell_id", "left")
+    sold = sold.groupBy("store_id", weekday.alias("weekday"), "trading_hour").agg(
+        F.count(F.lit(1)).alias("sales_count"), F.sum("quantity").cast("long").alias("units")
+    )
+    days = wh["dim_calendar"].groupBy((F.weekday("calendar_date") + 1).cast("int").alias("weekday")).agg(F.count(F.lit(1)).alias("_days"))
+    per_day = F.col("sales_count").cast("double") / F.col("_days")
+    return sold.join(days, "weekday").select("store_id", "weekday", "trading_hour", "sales_count", "units", per_day.alias("sales_per_day"))

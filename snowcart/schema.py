@@ -74,6 +74,18 @@ SCHEMAS: dict[str, T.StructType] = {
         ("unit_price", MONEY),
         ("updated_at", T.TimestampType()),
     ),
+    "product_costs": _fields(
+        ("cost_id", LONG), ("product_id", LONG), ("valid_from", T.DateType()), ("unit_cost", MONEY)
+    ),
+    "sale_times": _fields(("sell_id", LONG), ("sold_minute", LONG)),
+    "client_signups": _fields(
+        ("signup_id", LONG),
+        ("client_name", STR),
+        ("email", STR),
+        ("city_name", STR),
+        ("region_name", STR),
+        ("country_name", STR),
+    ),
 }
 
 # The nine tables a load receives; the calendar is built, never received.
