@@ -51,6 +51,9 @@ _ASIDE_WORDS = re.compile(
     r"footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|recommended|related|"
     r"replies|respond|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])"
 )
+#: Class names that only say how a page is laid out, such as ``no-sidebar`` or ``comments-open``.
+_LAYOUT = re.compile(r"(?:^|[_-])(?:no|not|with|without|has)[_-]|[_-](?:open|closed|enabled|disabled)$")
+_TARGET = re.compile(r"(?<![\w-])href\s*=", re.IGNORECASE)
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -112,7 +115,8 @@ def _blocks(page: str) -> list[_Block]:
         if not tag:
             continue
         if tag == "a":
-            in_link = not token["close"]
+            # An anchor without a target only marks a place, and its end is often left out.
+            in_link = not token["close"] and bool(_TARGET.search(token["attrs"]))
         elif tag == "br":
             texts.append(" ")
         if tag not in _BLOCK_TAGS and tag not in _ASIDE_TAGS:
@@ -127,7 +131,8 @@ def _blocks(page: str) -> list[_Block]:
             if open_tags and open_tags[-1][0] in _SELF_CLOSING and (open_tags[-1][0] == tag or open_tags[-1][0] == "p"):
                 open_tags.pop()
             inside = [name for name, _, _ in open_tags]
-            marks = " ".join("".join(m) for m in _MARK.findall(token["attrs"])).lower()
+            names = " ".join("".join(m) for m in _MARK.findall(token["attrs"])).lower().split()
+            marks = " ".join(name for name in names if not _LAYOUT.search(name))
             aside = tag in _ASIDE_TAGS or (tag == "header" and not {"article", "main"} & {*inside})
             if tag not in ("html", "body", "article", "main"):
                 aside = aside or bool(_ASIDE_WORDS.search(marks))

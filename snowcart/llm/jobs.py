@@ -75,8 +75,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     whole = F.when(finite, F.transform("embedding", lambda x: F.floor(64 * F.when(finite, x).cast("double"))))
     vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
-    dims = vectors.agg(F.max(F.size("embedding"))).first()[0] or 1
-    return exact_top_k(vectors, "vec_id", whole, F.col("vec_id") % 20 == 0, dims, k=20)
+    least, dims = vectors.where(finite).agg(F.min(F.size("embedding")), F.max(F.size("embedding"))).first()
+    if least != dims:
+        raise ValueError(f"vectors have {least} to {dims} components; a search needs equal lengths")
+    return exact_top_k(vectors, "vec_id", whole, F.col("vec_id") % 20 == 0, dims or 1, k=20)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,9 +23,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
+from snowcart.llm.columns import unused_names
 from snowcart.llm.near_duplicates import near_duplicate_groups
 from snowcart.session import new_run_dir
 
@@ -38,6 +42,8 @@ class SpreadRules:
     #: Share of a text's characters in widespread lines above which it may be a copy and is compared.
     copy_share: float = 0.35
     sketch_bits: int = 10
+    #: Widespread lines that are sent to every task, at 8 bytes each.
+    most_shared: int = 4_000_000
 
     @property
     def doubt(self) -> int:
@@ -78,18 +84,58 @@ def widespread_lines(docs: DataFrame, text: str, site: str, rules: SpreadRules =
     return clear.unionByName(exact.where(F.col("sites") >= rules.min_sites))
 
 
-def _copies(docs: DataFrame, marked: DataFrame, text: str, site: str, rules: SpreadRules, run: str) -> DataFrame:
+def _among(known: np.ndarray, lines: pd.Series) -> pd.Series:
+    """For each row's line hashes, which of them are in the sorted array ``known``."""
+    flat = np.concatenate([*lines, np.zeros(0, dtype=np.int64)]).astype(np.int64)
+    hits = np.zeros(len(flat), dtype=bool)
+    if len(known):
+        hits = known[np.minimum(np.searchsorted(known, flat), len(known) - 1)] == flat
+    ends = np.cumsum([len(x) for x in lines])
+    return pd.Series(np.split(hits, ends[:-1]) if len(ends) else [], index=lines.index, dtype=object)
+
+
+def _marked(docs: DataFrame, text: str, wide: DataFrame, key: str, mask: str, rules: SpreadRules) -> DataFrame:
+    """``docs`` with the text's ``key`` and, for each of its lines, whether it is widespread (``mask``).
+
+    Up to ``most_shared`` widespread lines are sent to every task, and texts stay
+    where they are.  More than that are joined to the texts that hold them.
+    """
+    spark = docs.sparkSession
+    hashes = F.transform(_line_hashes(F.coalesce(text, F.lit(""))), lambda x: F.coalesce(x, F.lit(0).cast("long")))
+    keyed = docs.withColumn(key, _text_key(text))
+    if wide.count() <= rules.most_shared:
+        shared = spark.sparkContext.broadcast(np.sort(wide.toArrow()["line"].to_numpy()))
+
+        @pandas_udf("array<boolean>")
+        def among_all(lines: pd.Series) -> pd.Series:
+            return _among(shared.value, lines)
+
+        return keyed.withColumn(mask, among_all(hashes))
+
+    @pandas_udf("array<boolean>")
+    def among_own(lines: pd.Series, own: pd.Series) -> pd.Series:
+        parts = [_among(np.sort(x), lines.iloc[i : i + 1]) for i, x in enumerate(own)]
+        return pd.concat(parts) if parts else lines
+
+    held = docs.select(_text_key(text).alias(key), F.explode(F.array_distinct(_line_hashes(F.col(text)))).alias("line"))
+    held = held.join(wide, "line").groupBy(key).agg(F.collect_set("line").alias(mask))
+    own = F.coalesce(F.col(mask), F.array().cast("array<long>"))
+    return keyed.join(held, key, "left").withColumn(mask, among_own(hashes, own))
+
+
+def _copies(marked: DataFrame, text: str, site: str, key: str, mask: str, rules: SpreadRules, run: str) -> DataFrame:
     """Keys of the texts whose near copies lie on ``min_sites`` sites or more."""
-    n_wide = F.aggregate("_wide.chars", F.lit(0), lambda total, x: total + x)
-    doubtful = marked.where(n_wide > rules.copy_share * F.col("_key.size")).select("_key")
-    rows = docs.select(_text_key(text).alias("_key"), F.col(text).alias("text"), _site(site).alias("site"))
-    rows.join(doubtful, "_key", "left_semi").write.parquet(f"{run}/doubtful")
-    rows = docs.sparkSession.read.parquet(f"{run}/doubtful")
-    groups = near_duplicate_groups(rows.dropDuplicates(["_key"]), key="_key")
-    groups = groups.select(F.col("doc_id").alias("_key"), F.col("component_id").alias("group"))
-    sites = rows.select("_key", "site").distinct().join(groups, "_key").select("group", "site").distinct()
+    chars = F.zip_with(F.split(text, "\n"), mask, lambda x, wide: F.when(wide, F.length(x) + 1).otherwise(0))
+    n_wide = F.aggregate(chars, F.lit(0), lambda total, x: total + x)
+    rows = marked.where(n_wide > rules.copy_share * F.length(text))
+    rows = rows.select(F.col(key).alias("key"), F.col(text).alias("text"), _site(site).alias("site"))
+    rows.write.parquet(f"{run}/doubtful")
+    rows = marked.sparkSession.read.parquet(f"{run}/doubtful")
+    groups = near_duplicate_groups(rows.dropDuplicates(["key"]), key="key")
+    groups = groups.select(F.col("doc_id").alias("key"), F.col("component_id").alias("group"))
+    sites = rows.select("key", "site").distinct().join(groups, "key").select("group", "site").distinct()
     spread = sites.groupBy("group").agg(F.count(F.lit(1)).alias("sites")).where(F.col("sites") >= rules.min_sites)
-    return groups.join(spread, "group", "left_semi").select("_key")
+    return groups.join(spread, "group", "left_semi").select("key")
 
 
 def remove_widespread_lines(
@@ -101,29 +147,19 @@ def remove_widespread_lines(
     ``n_removed`` and ``is_copy``, which is true for texts left whole.
     """
     spark, run = docs.sparkSession, new_run_dir(docs.sparkSession, "line-spread")
-    placed = F.transform(
-        F.split(text, "\n"),
-        lambda x, at: F.struct(
-            at.alias("at"), (F.length(x) + 1).alias("chars"), F.when(_trimmed(x) != "", F.xxhash64(_trimmed(x))).alias("line")
-        ),
-    )
-    # The key is made before the lines are dealt out, so a text is hashed once and not for each line.
-    keyed = docs.select(_text_key(text).alias("_key"), placed.alias("placed"))
-    by_text = keyed.select("_key", F.inline_outer("placed")).where("line is not null")
-    hits = by_text.join(widespread_lines(docs, text, site, rules).select("line"), "line")
-    # One text has its lines in the same places, so rows that repeat it add nothing to the set.
-    hits.groupBy("_key").agg(F.collect_set(F.struct("at", "chars")).alias("_wide")).write.parquet(f"{run}/marked")
-    marked = spark.read.parquet(f"{run}/marked")
-    copies = _copies(docs, marked, text, site, rules, run).withColumn("_copy", F.lit(True))
-    marked = marked.select("_key", F.col("_wide.at").alias("_wide")).join(copies, "_key", "left")
-
-    joined = docs.withColumn("_key", _text_key(text)).join(marked, "_key", "left")
-    plain, lines = docs.columns, F.split(F.col(text), "\n")
-    parts = F.when(F.col("_wide").isNotNull(), F.filter(lines, lambda x, at: ~F.array_contains("_wide", at)))
-    joined = joined.withColumn("_kept", F.array_join(parts, "\n"))
-    is_copy = F.col("_wide").isNotNull() & (F.col("_copy").isNotNull() | ~F.col("_kept").rlike(r"[^ \t\x0B\f\r\n]"))
-    n_wide = F.when(F.col("_wide").isNull(), 0).otherwise(F.size("_wide"))
-    removed = F.col("_wide").isNotNull() & ~is_copy
+    key, mask, copied, own = unused_names(docs, "text_key", "widespread", "copied", "own_lines")
+    widespread_lines(docs, text, site, rules).select("line").write.parquet(f"{run}/widespread")
+    marked = _marked(docs, text, spark.read.schema("line long").parquet(f"{run}/widespread"), key, mask, rules)
+    _copies(marked, text, site, key, mask, rules, run).write.parquet(f"{run}/copies")
+    copies = spark.read.parquet(f"{run}/copies").select(F.col("key").alias(key), F.lit(True).alias(copied))
+
+    lines = F.split(F.col(text), "\n")
+    joined = marked.join(copies, key, "left")
+    joined = joined.withColumn(own, F.array_join(F.filter(lines, lambda x, at: ~F.get(mask, at)), "\n"))
+    n_wide = F.coalesce(F.size(F.filter(mask, lambda wide: wide)), F.lit(0))
+    n_wide = F.when(F.col(text).isNull(), 0).otherwise(n_wide)
+    is_copy = (n_wide > 0) & (F.col(copied).isNotNull() | ~F.col(own).rlike(r"[^ \t\x0B\f\r\n]"))
+    removed = (n_wide > 0) & ~is_copy
     report = F.struct(
         F.when(F.col(text).isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
         n_wide.alias("n_widespread"),
@@ -131,6 +167,6 @@ def remove_widespread_lines(
         is_copy.alias("is_copy"),
     )
     return joined.select(
-        *[F.when(removed, F.col("_kept")).otherwise(F.col(c)).alias(c) if c == text else F.col(c) for c in plain],
+        *[F.when(removed, F.col(own)).otherwise(F.col(c)).alias(c) if c == text else F.col(c) for c in docs.columns],
         report.alias(into),
     )

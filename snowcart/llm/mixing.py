@@ -25,6 +25,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snowcart.llm.columns import unused_names
 from snowcart.session import new_run_dir
 
 #: Levels of the tree from the root down; the last one holds the texts.
@@ -82,14 +83,21 @@ def branch_budgets(leaves: DataFrame, mix: Mix) -> DataFrame:
     given = leaves.sparkSession.createDataFrame(weights, ", ".join(f"{x} string" for x in LEVELS) + ", weight double")
     sized = leaves.withColumn("capacity", (F.col("tokens") * mix.max_epochs).cast("double"))
     above = leaves.agg((F.coalesce(F.sum("tokens"), F.lit(0)) * mix.budget_share).alias("budget")).withColumn("_root", F.lit(0))
-    path: list[str] = ["_root"]
+    own = {}
     for depth, level in enumerate(LEVELS, 1):
         names = [*LEVELS[:depth]]
-        own = given.where(F.col(level).isNotNull())
+        rows = given.where(F.col(level).isNotNull())
         for lower in LEVELS[depth:]:
-            own = own.where(F.col(lower).isNull())
+            rows = rows.where(F.col(lower).isNull())
+        own[level] = rows.select(*names, "weight")
+        # What lies below a weight of 0 can't be used, so it gives its parents no capacity either.
+        sized = sized.join(own[level], names, "left").fillna(mix.default_weight, ["weight"])
+        sized = sized.withColumn("capacity", F.when(F.col("weight") > 0, F.col("capacity")).otherwise(0.0)).drop("weight")
+    path: list[str] = ["_root"]
+    for depth, level in enumerate(LEVELS, 1):
+        names = [*LEVELS[:depth]]
         branches = sized.withColumn("_root", F.lit(0)).groupBy("_root", *names).agg(F.sum("capacity").alias("capacity"))
-        branches = branches.join(own.select(*names, "weight"), names, "left").fillna(mix.default_weight, ["weight"])
+        branches = branches.join(own[level], names, "left").fillna(mix.default_weight, ["weight"])
         above = _share_out(branches.join(above.select(*path, "budget"), path), path).drop("weight", "capacity")
         path.append(level)
     return above.drop("_root")
@@ -127,15 +135,16 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], tokens: Column, m
     plan = budgets.join(ends.withColumnRenamed("part", "last_part"), [*LEVELS], "left")
 
     named = docs.withColumn(into, F.struct(*columns, tokens.alias("tokens"), row.alias("row")))
-    plan = plan.select(F.struct(*LEVELS).alias("_leaf"), F.struct("whole", "last_part", "last_place").alias("_plan"))
-    joined = named.join(plan, F.struct(*[F.col(into)[x].alias(x) for x in LEVELS]) == F.col("_leaf"))
-    whole = F.col("_plan.whole")
+    leaf, planned, nth = unused_names(named, "leaf", "plan", "epoch")
+    plan = plan.select(F.struct(*LEVELS).alias(leaf), F.struct("whole", "last_part", "last_place").alias(planned))
+    joined = named.join(plan, F.struct(*[F.col(into)[x].alias(x) for x in LEVELS]) == F.col(leaf))
+    whole = F.col(planned)["whole"]
     place = F.xxhash64(F.col(into)["row"], whole, F.lit(mix.seed))
     part = F.pmod(F.shiftright(place, 40), F.lit(SLICES)).cast("int")
-    in_prefix = (part < F.col("_plan.last_part")) | ((part == F.col("_plan.last_part")) & (place <= F.col("_plan.last_place")))
+    in_prefix = (part < F.col(planned)["last_part"]) | ((part == F.col(planned)["last_part"]) & (place <= F.col(planned)["last_place"]))
     times = whole + F.when(in_prefix, 1).otherwise(0)
-    taken = joined.withColumn("_epoch", F.explode(F.when(times > 0, F.sequence(F.lit(1), times)).otherwise(F.array().cast("array<int>"))))
+    taken = joined.withColumn(nth, F.explode(F.when(times > 0, F.sequence(F.lit(1), times)).otherwise(F.array().cast("array<int>"))))
     return taken.select(
         *[c for c in docs.columns if c != into],
-        F.struct(*[F.col(into)[x].alias(x) for x in (*LEVELS, "tokens")], F.col("_epoch").alias("epoch")).alias(into),
+        F.struct(*[F.col(into)[x].alias(x) for x in (*LEVELS, "tokens")], F.col(nth).alias("epoch")).alias(into),
     )

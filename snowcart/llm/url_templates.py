@@ -27,6 +27,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snowcart.llm.columns import unused_names
+
 from snowcart.session import new_run_dir
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -137,14 +139,15 @@ def filter_urls(
     rule, label = longest_rule(F.col(into)["host"], F.col(into)["path"], rules)
     parted = parted.withColumn(into, F.struct(f"{into}.*", rule.alias("rule"), label.alias("label")))
     judged = judge_templates(parted.select(f"{into}.host", f"{into}.path", f"{into}.label"), how)
+    address, by_template = unused_names(parted, "address", "by_template")
     judged = judged.select(
-        F.struct("host", "path").alias("_url"), F.struct("template", "blocked_share", "verdict").alias("_judged")
+        F.struct("host", "path").alias(address), F.struct("template", "blocked_share", "verdict").alias(by_template)
     )
-    joined = parted.join(judged, F.struct(f"{into}.host", f"{into}.path") == F.col("_url"), "left")
-    verdict = F.coalesce(F.col(into)["label"], F.col("_judged.verdict"), F.lit("allow"))
+    joined = parted.join(judged, F.struct(f"{into}.host", f"{into}.path") == F.col(address), "left")
+    verdict = F.coalesce(F.col(into)["label"], F.col(by_template)["verdict"], F.lit("allow"))
     found = F.struct(
         *[F.col(into)[c].alias(c) for c in ("host", "path", "rule")],
-        *[F.col("_judged")[c].alias(c) for c in ("template", "blocked_share")],
+        *[F.col(by_template)[c].alias(c) for c in ("template", "blocked_share")],
         verdict.alias("verdict"),
     )
     return joined.select(*[c for c in pages.columns if c != into], found.alias(into))
