@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snowcart.llm import jobs
+from snowcart.llm.columns import unused_names
 from snowcart.llm.line_spread import remove_widespread_lines
 from snowcart.llm.mixing import mix_sources, token_count
 from snowcart.llm.near_duplicates import near_duplicate_groups
@@ -41,9 +42,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """Keep one document of each group of near copies: the one with the smallest id."""
     # Rows may share an id or have none, so the content is part of the key.
     key = F.struct(F.coalesce(F.col("doc_id"), F.lit((1 << 63) - 1)).alias("id"), F.xxhash64(*docs.columns).alias("row"))
-    keyed = docs.withColumn("_key", key)
-    kept = near_duplicate_groups(keyed, key="_key").where("kept").select(F.col("doc_id").alias("_key")).distinct()
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    (name,) = unused_names(docs, "row_key")
+    keyed = docs.withColumn(name, key)
+    kept = near_duplicate_groups(keyed, key=name).where("kept").select(F.col("doc_id").alias(name)).distinct()
+    return keyed.join(kept, name, "left_semi").dropDuplicates([name]).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
