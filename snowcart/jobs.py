@@ -378,23 +378,25 @@ def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
 def sales_stream_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Stream the sales feed into the fact table, upserting by sell_id; return it."""
     run = target or new_run_dir(spark, "sales_stream_ingest")
-    target = load.sales_target(spark, f"{run}/fact_sells")
-    feeds.ingest_sales(feeds.read_feed(spark, root, "fact_sells"), target, f"{run}/_checkpoint")
-    return target.current()
+    feed = feeds.read_feed(spark, root, "fact_sells", lasting=target is not None)
+    facts = load.sales_target(spark, f"{run}/fact_sells")
+    feeds.ingest_sales(feed, facts, f"{run}/_checkpoint")
+    return facts.current()
 
 
 def streaming_daily_revenue(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Stream the sales feed into running per-day revenue with a seven-day allowance."""
     run = target or new_run_dir(spark, "streaming_daily_revenue")
     job = feeds.DailyRevenue(spark, f"{run}/state")
-    feeds.run_batches(feeds.read_feed(spark, root, "fact_sells"), job.apply, f"{run}/_checkpoint")
+    feeds.run_batches(feeds.read_feed(spark, root, "fact_sells", lasting=target is not None), job.apply, f"{run}/_checkpoint")
     return job.result()
 
 
 def streaming_store_hourly_arrivals(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Stream the sales feed into arrivals per store and hour of arrival."""
     run = target or new_run_dir(spark, "streaming_store_hourly_arrivals")
-    table = feeds.hourly_arrivals(feeds.read_feed(spark, root, "fact_sells"), f"{run}/arrivals", f"{run}/_checkpoint")
+    feed = feeds.read_feed(spark, root, "fact_sells", lasting=target is not None)
+    table = feeds.hourly_arrivals(feed, f"{run}/arrivals", f"{run}/_checkpoint")
     return feeds.arrivals_by_store_hour(table)
 
 
@@ -402,7 +404,7 @@ def streaming_product_updates_upsert(spark: SparkSession, root: str, target: str
     """Stream the catalogue change feed into the product table; return the catalogue."""
     run = target or new_run_dir(spark, "streaming_product_updates_upsert")
     job = feeds.CatalogStream(_wh(spark, root), f"{run}/state")
-    feeds.run_batches(feeds.read_feed(spark, root, "product_updates"), job.apply, f"{run}/_checkpoint")
+    feeds.run_batches(feeds.read_feed(spark, root, "product_updates", lasting=target is not None), job.apply, f"{run}/_checkpoint")
     return job.catalog()
 
 

@@ -22,18 +22,38 @@ from pyspark.sql import types as T
 from snowcart.operators.dedupe import SALE_PREFERENCE, latest_per_key
 from snowcart.plans.catalog import PRODUCT_ATTRS, classify_changes, merge_catalog
 from snowcart.schema import MONEY_SUM, SCHEMAS
+from snowcart.sources.tables import table_path
 from snowcart.sources.versioned import VersionedTable
 from snowcart.warehouse import Warehouse
 
 
 def read_feed(
-    spark: SparkSession, folder: str, table: str, pattern: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    pattern: str | None = None,
+    max_files_per_trigger: int | None = None,
+    lasting: bool = False,
 ) -> DataFrame:
-    """A stream of the files of ``table`` arriving in ``folder``, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", pattern or f"{table}.parquet")
+    """A stream of ``table`` in ``folder``, with its declared schema.
+
+    A table stored as a folder is streamed file by file, and each delivery adds
+    a file.  With ``pattern``, the deliveries lie in ``folder`` itself.  A stream
+    remembers files by their names and never reads one again, so rows added to a
+    table of one single file would be missed: a ``lasting`` stream refuses it.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    if pattern:
+        return reader.option("pathGlobFilter", pattern).parquet(folder)
+    # A missing table fails here; a stream would wait for it in silence.
+    stored = spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table)).inputFiles()
+    if [file.rsplit("/", 1)[-1] for file in stored] != [f"{table}.parquet"]:
+        return reader.parquet(table_path(folder, table))
+    if lasting:
+        raise ValueError(f"{table} is one file, in which a lasting stream would miss added rows: store it as a folder of deliveries")
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
 def run_batches(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:

@@ -10,6 +10,7 @@ import duckdb
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from snowcart import jobs
 from snowcart.plans import load, load_sql, report_sql
@@ -225,7 +226,28 @@ def test_jobs_continue_in_a_lasting_target(spark):
         pq.write_table(rows.slice(0, n), os.path.join(feed, "fact_sells.parquet"))
         got = jobs.sales_incremental_append(spark, feed, batch_days=200, target=appended)
     assert_same(rows_of(got), want, ordered=False)
-    for _ in range(2):
-        got = jobs.sales_stream_ingest(spark, folder, target=streamed)
+    with pytest.raises(ValueError):  # rows added to a single file would be missed
+        jobs.sales_stream_ingest(spark, feed, target=streamed)
+    deliveries = tempfile.mkdtemp(prefix="run-deliveries-")
+    os.mkdir(os.path.join(deliveries, "fact_sells.parquet"))
+    half = rows.num_rows // 2
+    for n, part in enumerate((rows.slice(0, half), rows.slice(half), None)):
+        if part is not None:
+            pq.write_table(part, os.path.join(deliveries, "fact_sells.parquet", f"delivery-{n}.parquet"))
+        got = jobs.sales_stream_ingest(spark, deliveries, target=streamed)
+        assert got.count() == len({*rows["sell_id"].slice(0, half if n == 0 else rows.num_rows).to_pylist()})
     assert_same(rows_of(got), want, ordered=False)
-    assert len(load.sales_target(spark, f"{streamed}/fact_sells").commits()) == 1
+    assert len(load.sales_target(spark, f"{streamed}/fact_sells").commits()) == 2
+
+
+def test_streams_read_tables_stored_as_folders(spark):
+    folder, stored = data_dir("sf0.001"), tempfile.mkdtemp(prefix="run-folders-")
+    for name in os.listdir(folder):
+        if name.startswith("dim_"):
+            os.symlink(os.path.join(folder, name), os.path.join(stored, name))
+    for name in ("fact_sells", "product_updates"):
+        read_table(spark, folder, name).repartition(3).write.parquet(os.path.join(stored, f"{name}.parquet"))
+    for job in (jobs.streaming_daily_revenue, jobs.streaming_product_updates_upsert):
+        assert_same(rows_of(job(spark, stored)), rows_of(job(spark, folder)), ordered=False)
+    with pytest.raises(AnalysisException):
+        jobs.sales_stream_ingest(spark, tempfile.mkdtemp(prefix="run-empty-"))
