@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the geography, trend and client analytics.
+"""Reference SQL (DuckDB dialect) for the trend and client analytics.
 
 Each constant states one query literally over the raw tables, registered as
 views under their own names; the tests compare the Spark plans with it.
@@ -6,129 +6,8 @@ views under their own names; the tests compare the Spark plans with it.
 
 from snowcart.plans.report_sql import CALENDAR_CTE, SALES_CTE
 
-_STORE_GEO = """
-store_geo AS (
-    SELECT st.store_id, ci.city_id, ci.city_name, re.region_id, re.region_name,
-           co.country_id, co.country_name
-    FROM dim_stores st
-    JOIN dim_cities ci ON st.city_id = ci.city_id
-    JOIN dim_regions re ON ci.region_id = re.region_id
-    JOIN dim_countries co ON re.country_id = co.country_id
-)"""
-
 _SPAN = "s.sell_date BETWEEN DATE '2023-01-01' AND DATE '2025-12-31'"
 
-_SHARE_TEXT = """
-CASE WHEN grand IS NULL OR grand = 0 THEN NULL ELSE
-  CAST(CAST(
-    (CASE WHEN (rev < 0) <> (grand < 0) THEN -1 ELSE 1 END)
-    * ((2 * 10000 * abs(CAST(rev * 100 AS HUGEINT)) + abs(CAST(grand * 100 AS HUGEINT)))
-       // (2 * abs(CAST(grand * 100 AS HUGEINT))))
-    AS DOUBLE) / 100 AS VARCHAR) || '%'
-END"""
-
-REGION_MARKET_SHARE = f"""
-WITH {SALES_CTE}, {_STORE_GEO},
-g AS (
-    SELECT g.region_id, g.region_name, g.country_name, SUM(s.total_price) AS rev
-    FROM sales s JOIN store_geo g ON s.store_id = g.store_id
-    GROUP BY g.region_id, g.region_name, g.country_name
-),
-t AS (SELECT *, SUM(rev) OVER () AS grand FROM g)
-SELECT region_id, region_name, country_name, CAST(rev AS DECIMAL(38,2)) AS total_revenue,
-       {_SHARE_TEXT} AS percentage_of_global_sales
-FROM t ORDER BY total_revenue DESC NULLS LAST, region_id
-"""
-
-CITY_MARKET_SHARE = f"""
-WITH {SALES_CTE}, {_STORE_GEO},
-g AS (
-    SELECT g.city_id, g.city_name, g.country_id, g.country_name, SUM(s.total_price) AS rev
-    FROM sales s JOIN store_geo g ON s.store_id = g.store_id
-    GROUP BY ALL
-),
-t AS (SELECT *, SUM(rev) OVER (PARTITION BY country_id) AS grand FROM g)
-SELECT city_id, city_name, country_name, CAST(rev AS DECIMAL(38,2)) AS total_revenue,
-       CASE WHEN grand IS NULL OR grand = 0 THEN NULL ELSE CAST(CAST(
-         (CASE WHEN (rev < 0) <> (grand < 0) THEN -1 ELSE 1 END)
-         * ((2 * 10000 * abs(CAST(rev * 100 AS HUGEINT)) + abs(CAST(grand * 100 AS HUGEINT)))
-            // (2 * abs(CAST(grand * 100 AS HUGEINT)))) AS DECIMAL(20,0)) / 100 AS DECIMAL(9,2)) END
-         AS share_of_country
-FROM t
-"""
-
-GEOGRAPHY_REVENUE_ROLLUP = f"""
-WITH {SALES_CTE}, {_STORE_GEO},
-j AS (SELECT g.country_id, g.region_id, g.city_id, s.quantity, s.total_price
-      FROM sales s JOIN store_geo g ON s.store_id = g.store_id)
-SELECT 'city' AS level, country_id, region_id, city_id, COUNT(*) AS sales_count,
-       CAST(SUM(quantity) AS BIGINT) AS units, CAST(SUM(total_price) AS DECIMAL(38,2)) AS revenue
-FROM j GROUP BY country_id, region_id, city_id
-UNION ALL
-SELECT 'region', country_id, region_id, NULL, COUNT(*), CAST(SUM(quantity) AS BIGINT),
-       CAST(SUM(total_price) AS DECIMAL(38,2))
-FROM j GROUP BY country_id, region_id
-UNION ALL
-SELECT 'country', country_id, NULL, NULL, COUNT(*), CAST(SUM(quantity) AS BIGINT),
-       CAST(SUM(total_price) AS DECIMAL(38,2))
-FROM j GROUP BY country_id
-UNION ALL
-SELECT 'all', NULL, NULL, NULL, COUNT(*), CAST(SUM(quantity) AS BIGINT),
-       CAST(SUM(total_price) AS DECIMAL(38,2))
-FROM j HAVING COUNT(*) > 0
-"""
-
-CROSS_BORDER_PURCHASES = f"""
-WITH {SALES_CTE}, {_STORE_GEO},
-client_geo AS (
-    SELECT cl.client_id, re.country_id
-    FROM dim_clients cl
-    JOIN dim_cities ci ON cl.city_id = ci.city_id
-    JOIN dim_regions re ON ci.region_id = re.region_id
-    JOIN dim_countries co ON re.country_id = co.country_id
-)
-SELECT h.country_id AS home_country_id, g.country_id AS store_country_id,
-       h.country_id <> g.country_id AS is_cross_border,
-       COUNT(*) AS sales_count, CAST(SUM(s.quantity) AS BIGINT) AS units,
-       CAST(SUM(s.total_price) AS DECIMAL(38,2)) AS revenue
-FROM sales s JOIN client_geo h ON s.client_id = h.client_id
-JOIN store_geo g ON s.store_id = g.store_id
-GROUP BY 1, 2, 3
-"""
-
-STORE_REVENUE_RANK = f"""
-WITH {SALES_CTE},
-st AS (
-    SELECT st.store_id, re.country_id FROM dim_stores st
-    JOIN dim_cities ci ON st.city_id = ci.city_id
-    JOIN dim_regions re ON ci.region_id = re.region_id
-),
-g AS (
-    SELECT st.store_id, st.country_id, CAST(SUM(s.quantity) AS BIGINT) AS units,
-           CAST(SUM(s.total_price) AS DECIMAL(38,2)) AS revenue
-    FROM sales s JOIN st ON s.store_id = st.store_id GROUP BY 1, 2
-)
-SELECT store_id, country_id, units, revenue,
-       CAST(rank() OVER (PARTITION BY country_id ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS revenue_rank
-FROM g
-"""
-
-PROTOCOL_ADOPTION_BY_COUNTRY = f"""
-WITH {SALES_CTE}, {_STORE_GEO},
-g AS (
-    SELECT g.country_name, pr.protocol_name, COUNT(*) AS total_sells, CAST(SUM(s.quantity) AS BIGINT) AS units
-    FROM sales s
-    JOIN dim_products p ON s.product_id = p.product_id
-    JOIN dim_protocols pr ON p.protocol_id = pr.protocol_id
-    JOIN store_geo g ON s.store_id = g.store_id
-    GROUP BY 1, 2
-)
-SELECT country_name, protocol_name, total_sells, units,
-       CASE WHEN SUM(units) OVER (PARTITION BY country_name) = 0 THEN NULL
-            ELSE units / SUM(units) OVER (PARTITION BY country_name) END AS unit_share
-FROM g
-"""
-
 STORE_DAILY_VOLUME = f"""
 WITH {SALES_CTE}
 SELECT store_id, sell_date, COUNT(*) AS sales_count, CAST(SUM(quantity) AS BIGINT) AS units

@@ -25,7 +25,7 @@ from snowcart.operators.dedupe import SALE_PREFERENCE
 from snowcart.plans import reports
 from snowcart.schema import MONEY_SUM, RAW_TABLES, SCHEMAS
 from snowcart.session import new_run_dir
-from snowcart.sources.tables import conform, read_table, replace_view, table_path
+from snowcart.sources.tables import conform, publish_view, read_table, table_path
 from snowcart.sources.versioned import VersionedTable
 from snowcart.warehouse import Warehouse
 
@@ -313,13 +313,18 @@ def refresh_reports(wh: Warehouse, out_root: str, history_client: str | None, pa
     return spark.createDataFrame([(n, counts[n]) for n in jobs], schema)
 
 
-def report_table(spark: SparkSession, out_root: str, name: str) -> DataFrame:
-    """The last complete result of report ``name``."""
+def report_path(spark: SparkSession, out_root: str, name: str) -> str:
+    """Where the last complete result of report ``name`` lies."""
     probe = VersionedTable(spark, f"{out_root.rstrip('/')}/{name}", T.StructType([]))
     commits = probe.commits()
     if not commits:
         raise FileNotFoundError(f"no committed result for {name}")
-    return spark.read.parquet(commits[-1]["path"])
+    return commits[-1]["path"]
+
+
+def report_table(spark: SparkSession, out_root: str, name: str) -> DataFrame:
+    """The last complete result of report ``name``."""
+    return spark.read.parquet(report_path(spark, out_root, name))
 
 
 def read_sales_between(spark: SparkSession, path: str, start: dt.date, end: dt.date) -> DataFrame:
@@ -355,7 +360,7 @@ def load_and_report(wh: Warehouse, base: str) -> DataFrame:
     client = published["dim_clients"].where("client_id = 2").select("client_name").first()
     counts = refresh_reports(published, f"{base}/reports", client["client_name"] if client else None)
     for view in ("global_performance_summary", "client_sales_search"):
-        replace_view(report_table(wh.spark, f"{base}/reports", view), view)
+        publish_view(wh.spark, view, report_path(wh.spark, f"{base}/reports", view))
     totals = []
     for name in [*REPORTS, "client_purchase_history"]:
         revenue = F.sum(REPORT_REVENUE[name]) if name in REPORT_REVENUE else F.lit(None)

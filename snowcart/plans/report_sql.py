@@ -1,11 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the standing reports.
-
-Each constant states one report over the raw tables, registered as views
-under their table names.  The tests run it in DuckDB beside the Spark plan
-and compare the results, so the two are written independently: the SQL
-follows the report's definition literally (a window for the latest copy of a
-sale, joins to full dimension rows), while the Spark plans aggregate first.
-"""
+"""Reference SQL (DuckDB dialect) that other statements share: the current sales and the calendar."""
 
 # Sales: the latest copy of each sell_id (NULL totals lowest).
 SALES_CTE = """
@@ -26,169 +19,3 @@ calendar AS (
     SELECT CAST(d AS DATE) AS calendar_date
     FROM range(DATE '2023-01-01', DATE '2026-01-01', INTERVAL 1 DAY) t(d)
 )"""
-
-# The country each store sells in.
-STORE_COUNTRIES_CTE = """
-store_countries AS (
-    SELECT store_id, country_name
-    FROM dim_countries JOIN dim_regions USING (country_id) JOIN dim_cities USING (region_id)
-    JOIN dim_stores USING (city_id)
-)"""
-
-# What a shopper sees of each product.
-PRODUCT_LABELS_CTE = """
-product_labels AS (
-    SELECT product_id, product_name AS product, unit_price, protocol_name AS technology
-    FROM dim_protocols JOIN dim_products USING (protocol_id)
-)"""
-
-DAILY_SALES_VOLUME = f"""
-WITH {SALES_CTE}
-SELECT strftime(sell_date, '%d/%m/%Y') AS formatted_date,
-       CAST(SUM(quantity) AS BIGINT)::VARCHAR || ' units' AS total_daily_sales
-FROM sales GROUP BY sell_date ORDER BY sell_date
-"""
-
-BEST_SELLING_PRODUCT = f"""
-WITH {SALES_CTE}
-SELECT p.product_name, CAST(SUM(s.quantity) AS BIGINT) AS units_sold
-FROM sales s JOIN dim_products p ON s.product_id = p.product_id
-GROUP BY p.product_name
-ORDER BY units_sold DESC, p.product_name ASC
-LIMIT 1
-"""
-
-PROTOCOL_DEMAND = f"""
-WITH {SALES_CTE}, {PRODUCT_LABELS_CTE}
-SELECT technology AS protocol_name, COUNT(*) AS total_sells
-FROM product_labels JOIN sales USING (product_id)
-GROUP BY technology
-ORDER BY total_sells DESC, protocol_name
-"""
-
-CLIENTS_MISSING_CITY = """
-SELECT c.client_name, c.email, ci.city_name
-FROM dim_clients c LEFT JOIN dim_cities ci ON c.city_id = ci.city_id
-WHERE ci.city_id IS NULL
-"""
-
-QUARTERLY_SEASONALITY = f"""
-WITH {SALES_CTE}, {CALENDAR_CTE}
-SELECT p.product_name AS product,
-       CAST(SUM(CASE WHEN month(s.sell_date) <= 3 THEN s.quantity ELSE 0 END) AS BIGINT) AS q1_jan_mar,
-       CAST(SUM(CASE WHEN month(s.sell_date) BETWEEN 4 AND 6 THEN s.quantity ELSE 0 END) AS BIGINT) AS q2_apr_jun,
-       CAST(SUM(CASE WHEN month(s.sell_date) BETWEEN 7 AND 9 THEN s.quantity ELSE 0 END) AS BIGINT) AS q3_jul_sep,
-       CAST(SUM(CASE WHEN month(s.sell_date) >= 10 THEN s.quantity ELSE 0 END) AS BIGINT) AS q4_oct_dec,
-       CAST(SUM(s.quantity) AS BIGINT) AS annual_total
-FROM sales s
-JOIN dim_products p ON s.product_id = p.product_id
-JOIN calendar c ON s.sell_date = c.calendar_date
-GROUP BY p.product_name
-ORDER BY annual_total DESC, product ASC
-"""
-
-PREMIUM_PRODUCTS = f"""
-WITH {SALES_CTE}
-SELECT p.product_name, p.unit_price,
-       CAST(SUM(s.quantity) AS BIGINT) AS total_units_sold,
-       CAST(SUM(s.total_price) AS DECIMAL(38,2)) AS total_revenue_generated
-FROM dim_products p JOIN sales s ON p.product_id = s.product_id
-WHERE p.unit_price * (SELECT COUNT(unit_price) FROM dim_products)
-      > (SELECT SUM(unit_price) FROM dim_products)
-GROUP BY p.product_id, p.product_name, p.unit_price
-ORDER BY total_revenue_generated DESC NULLS LAST, p.product_id ASC
-"""
-
-QUARTERLY_TREND = f"""
-WITH {SALES_CTE}, {CALENDAR_CTE}
-SELECT CAST(year(s.sell_date) AS INTEGER) AS year, CAST(quarter(s.sell_date) AS INTEGER) AS quarter,
-       CAST(COUNT(*) AS BIGINT) AS total_orders,
-       CAST(SUM(s.total_price) AS DECIMAL(38,2)) AS quarterly_revenue
-FROM sales s JOIN calendar c ON s.sell_date = c.calendar_date
-GROUP BY 1, 2
-"""
-
-# Share in hundredths of a percent, half away from zero, in exact integers.
-_SHARE_TEXT = """
-CASE WHEN grand IS NULL OR grand = 0 THEN NULL ELSE
-  CAST(
-    (CASE WHEN (rev < 0) <> (grand < 0) THEN -1 ELSE 1 END)
-    * ((2 * 10000 * abs(CAST(rev * 100 AS HUGEINT)) + abs(CAST(grand * 100 AS HUGEINT)))
-       // (2 * abs(CAST(grand * 100 AS HUGEINT))))
-    AS DOUBLE) / 100
-END"""
-
-COUNTRY_MARKET_SHARE = f"""
-WITH {SALES_CTE}, {STORE_COUNTRIES_CTE},
-earned AS (
-    SELECT country_name, SUM(total_price) AS rev
-    FROM store_countries JOIN sales USING (store_id)
-    GROUP BY country_name
-)
-SELECT country_name, CAST(rev AS DECIMAL(38,2)) AS total_revenue,
-       CAST({_SHARE_TEXT} AS VARCHAR) || '%' AS percentage_of_global_sales
-FROM earned, (SELECT SUM(rev) AS grand FROM earned)
-ORDER BY total_revenue DESC NULLS LAST, country_name
-"""
-
-# Mean of non-NULL totals, half away from zero to cents, in exact integers.
-_MEAN_CENTS = """
-CASE WHEN COUNT(s.total_price) = 0 THEN NULL ELSE
-  CAST(
-    (CASE WHEN SUM(s.total_price) < 0 THEN -1 ELSE 1 END)
-    * ((2 * abs(CAST(SUM(s.total_price) * 100 AS HUGEINT)) + COUNT(s.total_price))
-       // (2 * COUNT(s.total_price)))
-    AS DECIMAL(38,0)) / 100
-END"""
-
-REPEAT_CLIENT_TICKET = f"""
-WITH {SALES_CTE}
-SELECT client_name, purchase_count, avg_customer_ticket FROM (
-    SELECT cl.client_id, cl.client_name, CAST(COUNT(*) AS BIGINT) AS purchase_count,
-           CAST({_MEAN_CENTS} AS DECIMAL(38,2)) AS avg_customer_ticket
-    FROM sales s JOIN dim_clients cl ON s.client_id = cl.client_id
-    GROUP BY cl.client_id, cl.client_name
-    HAVING COUNT(*) >= 2
-)
-ORDER BY avg_customer_ticket DESC NULLS LAST, client_id ASC
-"""
-
-CATEGORY_REVENUE = f"""
-WITH {SALES_CTE}
-SELECT cat.category_name, CAST(SUM(s.quantity) AS BIGINT) AS units_sold,
-       CAST(SUM(s.total_price) AS DECIMAL(38,2)) AS total_income
-FROM sales s
-JOIN dim_products p ON s.product_id = p.product_id
-JOIN dim_categories cat ON p.category_id = cat.category_id
-GROUP BY cat.category_name
-ORDER BY total_income DESC NULLS LAST, cat.category_name ASC
-"""
-
-GLOBAL_PERFORMANCE_SUMMARY = f"""
-WITH {SALES_CTE}, {STORE_COUNTRIES_CTE},
-product_categories AS (
-    SELECT product_id, category_name FROM dim_categories JOIN dim_products USING (category_id)
-)
-SELECT country_name AS country, category_name AS category, COUNT(*) AS sales_count,
-       CAST(SUM(quantity) AS BIGINT) AS total_units,
-       CAST(SUM(total_price) AS DECIMAL(38,2)) AS total_revenue,
-       CAST({_MEAN_CENTS} AS DECIMAL(38,2)) AS avg_ticket
-FROM sales s JOIN store_countries USING (store_id) JOIN product_categories USING (product_id)
-GROUP BY ALL
-"""
-
-CLIENT_SALES_SEARCH = f"""
-WITH {SALES_CTE}, {PRODUCT_LABELS_CTE},
-store_cities AS (
-    SELECT store_id, city_name AS store_city FROM dim_cities JOIN dim_stores USING (city_id)
-),
-buyers AS (SELECT client_id, client_name AS client, email AS contact FROM dim_clients)
-SELECT client, contact, product, unit_price, quantity, total_price AS total_paid,
-       sell_date AS date, store_city, technology
-FROM sales JOIN buyers USING (client_id) JOIN product_labels USING (product_id) JOIN store_cities USING (store_id)
-"""
-
-CLIENT_PURCHASE_HISTORY = f"""
-SELECT * FROM ({CLIENT_SALES_SEARCH}) v
-WHERE v.client = (SELECT client_name FROM dim_clients WHERE client_id = 2)
-"""

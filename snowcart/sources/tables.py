@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snowcart.operators.transforms import assign_surrogate_keys
-from snowcart.schema import PRIMARY_KEYS, REQUIRED_COLUMNS, SCHEMAS, VALUE_RULES
+from snowcart.schema import FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED_COLUMNS, SCHEMAS, UNIQUE_COLUMNS, VALUE_RULES
+from snowcart.session import new_run_dir
 
 
 def table_path(root: str, name: str) -> str:
@@ -70,14 +71,19 @@ def insert_values(
 def insert_select(df: DataFrame, root: str, name: str) -> None:
     """Append a query result to table ``name``.
 
-    An omitted id continues after the table's largest one; other missing
-    columns become NULL.  A NULL in a required column or a value that is not
-    above zero where it must be stops the insert, and no row is added.
-    Unique values and references need the other rows: the constraint audit checks them.
+    An omitted id continues after the table's largest one, the calendar's quarter
+    follows from its month, and other missing columns become NULL.  The insert is
+    refused, and no row added, if a required column is NULL, a value isn't above
+    zero where it must be, a key or unique value is repeated or taken, or a
+    reference matches no stored row.  Only the new rows and the keys they touch
+    are compared, never whole tables with each other.
     """
+    spark = df.sparkSession
     if _has_id(name) and PRIMARY_KEYS[name] not in df.columns:
-        top = _largest_id(df.sparkSession, root, name)
+        top = _largest_id(spark, root, name)
         df = assign_surrogate_keys(df, PRIMARY_KEYS[name], df.columns, start_after=top)
+    if name == "dim_calendar" and "quarter" not in df.columns:
+        df = df.withColumn("quarter", F.ceil(F.col("month") / 3))
     present = set(df.columns)
     required = {column for table, column in REQUIRED_COLUMNS if table == name} | {PRIMARY_KEYS.get(name)}
     positive = {rule.column for rule in VALUE_RULES if rule.table == name}
@@ -89,7 +95,33 @@ def insert_select(df: DataFrame, root: str, name: str) -> None:
         if field.name in required:
             value = F.coalesce(value, _refuse(f"{name}.{field.name} must not be NULL", field))
         checked.append(value.alias(field.name))
-    df.select(checked).write.mode("append").parquet(table_path(root, name))
+    # Written aside first, so that the checks and the table see the same rows.
+    staged = new_run_dir(spark, f"insert-{name}")
+    df.select(checked).write.parquet(staged)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(staged)
+    _refuse_conflicts(rows, root, name)
+    rows.write.mode("append").parquet(table_path(root, name))
+
+
+class RefusedInsert(ValueError):
+    """New rows repeat a key or unique value, or refer to a row that isn't there."""
+
+
+def _refuse_conflicts(rows: DataFrame, root: str, name: str) -> None:
+    """Raise ``RefusedInsert`` if ``rows`` clash with each other or with the stored tables."""
+    spark = rows.sparkSession
+    single = [PRIMARY_KEYS[name]] if name in PRIMARY_KEYS else []
+    for column in single + [column for table, column in UNIQUE_COLUMNS if table == name]:
+        new = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+        taken = new.join(read_table(spark, root, name).select(column), column, "left_semi")
+        if clash := new.where("n > 1").unionByName(taken).take(1):
+            raise RefusedInsert(f"{name}.{column} {clash[0][0]!r} is repeated or taken")
+    for key in FOREIGN_KEYS:
+        if key.child == name:
+            used = rows.where(F.col(key.column).isNotNull()).select(F.col(key.column).alias(key.parent_column)).distinct()
+            parents = read_table(spark, root, key.parent).select(key.parent_column)
+            if missing := used.join(parents, key.parent_column, "left_anti").take(1):
+                raise RefusedInsert(f"{key.name} {missing[0][0]!r} is not in {key.parent}")
 
 
 def _refuse(message: str, field: T.StructField) -> Column:
@@ -149,3 +181,18 @@ def replace_view(df: DataFrame, name: str) -> DataFrame:
     """Define (or redefine) view ``name`` as ``df`` and return it read back by name."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+def publish_view(spark: SparkSession, name: str, path: str) -> None:
+    """Define (or redefine) the catalogue view ``name`` over the Parquet table at ``path``.
+
+    Unlike ``replace_view``, it is seen by every session of the catalogue and
+    outlives this one where the catalogue does.  Readers switch in one step.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+
+
+def drop_view(spark: SparkSession, name: str) -> None:
+    """Remove a catalogue view if it exists; its table stays, and so does a session's own view of that name."""
+    full = name if "." in name else f"{spark.catalog.currentDatabase()}.{name}"
+    spark.sql(f"DROP VIEW IF EXISTS {full}")

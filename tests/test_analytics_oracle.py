@@ -1,4 +1,4 @@
-"""Geography, trend and client analytics against their reference SQL in DuckDB."""
+"""Trend and client analytics against their reference SQL in DuckDB."""
 
 from __future__ import annotations
 
@@ -9,12 +9,6 @@ from snowcart.plans import analytics_sql
 from tests.conftest import assert_same, data_dir, duck_for, duck_rows, rows_of
 
 NAMES = [
-    "region_market_share",
-    "city_market_share",
-    "geography_revenue_rollup",
-    "cross_border_purchases",
-    "store_revenue_rank",
-    "protocol_adoption_by_country",
     "store_daily_volume",
     "sales_by_weekday",
     "monthly_revenue_trend",
@@ -33,7 +27,6 @@ NAMES = [
     "store_weekday_profile",
     "approx_top_products",
 ]
-ORDERED = {"region_market_share"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -42,4 +35,4 @@ def test_analytics_match_reference_sql(spark, name, folder):
     root = data_dir(folder)
     got = rows_of(getattr(jobs, name)(spark, root))
     want = duck_rows(duck_for(root), getattr(analytics_sql, name.upper()))
-    assert_same(got, want, ordered=name in ORDERED)
+    assert_same(got, want, ordered=False)

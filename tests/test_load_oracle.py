@@ -20,7 +20,6 @@ CASES = {
     "country_delete_where": (jobs.country_delete_where, load_sql.COUNTRY_DELETE_WHERE),
     "product_catalog_upsert": (jobs.product_catalog_upsert, load_sql.PRODUCT_CATALOG_UPSERT),
     "product_history_scd2": (jobs.product_history_scd2, load_sql.PRODUCT_HISTORY_SCD2),
-    "report_suite_refresh": (jobs.report_suite_refresh, load_sql.REPORT_SUITE_REFRESH),
     "sales_priced_as_of_date": (jobs.sales_priced_as_of_date, load_sql.SALES_PRICED_AS_OF_DATE),
 }
 

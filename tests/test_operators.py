@@ -190,7 +190,7 @@ def test_inserts_assign_ids_and_refuse_bad_rows(spark):
     from snowcart.sources.tables import create_tables, insert_select, insert_values, read_table
 
     root = tempfile.mkdtemp(prefix="run-inserts-")
-    create_tables(spark, root, ["dim_countries", "dim_products"])
+    create_tables(spark, root)
     insert_values(spark, root, "dim_countries", ["country_id", "country_name"], [(7, "Alpha")])
     insert_values(spark, root, "dim_countries", ["country_name"], [("Gamma",), ("Beta",)])
     insert_select(spark.createDataFrame([("Zeta",), ("Eta",)], "country_name string"), root, "dim_countries")
@@ -201,3 +201,25 @@ def test_inserts_assign_ids_and_refuse_bad_rows(spark):
         with pytest.raises(Exception, match="must"):
             insert_values(spark, root, "dim_products", columns, [("Plug", 1, 1, Decimal("5.00")), bad])
     assert read_table(spark, root, "dim_products").count() == 0
+
+
+def test_inserts_refuse_repeated_keys_and_broken_references(spark):
+    from snowcart.sources.tables import RefusedInsert, create_tables, insert_values, read_table
+
+    root = tempfile.mkdtemp(prefix="run-refused-")
+    create_tables(spark, root)
+    insert_values(spark, root, "dim_countries", ["country_id", "country_name"], [(1, "Alpha"), (2, "Beta")])
+    refused = [
+        ("dim_countries", ["country_id", "country_name"], [(3, "Gamma"), (2, "Delta")]),
+        ("dim_countries", ["country_id", "country_name"], [(3, "Gamma"), (3, "Delta")]),
+        ("dim_countries", ["country_name"], [("Gamma",), ("Alpha",)]),
+        ("dim_regions", ["region_name", "country_id"], [("North", 1), ("South", 9)]),
+    ]
+    for table, columns, rows in refused:
+        with pytest.raises(RefusedInsert):
+            insert_values(spark, root, table, columns, rows)
+    assert read_table(spark, root, "dim_countries").count() == 2 and read_table(spark, root, "dim_regions").count() == 0
+    insert_values(spark, root, "dim_regions", ["region_name", "country_id"], [("North", 1), ("North", 2)])
+    days = [(dt.date(2024, m, 1), 1, m, 2024) for m in (3, 4, 12)]
+    insert_values(spark, root, "dim_calendar", ["calendar_date", "day", "month", "year"], days)
+    assert sorted(r.quarter for r in read_table(spark, root, "dim_calendar").collect()) == [1, 2, 4]

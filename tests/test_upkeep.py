@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from snowcart import jobs
 from snowcart.plans import load, people, refresh, upkeep_sql
 from snowcart.plans.catalog import product_catalog_upsert
+from snowcart.sources.tables import drop_view
 from snowcart.warehouse import Warehouse
 from tests.conftest import assert_same, data_dir, duck_for, duck_rows, rows_of
 
@@ -125,8 +126,14 @@ def test_winback_clients_are_those_most_at_risk(spark):
 
 def test_load_and_report_sums_what_was_published(spark):
     base = tempfile.mkdtemp(prefix="run-suite-")
+    for view in ("client_sales_search", "global_performance_summary"):
+        spark.catalog.dropTempView(view)
     found = {r.report_name: r for r in jobs.warehouse_load_and_report(spark, data_dir("sf0.001"), target=base).collect()}
     total = load.open_published(spark, base)["fact_sells"].agg(F.sum("total_price")).first()[0]
     assert len(found) == 13 and found["quarterly_trend"].revenue == total
     assert all(r.revenue is None or r.revenue <= total for r in found.values())
-    assert spark.table("client_sales_search").count() == found["client_sales_search"].row_count
+    other = spark.newSession()
+    for view in ("client_sales_search", "global_performance_summary"):
+        assert other.table(view).count() == found[view].row_count
+        drop_view(spark, view)
+        assert not other.catalog.tableExists(view)
