@@ -389,7 +389,8 @@ def streaming_daily_revenue(spark: SparkSession, root: str, target: str | None =
     run = target or new_run_dir(spark, "streaming_daily_revenue")
     job = feeds.DailyRevenue(spark, f"{run}/state")
     feeds.run_batches(feeds.read_feed(spark, root, "fact_sells", lasting=target is not None), job.apply, f"{run}/_checkpoint")
-    return job.result()
+    job.publish()
+    return job.result().drop("finished")
 
 
 def streaming_store_hourly_arrivals(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

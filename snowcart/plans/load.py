@@ -3,9 +3,8 @@ appends by arrival time, the date-clustered fact layout and the refresh of
 the finished report tables.
 
 Writes never touch a folder that readers use.  Each run writes a fresh
-snapshot folder and publishes it by appending one record to a commit log
-(see ``snowcart.sources.versioned``), so a failed or stopped run leaves the
-previous snapshot readable and can simply be rerun.
+snapshot folder and only then notes where the current one lies, so a failed or
+stopped run leaves the previous snapshot readable and can simply be rerun.
 """
 
 from __future__ import annotations
@@ -25,8 +24,8 @@ from snowcart.operators.dedupe import SALE_PREFERENCE
 from snowcart.plans import reports
 from snowcart.schema import MONEY_SUM, RAW_TABLES, SCHEMAS
 from snowcart.session import new_run_dir
+from snowcart.sources.growing import GrowingTable, Note
 from snowcart.sources.tables import conform, publish_view, read_table, table_path
-from snowcart.sources.versioned import VersionedTable
 from snowcart.warehouse import Warehouse
 
 # Reasons a sale is set aside, in the order they are reported.
@@ -126,30 +125,23 @@ def read_date_clustered(spark: SparkSession, path: str) -> DataFrame:
 
 # --- snapshots ---------------------------------------------------------------
 
-SNAPSHOT_LOG = T.StructType(
-    [T.StructField("snapshot", T.StringType()), T.StructField("run_id", T.StringType())]
-)
-
 
 class Snapshots:
-    """Published warehouse snapshots under ``base`` and the commit log that points at them."""
+    """Warehouse snapshots under ``base`` and the note of which one is published."""
 
     def __init__(self, spark: SparkSession, base: str):
-        self.spark = spark
         self.base = base.rstrip("/")
-        self.log = VersionedTable(spark, f"{self.base}/_published", SNAPSHOT_LOG)
+        self.published = Note(spark, f"{self.base}/published")
 
-    def new_location(self) -> tuple[str, str]:
-        run_id = uuid.uuid4().hex
-        return run_id, f"{self.base}/snapshots/{run_id}"
+    def new_location(self) -> str:
+        return f"{self.base}/snapshots/{uuid.uuid4().hex}"
 
-    def publish(self, run_id: str, location: str) -> None:
-        self.log.replace(self.spark.createDataFrame([(location, run_id)], SNAPSHOT_LOG))
+    def publish(self, location: str) -> None:
+        self.published.write(location)
 
     def current(self) -> str | None:
         """Location of the last published snapshot, or None."""
-        rows = self.log.current().collect()
-        return rows[0]["snapshot"] if rows else None
+        return self.published.read()
 
 
 def full_reload(
@@ -164,7 +156,7 @@ def full_reload(
     """
     spark = wh.spark
     snaps = Snapshots(spark, base)
-    run_id, loc = snaps.new_location()
+    loc = snaps.new_location()
     # Written once to the shared folder: both the published table and the
     # quarantine are cut from it without reducing sales twice.
     path = new_run_dir(spark, "classified-sales")
@@ -191,7 +183,7 @@ def full_reload(
         quality.enforce(spark.read.parquet(table_path(loc, "constraint_audit")))
     if fail_before_publish:
         raise RuntimeError("reload stopped before publishing")
-    snaps.publish(run_id, loc)
+    snaps.publish(loc)
     return loc
 
 
@@ -218,42 +210,41 @@ def open_published(spark: SparkSession, base: str) -> Warehouse:
 # --- incremental append by arrival time ---------------------------------------
 
 
-def sales_target(spark: SparkSession, root: str) -> VersionedTable:
-    """The published fact table kept current by sell_id (latest copy wins)."""
-    return VersionedTable(spark, root, SCHEMAS["fact_sells"], key="sell_id", preference=SALE_PREFERENCE)
+def sales_target(spark: SparkSession, root: str) -> GrowingTable:
+    """The fact table kept current by sell_id (latest copy wins)."""
+    return GrowingTable(spark, root, SCHEMAS["fact_sells"], key="sell_id", preference=SALE_PREFERENCE)
 
 
 def incremental_append(
-    feed: DataFrame,
-    target: VersionedTable,
-    batch: dt.timedelta = dt.timedelta(days=1),
-    max_batches: int | None = None,
-    compact_every: int = 8,
+    feed: DataFrame, target: GrowingTable, batch: dt.timedelta = dt.timedelta(days=1), max_batches: int | None = None
 ) -> int:
-    """Apply the feed to ``target`` in batches of ``loaded_at`` after the stored mark.
+    """Add what arrived after the high-water mark to ``target``, stored by batches of ``loaded_at``.
 
-    Each batch covers ``(mark, mark + batch]``, the last one ends at the last
-    arrival read, and each commits together with its new mark.  So a stop
-    anywhere resumes from the last committed batch without loss or duplicates,
-    and later arrivals lie beyond the mark.  Marks are UTC microseconds.
-    Returns the number of batches applied.
+    The feed is read once for all batches that are due, or the first
+    ``max_batches`` of them.  Batches cover ``(mark, mark + batch]`` and so on; the
+    last one ends at the last arrival.  The mark moves only when they are stored, so
+    a run that stops is repeated from the old mark, and rows stored twice count once.
+    Marks are UTC microseconds.  Returns the number of batches.
     """
     arrived = F.unix_micros("loaded_at")
     first, last = feed.agg(F.min(arrived), F.max(arrived)).first()
-    if last is None:
+    progress = Note(target.spark, f"{target.path}/_progress")
+    mark = progress.read()
+    low = int(mark) if mark else (first or 0) - 1
+    if last is None or last <= low:
         return 0
-    mark = target.mark()
-    lo = int(mark) if mark else first - 1
-    done = 0
-    while lo < last and (max_batches is None or done < max_batches):
-        hi = min(lo + batch // dt.timedelta(microseconds=1), last)
-        after, upto = F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi))
-        rows = feed.where((F.col("loaded_at") > after) & (F.col("loaded_at") <= upto))
-        target.merge(rows, batch_id=str(hi), mark=str(hi))
-        target.compact(min_deltas=compact_every)
-        lo = hi
-        done += 1
-    return done
+    step = batch // dt.timedelta(microseconds=1)
+    due = -((low - last) // step)
+    due = due if max_batches is None else min(due, max_batches)
+    high = min(low + due * step, last)
+    after, upto = F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high))
+    rows = feed.where((F.col("loaded_at") > after) & (F.col("loaded_at") <= upto))
+    begin = F.lit(low) + F.floor((arrived - low - 1) / step) * step
+    # Rebalancing gives a small batch one file and splits a large one.
+    rows = rows.withColumn("batch", begin).hint("rebalance", "batch")
+    target.append(rows, F.col("batch"))
+    progress.write(str(high))
+    return due
 
 
 # --- finished report tables ---------------------------------------------------
@@ -283,7 +274,7 @@ def refresh_reports(wh: Warehouse, out_root: str, history_client: str | None, pa
 
     The sales are reduced once for all reports.  Reports run concurrently (Spark
     schedules the jobs of several threads side by side); each result is
-    written to a fresh folder and committed to that report's log only once
+    written to a fresh folder, which is noted as current only once
     complete, so dashboards never see a partial table.  Returns
     (report_name, row_count); raises ``ReportRefreshError`` after the others
     are written when any report fails.
@@ -294,10 +285,10 @@ def refresh_reports(wh: Warehouse, out_root: str, history_client: str | None, pa
     jobs["client_purchase_history"] = lambda: reports.client_purchase_history(wh, history_client)
 
     def run(name: str) -> tuple[str, int]:
-        df = jobs[name]()
-        table = VersionedTable(spark, f"{out_root.rstrip('/')}/{name}", df.schema)
-        table.replace(df)
-        return name, table.commits()[-1]["rows"]
+        path = f"{out_root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
+        jobs[name]().write.parquet(path)
+        _report_note(spark, out_root, name).write(path)
+        return name, spark.read.parquet(path).count()
 
     counts, failed = {}, []
     with ThreadPoolExecutor(max_workers=parallel) as pool:
@@ -313,13 +304,16 @@ def refresh_reports(wh: Warehouse, out_root: str, history_client: str | None, pa
     return spark.createDataFrame([(n, counts[n]) for n in jobs], schema)
 
 
+def _report_note(spark: SparkSession, out_root: str, name: str) -> Note:
+    return Note(spark, f"{out_root.rstrip('/')}/{name}/published")
+
+
 def report_path(spark: SparkSession, out_root: str, name: str) -> str:
     """Where the last complete result of report ``name`` lies."""
-    probe = VersionedTable(spark, f"{out_root.rstrip('/')}/{name}", T.StructType([]))
-    commits = probe.commits()
-    if not commits:
-        raise FileNotFoundError(f"no committed result for {name}")
-    return commits[-1]["path"]
+    path = _report_note(spark, out_root, name).read()
+    if path is None:
+        raise FileNotFoundError(f"no finished result for {name}")
+    return path
 
 
 def report_table(spark: SparkSession, out_root: str, name: str) -> DataFrame:

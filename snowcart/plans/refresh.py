@@ -41,7 +41,7 @@ def daily_refresh(wh: Warehouse, base: str, stop_before_publish: bool = False) -
     change nothing.  The other tables are those of today.  Returns the snapshot's location.
     """
     spark, snapshots = wh.spark, Snapshots(wh.spark, base)
-    run_id, here = snapshots.new_location()
+    here = snapshots.new_location()
     last = snapshots.current()
 
     def written(rows: DataFrame, name: str) -> DataFrame:
@@ -83,5 +83,5 @@ def daily_refresh(wh: Warehouse, base: str, stop_before_publish: bool = False) -
             written(conform(wh[name], name), name)
     if stop_before_publish:
         raise RuntimeError("refresh stopped before publishing")
-    snapshots.publish(run_id, here)
+    snapshots.publish(here)
     return here

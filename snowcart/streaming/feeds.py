@@ -3,16 +3,17 @@ arrive, and the catalogue change feed.
 
 Every job reads its feed as a file stream with the declared schema and a
 checkpoint in the shared folder, and applies each micro-batch with
-``foreachBatch`` to tables that commit atomically (``VersionedTable``).  A
-micro-batch that is replayed after a restart carries the same batch id and
-is skipped once committed, so restarts neither lose nor double rows.  The
-jobs use ``availableNow`` triggers: they drain what has arrived and stop,
+``foreachBatch``, which appends it to tables that only grow (``GrowingTable``).
+A micro-batch that is replayed after a restart holds the same rows under the
+same batch id, and readers count these once, so restarts neither lose nor double
+rows.  A batch costs the same however much has been stored before it.  The jobs use ``availableNow`` triggers: they drain what has arrived and stop,
 which is how a scheduled incremental job runs; a continuous deployment uses
 a processing-time trigger instead.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,8 @@ from pyspark.sql import types as T
 from snowcart.operators.dedupe import SALE_PREFERENCE, latest_per_key
 from snowcart.plans.catalog import PRODUCT_ATTRS, classify_changes, merge_catalog
 from snowcart.schema import MONEY_SUM, SCHEMAS
+from snowcart.sources.growing import GrowingTable, Note
 from snowcart.sources.tables import table_path
-from snowcart.sources.versioned import VersionedTable
 from snowcart.warehouse import Warehouse
 
 
@@ -71,30 +72,15 @@ def run_batches(stream: DataFrame, apply: Callable[[DataFrame, int], None], chec
 # --- sales feed -> fact table -------------------------------------------------
 
 
-def ingest_sales(stream: DataFrame, target: VersionedTable, checkpoint: str, compact_every: int = 8) -> None:
+def ingest_sales(stream: DataFrame, target: GrowingTable, checkpoint: str) -> None:
     """Upsert every micro-batch of the sales feed into ``target`` by sell_id."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        target.merge(batch, batch_id=f"stream-{batch_id}")
-        target.compact(min_deltas=compact_every)
-
-    run_batches(stream, apply, checkpoint)
+    run_batches(stream, lambda batch, batch_id: target.append(batch, str(batch_id)), checkpoint)
 
 
 # --- running revenue per sale day ---------------------------------------------
 
 ALLOWANCE_DAYS = 7
 
-DAY_RESULT = T.StructType(
-    [
-        T.StructField("sell_date", T.DateType()),
-        T.StructField("sales_count", T.LongType()),
-        T.StructField("units", T.LongType()),
-        T.StructField("revenue", MONEY_SUM),
-        T.StructField("closed_in", T.StringType()),
-    ]
-)
-
 
 def _on_time(allowance_days: int) -> F.Column:
     deadline = F.date_add(F.col("sell_date"), allowance_days + 1).cast("timestamp")
@@ -110,98 +96,45 @@ def _day_totals(winners: DataFrame) -> DataFrame:
 
 
 class DailyRevenue:
-    """State and results of the running per-day revenue job under ``root``.
-
-    * ``open``: the counted (winning, on-time) row of each sale whose day is
-      still inside the allowance; it is the only event-time state and is
-      pruned as days close.
-    * ``closed``: sales, units and revenue of days whose allowance has passed
-      the arrival high-water mark, as signed contributions per batch.
-    * ``settled``: the counted row of every sale of a closed day.  A copy that
-      arrives out of order, still on time and beating it, replaces it and
-      posts the difference to ``closed``, so the totals stay exact whatever
-      the arrival order.
-    * ``late``: the distinct rows that arrived after their allowance.
+    """Running totals per sale day under ``root``, from rows that arrive within the allowance.
+
+    Arriving rows are marked as on time or late and stored; the stream itself keeps
+    no state, whatever the age or order of the rows.  ``publish`` writes the totals
+    of all days to a results table, in which ``finished`` marks the days whose
+    allowance has passed.  Only an on-time row that arrives out of order can still
+    change those.
     """
 
     def __init__(self, spark: SparkSession, root: str, allowance_days: int = ALLOWANCE_DAYS):
-        fact = SCHEMAS["fact_sells"]
-        self.allowance_days = allowance_days
-        self.open = VersionedTable(spark, f"{root}/open", fact, key="sell_id", preference=SALE_PREFERENCE)
-        self.settled = VersionedTable(spark, f"{root}/settled", fact, key="sell_id", preference=SALE_PREFERENCE)
-        self.closed = VersionedTable(
-            spark, f"{root}/closed", DAY_RESULT, key=["sell_date", "closed_in"], preference=("sales_count",)
-        )
-        late = T.StructType(fact.fields + [T.StructField("row_digest", T.StringType())])
-        self.late = VersionedTable(spark, f"{root}/late", late, key="row_digest", preference=("loaded_at",))
-
-    def _settle_out_of_order(self, on_time: DataFrame, bid: str) -> DataFrame:
-        """Apply on-time copies of already settled sales; return the other on-time rows."""
-        settled = self.settled.current()
-        ids = on_time.select("sell_id").distinct()
-        known = settled.join(ids, "sell_id", "left_semi")
-        mine = on_time.join(known.select("sell_id"), "sell_id", "left_semi")
-        rest = on_time.join(known.select("sell_id"), "sell_id", "left_anti")
-        if mine.limit(1).count() == 0:
-            return rest
-        both = mine.unionByName(known)
-        best = latest_per_key(both, "sell_id", SALE_PREFERENCE)
-        changed = best.join(known, [*SCHEMAS["fact_sells"].names], "left_anti")
-        if changed.limit(1).count():
-            old = known.join(changed.select("sell_id"), "sell_id", "left_semi")
-            minus = _day_totals(old).select(
-                "sell_date", (-F.col("sales_count")).alias("sales_count"), (-F.col("units")).alias("units"),
-                (-F.col("revenue")).alias("revenue"),
-            )
-            delta = minus.unionByName(_day_totals(changed)).groupBy("sell_date").agg(
-                F.sum("sales_count").alias("sales_count"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
-            )
-            self.closed.merge(delta.withColumn("closed_in", F.lit(f"{bid}-fix")), batch_id=f"{bid}-fix")
-            self.settled.merge(changed, batch_id=f"{bid}-settle-fix")
-        return rest
+        self.spark, self.root, self.allowance_days = spark, root, allowance_days
+        schema = T.StructType([*SCHEMAS["fact_sells"].fields, T.StructField("late", T.BooleanType())])
+        self.arrived = GrowingTable(spark, f"{root}/arrived", schema)
+        self.published = Note(spark, f"{root}/published")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        bid = f"stream-{batch_id}"
-        rows = batch.dropDuplicates()
-        on_time = _on_time(self.allowance_days)
-        digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in SCHEMAS["fact_sells"].names])), 256)
-        self.late.merge(rows.where(~on_time).withColumn("row_digest", digest), batch_id=bid)
-        hwm = batch.agg(F.max("loaded_at")).first()[0]
-        prev = self.open.mark()
-        mark = max([m for m in (hwm.isoformat() if hwm else None, prev) if m], default=None)
-        fresh = self._settle_out_of_order(rows.where(on_time), bid)
-        self.open.merge(fresh, batch_id=bid, mark=mark)
-        if mark is None:
-            return
-        # Days whose allowance ended before the high-water mark are final: move them out of the state.
-        closes = F.date_add(F.col("sell_date"), self.allowance_days + 1).cast("timestamp") <= F.lit(mark).cast("timestamp")
-        state = self.open.current()
-        finished = state.where(closes)
-        if finished.limit(1).count():
-            totals = _day_totals(finished).withColumn("closed_in", F.lit(bid))
-            self.closed.merge(totals, batch_id=f"{bid}-close")
-            self.settled.merge(finished, batch_id=f"{bid}-settle")
-            self.settled.compact()
-            self.open.replace(state.where(~closes), batch_id=f"{bid}-prune", mark=mark)
+        self.arrived.append(batch.withColumn("late", ~_on_time(self.allowance_days)), str(batch_id))
+
+    def _totals(self) -> DataFrame:
+        """One row per day with a counted sale or a late row."""
+        rows = self.arrived.rows().drop("batch")
+        days = _day_totals(latest_per_key(rows.where("not late"), "sell_id", SALE_PREFERENCE))
+        late = rows.where("late").distinct().groupBy("sell_date").agg(F.count(F.lit(1)).alias("late_rows"))
+        numbers = {"sales_count": "long", "units": "long", "revenue": MONEY_SUM, "late_rows": "long"}
+        return days.join(late, "sell_date", "full").select(
+            "sell_date", *[F.coalesce(c, F.lit(0)).cast(kind).alias(c) for c, kind in numbers.items()]
+        )
+
+    def publish(self) -> None:
+        """Write the totals over everything that has arrived, then point readers at them."""
+        last = self.arrived.rows().agg(F.max("loaded_at")).first()[0]
+        ends = F.date_add("sell_date", self.allowance_days + 1).cast("timestamp")
+        path = f"{self.root}/days/{uuid.uuid4().hex}"
+        self._totals().withColumn("finished", ends <= F.lit(last).cast("timestamp")).write.parquet(path)
+        self.published.write(path)
 
     def result(self) -> DataFrame:
-        """One row per day with a counted sale or a late row, over everything applied so far."""
-        days = self.closed.current().drop("closed_in").unionByName(_day_totals(self.open.current()))
-        days = days.groupBy("sell_date").agg(
-            F.sum("sales_count").alias("sales_count"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
-        )
-        late = self.late.current().groupBy("sell_date").agg(F.count(F.lit(1)).alias("late_rows"))
-        out = days.join(late, "sell_date", "full")
-        out = out.where(F.coalesce("sales_count", F.lit(0)) != 0).unionByName(
-            out.where(F.coalesce("sales_count", F.lit(0)) == 0).where(F.col("late_rows").isNotNull())
-        )
-        return out.select(
-            "sell_date",
-            F.coalesce("sales_count", F.lit(0)).cast("long").alias("sales_count"),
-            F.coalesce("units", F.lit(0)).cast("long").alias("units"),
-            F.coalesce("revenue", F.lit(0)).cast(MONEY_SUM).alias("revenue"),
-            F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"),
-        )
+        """The totals last published, with ``finished``."""
+        return self.spark.read.parquet(self.published.read())
 
 
 # --- feed monitor: arrivals per store and hour -------------------------------
@@ -218,16 +151,15 @@ ARRIVALS = T.StructType(
 )
 
 
-def hourly_arrivals(stream: DataFrame, root: str, checkpoint: str, compact_every: int = 8) -> VersionedTable:
+def hourly_arrivals(stream: DataFrame, root: str, checkpoint: str) -> GrowingTable:
     """Count arriving rows per store, tumbling hour of ``loaded_at`` and sale.
 
     Each micro-batch is aggregated on its own and its partial counts are
-    appended once (by batch id) to the arrivals table; the counts add up, so
-    the result is exact whatever the order and lateness of the arrivals, and
-    no window state has to be kept waiting for late rows.
+    appended under its batch id; the counts add up, so the result is exact
+    whatever the order and lateness of the arrivals, and no window state has to
+    be kept waiting for late rows.
     """
-    spark = stream.sparkSession
-    table = VersionedTable(spark, root, ARRIVALS)
+    table = GrowingTable(stream.sparkSession, root, ARRIVALS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         partial = (
@@ -235,24 +167,18 @@ def hourly_arrivals(stream: DataFrame, root: str, checkpoint: str, compact_every
             .agg(F.count(F.lit(1)).alias("rows"), F.sum("quantity").alias("units"))
             .select("store_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "sell_id", "rows", "units")
         )
-        table.append(partial, batch_id=f"stream-{batch_id}")
-        # Fold the partials into one part of sums now and then; the sums are the same.
-        if table.pending_deltas() >= compact_every:
-            table.replace(_sum_arrivals(table.current()))
+        table.append(partial, str(batch_id))
 
     run_batches(stream, apply, checkpoint)
     return table
 
 
-def _sum_arrivals(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("store_id", "window_start", "window_end", "sell_id").agg(
-        F.sum("rows").cast("long").alias("rows"), F.sum("units").cast("long").alias("units")
-    )
-
-
-def arrivals_by_store_hour(table: VersionedTable) -> DataFrame:
+def arrivals_by_store_hour(table: GrowingTable) -> DataFrame:
     """Rows arrived, distinct sales and units per store and hour of arrival."""
-    per_sale = _sum_arrivals(table.current())
+    sale = ["store_id", "window_start", "window_end", "sell_id"]
+    # A batch that was stored twice counts once; both steps share one shuffle on the sale.
+    once = table.rows().repartition(*sale).dropDuplicates([*sale, "batch"])
+    per_sale = once.groupBy(*sale).agg(F.sum("rows").alias("rows"), F.sum("units").alias("units"))
     return per_sale.groupBy("store_id", "window_start", "window_end").agg(
         F.sum("rows").cast("long").alias("rows_arrived"),
         F.count(F.lit(1)).alias("distinct_sales"),
@@ -286,22 +212,22 @@ class CatalogStream:
     def __init__(self, wh: Warehouse, root: str):
         spark = wh.spark
         self.wh = wh
-        self.winners = VersionedTable(
+        self.winners = GrowingTable(
             spark, f"{root}/winners", WINNER, key="product_id", preference=("updated_at", "last_update_id")
         )
-        self.added = VersionedTable(spark, f"{root}/added", CHANGE, key="update_id", preference=("updated_at",))
-        self.rejected = VersionedTable(spark, f"{root}/rejected", REJECTED, key="update_id", preference=("updated_at",))
+        self.added = GrowingTable(spark, f"{root}/added", CHANGE, key="update_id", preference=("updated_at",))
+        self.rejected = GrowingTable(spark, f"{root}/rejected", REJECTED, key="update_id", preference=("updated_at",))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        bid = f"stream-{batch_id}"
+        bid = str(batch_id)
         changes = classify_changes(self.wh, batch)
         valid = changes.where(F.size("reasons") == 0)
-        self.rejected.merge(changes.where(F.size("reasons") > 0), batch_id=bid)
-        self.added.merge(valid.where(F.col("product_id").isNull()).drop("reasons"), batch_id=bid)
+        self.rejected.append(changes.where(F.size("reasons") > 0), bid)
+        self.added.append(valid.where(F.col("product_id").isNull()).drop("reasons"), bid)
         winners = valid.where(F.col("product_id").isNotNull()).select(
             "product_id", *PRODUCT_ATTRS, "updated_at", F.col("update_id").alias("last_update_id")
         )
-        self.winners.merge(winners, batch_id=bid)
+        self.winners.append(winners, bid)
 
     def catalog(self) -> DataFrame:
         winners = self.winners.current().drop("updated_at")

@@ -50,10 +50,11 @@ def test_incremental_append_resumes_after_stops(spark, duck):
     root = tempfile.mkdtemp(prefix="run-incr-")
     target = load.sales_target(spark, root)
     assert load.incremental_append(feed, target, dt.timedelta(days=45), max_batches=5) == 5
-    # A stop in the middle of a batch: its part is written but never committed.
-    target._write_part(feed.limit(100), "delta")
+    # A stop in the middle of a batch: some of its rows are stored, but the mark has not moved.
+    ahead = feed.where(F.col("loaded_at") > target.current().agg(F.max("loaded_at")).first()[0])
+    target.append(ahead.limit(100), "stopped")
     resumed = load.sales_target(spark, root)
-    load.incremental_append(feed, resumed, dt.timedelta(days=45), compact_every=4)
+    load.incremental_append(feed, resumed, dt.timedelta(days=45))
     assert_same(rows_of(resumed.current()), duck_rows(duck, load_sql.SALES_DEDUPE_LATEST), ordered=False)
     again = load.sales_target(spark, root)
     assert load.incremental_append(feed, again, dt.timedelta(days=45)) == 0
@@ -66,11 +67,11 @@ def test_stream_ingest_restarts_from_checkpoint(spark, duck):
     target = load.sales_target(spark, f"{run}/target")
     check = f"{run}/checkpoint"
     stream = feeds.read_feed(spark, first, "fact_sells", pattern="fact_sells-*.parquet", max_files_per_trigger=1)
-    feeds.ingest_sales(stream, target, check, compact_every=2)
+    feeds.ingest_sales(stream, target, check)
     for name in sorted(os.listdir(folder))[3:]:
         os.link(os.path.join(folder, name), os.path.join(first, name))
     stream = feeds.read_feed(spark, first, "fact_sells", pattern="fact_sells-*.parquet", max_files_per_trigger=1)
-    feeds.ingest_sales(stream, load.sales_target(spark, f"{run}/target"), check, compact_every=2)
+    feeds.ingest_sales(stream, load.sales_target(spark, f"{run}/target"), check)
     final = load.sales_target(spark, f"{run}/target").current()
     assert_same(rows_of(final), duck_rows(duck, streaming_sql.SALES_STREAM_INGEST), ordered=False)
 
@@ -81,11 +82,18 @@ def test_daily_revenue_over_many_batches(spark, duck):
     job = feeds.DailyRevenue(spark, f"{run}/state")
     stream = feeds.read_feed(spark, folder, "fact_sells", pattern="fact_sells-*.parquet", max_files_per_trigger=1)
     feeds.run_batches(stream, job.apply, f"{run}/checkpoint")
-    assert_same(rows_of(job.result()), duck_rows(duck, streaming_sql.STREAMING_DAILY_REVENUE), ordered=False)
-    # State only holds sales whose day is still inside the allowance.
-    mark = dt.datetime.fromisoformat(job.open.mark())
-    oldest = job.open.current().agg({"sell_date": "min"}).first()[0]
-    assert oldest is None or oldest + dt.timedelta(days=8) > mark.date() - dt.timedelta(days=1)
+    job.publish()
+    assert_same(rows_of(job.result().drop("finished")), duck_rows(duck, streaming_sql.STREAMING_DAILY_REVENUE), ordered=False)
+    # The stream keeps no state; days are finished once the last arrival is past their allowance.
+    assert not os.path.exists(f"{run}/checkpoint/state")
+    last = read_table(spark, data_dir("sf0.01"), "fact_sells").agg(F.max("loaded_at")).first()[0]
+    for day in job.result().collect():
+        assert day["finished"] == (dt.datetime.combine(day["sell_date"], dt.time()) + dt.timedelta(days=8) <= last)
+    # A batch that is applied again after a stop changes nothing.
+    before = rows_of(job.result())
+    job.apply(spark.read.schema(SCHEMAS["fact_sells"]).parquet(f"{folder}/fact_sells-2.parquet"), 2)
+    job.publish()
+    assert_same(rows_of(job.result()), before, ordered=False)
 
 
 def test_daily_revenue_exact_when_files_arrive_out_of_order(spark, duck):
@@ -99,7 +107,8 @@ def test_daily_revenue_exact_when_files_arrive_out_of_order(spark, duck):
     job = feeds.DailyRevenue(spark, f"{run}/state")
     stream = feeds.read_feed(spark, shuffled, "fact_sells", pattern="fact_sells-*.parquet", max_files_per_trigger=1)
     feeds.run_batches(stream, job.apply, f"{run}/checkpoint")
-    assert_same(rows_of(job.result()), duck_rows(duck, streaming_sql.STREAMING_DAILY_REVENUE), ordered=False)
+    job.publish()
+    assert_same(rows_of(job.result().drop("finished")), duck_rows(duck, streaming_sql.STREAMING_DAILY_REVENUE), ordered=False)
 
 
 def test_hourly_arrivals_exact_in_reverse_order(spark, duck):
@@ -109,7 +118,9 @@ def test_hourly_arrivals_exact_in_reverse_order(spark, duck):
         os.link(os.path.join(folder, name), os.path.join(shuffled, f"fact_sells-{i}.parquet"))
     run = tempfile.mkdtemp(prefix="run-hourly-")
     stream = feeds.read_feed(spark, shuffled, "fact_sells", pattern="fact_sells-*.parquet", max_files_per_trigger=1)
-    table = feeds.hourly_arrivals(stream, f"{run}/arrivals", f"{run}/checkpoint", compact_every=2)
+    table = feeds.hourly_arrivals(stream, f"{run}/arrivals", f"{run}/checkpoint")
+    # A stop after a batch was stored, but before the stream noted it, stores the batch again.
+    table.append(table.rows().where("batch = '2'"), "2")
     got = rows_of(feeds.arrivals_by_store_hour(table))
     assert_same(got, duck_rows(duck, streaming_sql.STREAMING_STORE_HOURLY_ARRIVALS), ordered=False)
 
@@ -231,7 +242,7 @@ def test_jobs_continue_in_a_lasting_target(spark):
         got = jobs.sales_stream_ingest(spark, deliveries, target=streamed)
         assert got.count() == len({*rows["sell_id"].slice(0, half if n == 0 else rows.num_rows).to_pylist()})
     assert_same(rows_of(got), want, ordered=False)
-    assert len(load.sales_target(spark, f"{streamed}/fact_sells").commits()) == 2
+    assert load.sales_target(spark, f"{streamed}/fact_sells").rows().select("batch").distinct().count() == 2
 
 
 def test_streams_read_tables_stored_as_folders(spark):
