@@ -19,7 +19,7 @@ from snowcart.llm.line_spread import remove_widespread_lines
 from snowcart.llm.mixing import Mix, mix_sources, token_count
 from snowcart.llm.near_duplicates import Similarity, near_duplicate_groups
 from snowcart.llm.repetition import judge_repetition
-from snowcart.llm.segmentation import sample_segmentations
+from snowcart.llm.segmentation import decode_pieces, sample_segmentations
 from snowcart.llm.topk import exact_top_k
 from snowcart.llm.toxicity import fit_toxicity, score_toxicity
 from snowcart.llm.url_templates import Rule, filter_urls
@@ -124,9 +124,12 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
-    """Two distinct sampled tokenizations of every document."""
+    """Two distinct sampled tokenizations of every document, and whether each decodes to its text."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return sample_segmentations(docs, "text", "doc_id", tokenizer_file()).select("doc_id", "samples")
+    sampled = sample_segmentations(docs, "text", "doc_id", tokenizer_file(), k=2)
+    pieces = [F.get("samples", F.lit(i))["pieces"] for i in range(2)]
+    same = [F.col("text").eqNullSafe(decode_pieces(spark, p, tokenizer_file())) | p.isNull() for p in pieces]
+    return sampled.select("doc_id", "samples", (same[0] & same[1]).alias("decodes"))
 
 
 def collocations(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,13 +28,12 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 _SPACE_MARK = 0x2581
@@ -80,6 +79,7 @@ class Vocabulary:
                 self.longest = max(self.longest, len(piece))
         self.keys = np.array([*sorted(prefixes), (1 << 64) - 1], dtype=np.uint64)
         self.ids = np.array([*(prefixes[k] for k in self.keys[:-1].tolist()), -2])
+        self.spelled = pa.array(self.bytes, pa.large_binary())
         # The leading bits of a key tell where its neighbours begin in the sorted keys.
         self.near = np.searchsorted(self.keys, np.arange(1 << 18, dtype=np.uint64) << np.uint64(46))
         self.scores = scores * sharpness
@@ -94,8 +94,17 @@ class Vocabulary:
             further = further[self.keys[place[further]] < keys[further]]
         return np.where(self.keys[place] == keys, self.ids[place], -2)
 
-    def decode(self, pieces: list[int] | np.ndarray) -> str:
-        return b"".join([self.bytes[i] for i in pieces])[1:].decode()
+    def decode(self, pieces: pa.ListArray) -> pa.Array:
+        """The text of each array of piece ids, without the space that begins every segmented text."""
+        # Taken one after the other, the pieces' bytes are the texts; only the ends have to be found.
+        spelled = self.spelled.take(pieces.flatten())
+        sizes = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(pieces), 0).to_numpy(), dtype=np.int64)))
+        at = np.frombuffer(spelled.buffers()[1], dtype=np.int64)[sizes] if len(spelled) else sizes
+        texts = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(pieces), [None, pa.py_buffer(at), spelled.buffers()[2] or pa.py_buffer(b"")]
+        )
+        texts = pc.utf8_slice_codeunits(texts.cast(pa.large_string()), 1).cast(pa.string())
+        return pc.if_else(pieces.is_valid(), texts, pa.scalar(None, pa.string()))
 
 
 class Lattice:
@@ -446,8 +455,8 @@ def decode_pieces(spark: SparkSession, pieces: Column, model_file: str) -> Colum
     """The text of an array of piece ids."""
     vocabulary = _shared_vocabulary(spark, model_file, 1.0)
 
-    @pandas_udf("string")
-    def decode(rows: pd.Series) -> pd.Series:
-        return rows.map(lambda row: None if row is None else vocabulary().decode(row))
+    @arrow_udf("string")
+    def decode(rows: pa.Array) -> pa.Array:
+        return vocabulary().decode(rows)
 
     return decode(pieces)

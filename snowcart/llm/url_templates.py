@@ -9,14 +9,16 @@ of their host:
    so that ``/en/728`` and ``/en/91`` are one template ``/en/*``.
 2. Sibling templates, alike but for one segment, merge when their shares of
    blocked URLs don't differ by more than chance, which gives rare templates
-   the evidence of their kind.
+   the evidence of their kind.  Templates without labelled URLs have nothing that
+   sets them apart from their kind and take its evidence too.
 3. URLs with a known label count for or against their template.  A template is
-   rejected when its blocked share, smoothed by the share among all labelled
-   URLs of the host, reaches a limit.
+   rejected when its blocked share reaches a limit.  The share is smoothed by that
+   of the host, and the host's by that of all labelled URLs, so that a few labels
+   of one sort don't settle a verdict.
 
 Defined results: a null URL, or one without ``://``, has an empty host and
-path, fits no rule and is allowed.  A host without labelled URLs has no
-evidence against it and is allowed.  Repeated rows count as often as they
+path, fits no rule and is allowed.  A template is allowed if no labelled URL of its
+host is of its kind.  Repeated rows count as often as they
 occur.  All other columns stay as they are.
 """
 
@@ -55,7 +57,7 @@ class TemplateRules:
     rare_share: float = 0.02
     #: Standard errors by which similar branches may differ.
     similar: float = 2.0
-    #: Labelled URLs that the host's own share weighs as much as.
+    #: Labelled URLs that the share of the level above weighs as much as.
     smoothing: float = 4.0
     reject_share: float = 0.6
 
@@ -118,11 +120,14 @@ def judge_templates(paths: DataFrame, rules: TemplateRules = TemplateRules(), de
     )
     seen = templates.withColumn("kind", kind).join(kinds, ["host", "kind"], "left").join(hosts, "host")
     pooled = F.col("kind_blocked") / F.col("kind_known")
-    error = F.sqrt(pooled * (1 - pooled) / F.col("known"))
-    alike = (F.col("known") > 0) & (F.abs(F.col("blocked") / F.col("known") - pooled) <= rules.similar * error)
-    known = F.when(alike, F.col("kind_known")).otherwise(F.col("known"))
-    blocked = F.when(alike, F.col("kind_blocked")).otherwise(F.col("blocked"))
-    prior = F.when(F.col("host_known") > 0, F.col("host_blocked") / F.col("host_known")).otherwise(0.0)
+    error = F.sqrt(F.try_divide(pooled * (1 - pooled), F.col("known")))
+    apart = F.abs(F.try_divide(F.col("blocked"), F.col("known")) - pooled) > rules.similar * error
+    own = F.coalesce(apart, F.lit(False)) | F.col("kind_known").isNull()
+    known = F.when(own, F.col("known")).otherwise(F.col("kind_known"))
+    blocked = F.when(own, F.col("blocked")).otherwise(F.col("kind_blocked"))
+    all_known, all_blocked = hosts.agg(F.sum("host_known"), F.sum("host_blocked")).first()
+    overall = all_blocked / all_known if all_known else 0.0
+    prior = (F.col("host_blocked") + rules.smoothing * overall) / (F.col("host_known") + rules.smoothing)
     share = (blocked + rules.smoothing * prior) / (known + rules.smoothing)
     verdict = F.when((known > 0) & (share >= rules.reject_share), "block").otherwise("allow")
     return tree.select("host", "path", "template").join(

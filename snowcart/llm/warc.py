@@ -9,7 +9,8 @@ large captures.
 Reading cuts each archive into records by their declared lengths, groups
 continuation records by the identifier of their first segment, puts them in
 order of their segment numbers, checks the total length and takes the chunk
-framing off.  Revisits get the size and digest of the record they refer to.
+framing off.  Archives may be compressed as a whole or record by record; records
+of requests and of the crawl itself are passed over.  Revisits get the size and digest of the record they refer to.
 
 Defined results: a null payload is an empty one.  Payloads under
 ``min_revisit_bytes`` are always stored as responses.  Rows that repeat the
@@ -35,6 +36,10 @@ END = "\r\n"
 #: Bytes of a record's block beyond which it is continued in another record.
 SEGMENT_BYTES = 64 << 10
 CHUNK_BYTES = 16 << 10
+#: Compressed bytes that are unpacked at a time.
+PORTION = 16 << 10
+#: Records that a crawler writes beside the pages.
+NO_PAGES = ("warcinfo", "request", "metadata")
 _RECORD = re.compile(rb"WARC/1\.[01]\r\n(.*?)\r\n\r\n", re.DOTALL)
 
 
@@ -112,16 +117,22 @@ def write_archives(pages: DataFrame, path: str, key: str, url: str, payload: str
 
 
 def _plain(content: bytes) -> bytes:
-    """An archive without its compression, which may be one gzip member or many."""
+    """An archive without its compression, which may be one gzip member or one for each record."""
     if content[:2] != b"\x1f\x8b":
         return content
-    out = []
-    while content:
-        unzip = zlib.decompressobj(wbits=31)
-        out.append(unzip.decompress(content))
-        if not unzip.eof:
-            raise ValueError("archive ends inside a compressed member")
-        content = unzip.unused_data.lstrip(b"\0")
+    # What follows a member is handed back as a copy, so the archive is fed in small portions.
+    out, unzip = [], None
+    for at in range(0, len(content), PORTION):
+        rest = content[at : at + PORTION]
+        while rest:
+            if unzip is None:
+                rest = rest.lstrip(b"\0")  # padding between members
+                unzip = zlib.decompressobj(wbits=31) if rest else None
+                continue
+            out.append(unzip.decompress(rest))
+            rest, unzip = unzip.unused_data, None if unzip.eof else unzip
+    if unzip is not None:
+        raise ValueError("archive ends inside a compressed member")
     return b"".join(out)
 
 
@@ -138,13 +149,15 @@ def _records(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 head = _RECORD.match(data, at)
                 if not head:
                     raise ValueError(f"no record begins at byte {at} of {path}")
-                fields = dict(x.split(": ", 1) for x in head[1].decode("utf-8", "replace").split(END))
-                fields = {k.lower(): v for k, v in fields.items()}
+                fields = (x.partition(":") for x in head[1].decode("utf-8", "replace").split(END))
+                fields = {name.strip().lower(): value.strip() for name, _, value in fields}
                 end = head.end() + int(fields["content-length"])
                 if data[end : end + 4] != b"\r\n\r\n":
                     raise ValueError(f"a record is cut short at byte {at} of {path}")
-                rows.append([fields.get(x) for x in names.values()] + [data[head.end() : end]])
                 at = end + 4
+                if fields.get("warc-type") in NO_PAGES:
+                    continue
+                rows.append([fields.get(x) for x in names.values()] + [data[head.end() : end]])
                 if len(rows) == 500:
                     yield pd.DataFrame(rows, columns=[*names, "block"])
                     rows = []

@@ -90,6 +90,22 @@ def test_a_lost_segment_is_an_error(spark):
         read_archives(spark, folder).collect()
 
 
+def test_archives_compressed_by_record_are_read(spark):
+    folder = new_run_dir(spark, "archive").removeprefix("file:")
+    os.makedirs(folder)
+    body = os.urandom(3000).hex().encode()
+    record = "WARC/1.0\r\nWARC-Type:{}\r\nWARC-Record-ID: <urn:x:{}>\r\nContent-Length: {}\r\n\r\n"
+    with open(os.path.join(folder, "a.warc.gz"), "wb") as out:
+        for n in range(3000):
+            block = b"HTTP/1.1 200 OK\r\n\r\n%d " % n + body
+            kind = ("warcinfo", "request", "response")[n % 3]
+            out.write(gzip.compress(record.format(kind, n, len(block)).encode() + block + b"\r\n\r\n", 1))
+            out.write(b"\0" * (n % 2))
+    found = read_archives(spark, folder).select("record_type", "payload").collect()
+    assert {r.record_type for r in found} == {"response"}
+    assert sorted(bytes(r.payload) for r in found) == sorted(b"%d " % n + body for n in range(2, 3000, 3))
+
+
 def test_rules_decide_before_templates(spark):
     urls = [
         ("http://www.Shop.com/en/1?x#y", "www.shop.com", "/en/1", "shop.com/en/", "block"),
@@ -116,6 +132,21 @@ def test_a_template_of_blocked_urls_is_rejected(spark):
     assert out["http://a.org/news"].verdict == out["http://b.org/p/900"].verdict == "allow"
 
 
+def test_a_template_without_labels_is_judged_by_its_siblings(spark):
+    rules = [Rule("block", "a.org", "/es/"), Rule("block", "a.org", "/fr/"), Rule("block", "b.org", "/es/")]
+    rules += [Rule("allow", "b.org", "/fr/"), Rule("allow", "c.org", "/")]
+    urls = [f"http://{host}.org/{lang}/{n}" for host in "abcd" for lang in ("es", "fr", "de") for n in range(100, 140)]
+    urls += ["http://a.org/about", "http://e.org/es/1"]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    out = {r.url: r.url_filter for r in filter_urls(pages, "url", rules).collect()}
+    german = {host: out[f"http://{host}.org/de/100"] for host in "abd"}
+    assert {host: (found.rule, found.verdict) for host, found in german.items()} == {
+        "a": (None, "block"), "b": (None, "allow"), "d": (None, "allow")
+    }
+    # Another kind of page and a host of which nothing is known are allowed.
+    assert out["http://a.org/about"].verdict == out["http://e.org/es/1"].verdict == "allow"
+
+
 def test_top_k_matches_scoring_everything(spark):
     rng = np.random.default_rng(2)
     vectors = rng.integers(-9, 10, (300, 10))
