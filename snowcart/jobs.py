@@ -11,6 +11,7 @@ folder instead: a later call with the same target continues or replaces it.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from snowcart.plans import (
     geography,
     identity,
     load,
+    markets,
     people,
     pricing,
     recommend,
@@ -586,3 +588,25 @@ def client_winback_candidates(spark: SparkSession, root: str) -> DataFrame:
 def store_trading_hours(spark: SparkSession, root: str) -> DataFrame:
     """Sales and units per store, weekday and trading hour."""
     return trends.store_trading_hours(_wh(spark, root, extra=("sale_times",)))
+
+
+# --- markets -------------------------------------------------------------------
+
+
+def city_demand_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Spending of each city's residents beside the revenue of its stores."""
+    return markets.city_demand_coverage(_wh(spark, root))
+
+
+def protocol_sunset_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Clients and revenue that depend on each device protocol alone."""
+    return markets.protocol_sunset_impact(_wh(spark, root))
+
+
+def client_home_city_repair(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the client table with inferred home cities to a new folder under ``target``; return the proposals."""
+    wh, out = _wh(spark, root), f"{target or new_run_dir(spark, 'client_home_city_repair')}/{uuid.uuid4().hex}"
+    markets.home_city_proposals(wh).write.parquet(f"{out}/proposals")
+    proposals = spark.read.parquet(f"{out}/proposals")
+    markets.with_home_cities(wh["dim_clients"], proposals).write.parquet(f"{out}/dim_clients.parquet")
+    return proposals
