@@ -176,3 +176,29 @@ def test_recommendations_take_large_ids(spark):
     assert found.count() > 0
     assert found.join(bought, ["client_id", "product_id"]).count() == 0
     assert found.join(wh["dim_clients"], "client_id", "left_anti").count() == 0
+
+
+def test_recommendations_are_the_best_scores_whatever_the_blocks(spark, monkeypatch):
+    # Client c bought products c, c + 1 and c + 2 of 40; client 1 bought all but two.
+    pairs = [(c, p % 40 + 1) for c in range(2, 31) for p in range(c, c + 3)] + [(1, p) for p in range(3, 41)]
+    counts = spark.createDataFrame(pairs, "client_id long, product_id long").withColumn("purchases", F.lit(1.0).cast("float"))
+    # Factor blocks that follow the number of shuffle partitions would multiply what is sent between them.
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        model = recommend.fit(counts)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert model.itemFactors.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    users = {r["id"]: r["features"] for r in model.userFactors.collect()}
+    items = {r["id"]: r["features"] for r in model.itemFactors.collect()}
+    score = {(c, p): sum(a * b for a, b in zip(u, i)) for c, u in users.items() for p, i in items.items() if (c, p) not in set(pairs)}
+    monkeypatch.setattr(recommend, "BLOCK_CLIENTS", 3)
+    monkeypatch.setattr(recommend, "BLOCK_PRODUCTS", 7)
+    found = recommend.recommend(model, counts, k=4).collect()
+    for client in users:
+        got = sorted((r["rank"], r["score"]) for r in found if r["client_id"] == client)
+        best = sorted((s for (c, _), s in score.items() if c == client), reverse=True)[:4]
+        assert [r for r, _ in got] == list(range(1, len(best) + 1))
+        assert [s for _, s in got] == pytest.approx(best, abs=1e-5)
+    assert all(r["score"] == pytest.approx(score[r["client_id"], r["product_id"]], abs=1e-5) for r in found)
