@@ -13,6 +13,7 @@ a processing-time trigger instead.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable
 
@@ -151,6 +152,16 @@ ARRIVALS = T.StructType(
 )
 
 
+SALE_HOUR = ("store_id", "window_start", "window_end", "sell_id")
+#: Rows that one task groups by sale, on average.  Nearly every sale is a group of its own, which takes memory.
+TASK_ROWS = 200_000
+
+
+def _by_sale(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt out by sale and hour, to more tasks the more rows there are."""
+    return rows.repartition(max(1, math.ceil(rows.count() / TASK_ROWS)), *SALE_HOUR)
+
+
 def hourly_arrivals(stream: DataFrame, root: str, checkpoint: str) -> GrowingTable:
     """Count arriving rows per store, tumbling hour of ``loaded_at`` and sale.
 
@@ -162,11 +173,11 @@ def hourly_arrivals(stream: DataFrame, root: str, checkpoint: str) -> GrowingTab
     table = GrowingTable(stream.sparkSession, root, ARRIVALS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        partial = (
-            batch.groupBy("store_id", F.window("loaded_at", "1 hour").alias("w"), "sell_id")
-            .agg(F.count(F.lit(1)).alias("rows"), F.sum("quantity").alias("units"))
-            .select("store_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "sell_id", "rows", "units")
+        hour = F.window("loaded_at", "1 hour")
+        rows = batch.select(
+            "store_id", hour.start.alias("window_start"), hour.end.alias("window_end"), "sell_id", "quantity"
         )
+        partial = _by_sale(rows).groupBy(*SALE_HOUR).agg(F.count(F.lit(1)).alias("rows"), F.sum("quantity").alias("units"))
         table.append(partial, str(batch_id))
 
     run_batches(stream, apply, checkpoint)
@@ -175,10 +186,9 @@ def hourly_arrivals(stream: DataFrame, root: str, checkpoint: str) -> GrowingTab
 
 def arrivals_by_store_hour(table: GrowingTable) -> DataFrame:
     """Rows arrived, distinct sales and units per store and hour of arrival."""
-    sale = ["store_id", "window_start", "window_end", "sell_id"]
     # A batch that was stored twice counts once; both steps share one shuffle on the sale.
-    once = table.rows().repartition(*sale).dropDuplicates([*sale, "batch"])
-    per_sale = once.groupBy(*sale).agg(F.sum("rows").alias("rows"), F.sum("units").alias("units"))
+    once = _by_sale(table.rows()).dropDuplicates([*SALE_HOUR, "batch"])
+    per_sale = once.groupBy(*SALE_HOUR).agg(F.sum("rows").alias("rows"), F.sum("units").alias("units"))
     return per_sale.groupBy("store_id", "window_start", "window_end").agg(
         F.sum("rows").cast("long").alias("rows_arrived"),
         F.count(F.lit(1)).alias("distinct_sales"),

@@ -256,3 +256,14 @@ def test_streams_read_tables_stored_as_folders(spark):
         assert_same(rows_of(job(spark, stored)), rows_of(job(spark, folder)), ordered=False)
     with pytest.raises(AnalysisException):
         jobs.sales_stream_ingest(spark, tempfile.mkdtemp(prefix="run-empty-"))
+
+
+def test_more_arrivals_are_counted_by_more_tasks(spark, duck, monkeypatch):
+    folder = split_feed("fact_sells", "loaded_at", 1)
+    run = tempfile.mkdtemp(prefix="run-hourly-tasks-")
+    monkeypatch.setattr(feeds, "TASK_ROWS", 500)
+    table = feeds.hourly_arrivals(feeds.read_feed(spark, folder, "fact_sells", pattern="*.parquet"), f"{run}/arrivals", f"{run}/checkpoint")
+    rows = spark.read.parquet(folder).count()
+    assert len(table.rows().inputFiles()) > rows / 500 * 0.9
+    got = rows_of(feeds.arrivals_by_store_hour(table))
+    assert_same(got, duck_rows(duck, streaming_sql.STREAMING_STORE_HOURLY_ARRIVALS), ordered=False)
