@@ -44,24 +44,31 @@ PUBLISHED_FACT = T.StructType(
 )
 
 
-def _missing_ids(used: DataFrame, col: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Distinct non-NULL ``col`` values of ``used`` with no ``pk`` in ``parent``, flagged."""
-    ids = used.where(F.col(col).isNotNull()).select(col).distinct()
-    return ids.join(parent.select(F.col(pk).alias(col)), col, "left_anti").withColumn(f"_no_{col}", F.lit(True))
+def _missing_ids(wh: Warehouse, col: str, parent: str) -> DataFrame:
+    """Distinct non-NULL ``col`` values of the sales feed that ``parent`` lacks, flagged.
+
+    They are stored, so that Spark knows how few they are before it plans a join.
+    """
+    ids = wh["fact_sells"].where(F.col(col).isNotNull()).select(col).distinct()
+    missing = ids.join(wh.dim(parent, col), col, "left_anti")
+    path = new_run_dir(wh.spark, "missing-ids")
+    missing.write.parquet(path)
+    return wh.spark.read.schema(missing.schema).parquet(path).withColumn(f"_no_{col}", F.lit(True))
 
 
 def classify_sales(wh: Warehouse) -> DataFrame:
     """Sales with ``reasons`` (empty when publishable) and the product's ``unit_price``.
 
-    Unknown clients and stores are found among the distinct ids first and
-    joined back as small sets, so the fact table is not shuffled on its
-    skewed client and store keys; the product lookup that the repricing
-    needs anyway also tells unknown products and invalid prices apart.
+    Unknown clients and stores are found among the distinct ids of the feed
+    first and joined back as small sets, so the sales are shuffled only once,
+    when they are reduced, and never on their skewed client and store keys.  The
+    product lookup that the repricing needs anyway also tells unknown products
+    and invalid prices apart.
     """
     sales = wh.sales
     products = wh.dim("dim_products", "product_id", "unit_price").withColumn("_known", F.lit(True))
-    no_client = _missing_ids(sales, "client_id", wh["dim_clients"], "client_id")
-    no_store = _missing_ids(sales, "store_id", wh["dim_stores"], "store_id")
+    no_client = _missing_ids(wh, "client_id", "dim_clients")
+    no_store = _missing_ids(wh, "store_id", "dim_stores")
     j = (
         sales.join(products, "product_id", "left")
         .join(no_client, "client_id", "left")

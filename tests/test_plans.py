@@ -73,3 +73,10 @@ def test_no_python_in_plan(spark, name):
 def test_top_k_per_category_limits_before_shuffle(spark):
     plan = plan_of(jobs.top_products_per_category(spark, data_dir("sf0.01")))
     assert "WindowGroupLimit" in plan
+
+
+def test_checked_sales_are_shuffled_once(spark):
+    wh = Warehouse.open(spark, data_dir("sf0.01"))
+    plan = plan_of(load.classify_sales(wh))
+    dealt = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(")]
+    assert len(dealt) == 1 and "sell_id" in dealt[0], dealt
