@@ -203,9 +203,10 @@ def constraint_audit(wh: Warehouse) -> DataFrame:
         d = repeated_values(wh[table], column).agg(F.sum("row_count").alias("v"))
         frames.append(d.select(row(table, column, "unique", F.col("v"))))
     for fk in FOREIGN_KEYS:
-        d = orphans(wh[fk.child], fk.column, wh[fk.parent], fk.parent_column).agg(
-            F.count(F.lit(1)).alias("v")
-        )
+        # Counted per value first, so that no child row is shuffled to find its parent.
+        used = wh[fk.child].where(F.col(fk.column).isNotNull()).groupBy(F.col(fk.column).alias("_v"))
+        keys = wh[fk.parent].select(F.col(fk.parent_column).alias("_v"))
+        d = used.agg(F.count(F.lit(1)).alias("n")).join(keys, "_v", "left_anti").agg(F.sum("n").alias("v"))
         frames.append(d.select(row(fk.child, fk.column, "foreign_key", F.col("v"))))
     return _union(frames)
 

@@ -250,16 +250,15 @@ def global_performance_summary(wh: Warehouse, register: bool = True) -> DataFram
 
 def client_sales_search(wh: Warehouse, register: bool = True) -> DataFrame:
     """Saved view: one denormalised row per sale (client, product, paid, date, store city, technology)."""
-    clients = wh.dim("dim_clients", "client_id", "client_name", "email")
-    products = product_protocol(wh)
-    stores = wh.dim("dim_stores", "store_id", "city_id").join(
-        wh.dim("dim_cities", "city_id", "city_name"), "city_id"
-    )
+    # Sales meet each table by itself, whose stored size tells Spark that it is small enough to broadcast.
+    # Clients, the largest, come first: a shuffle for them then carries no names.
     out = (
         wh.sales.select("client_id", "product_id", "store_id", "quantity", "total_price", "sell_date")
-        .join(clients, "client_id")
-        .join(products, "product_id")
-        .join(stores, "store_id")
+        .join(wh.dim("dim_clients", "client_id", "client_name", "email"), "client_id")
+        .join(wh.dim("dim_products", "product_id", "product_name", "unit_price", "protocol_id"), "product_id")
+        .join(wh.dim("dim_protocols", "protocol_id", "protocol_name"), "protocol_id")
+        .join(wh.dim("dim_stores", "store_id", "city_id"), "store_id")
+        .join(wh.dim("dim_cities", "city_id", "city_name"), "city_id")
         .select(
             F.col("client_name").alias("client"),
             F.col("email").alias("contact"),

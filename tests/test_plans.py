@@ -80,3 +80,9 @@ def test_checked_sales_are_shuffled_once(spark):
     plan = plan_of(load.classify_sales(wh))
     dealt = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(")]
     assert len(dealt) == 1 and "sell_id" in dealt[0], dealt
+
+
+def test_search_view_never_shuffles_sales_with_names(spark):
+    wh = load.open_snapshot(spark, load.full_reload(Warehouse.open(spark, data_dir("sf0.01")), tempfile.mkdtemp(prefix="run-search-")))
+    plan = plan_of(reports.client_sales_search(wh, register=False))
+    assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
