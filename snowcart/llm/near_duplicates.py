@@ -36,7 +36,7 @@ from pyspark.sql.functions import pandas_udf
 
 from snowcart.llm import words as W
 from snowcart.llm.graph import UnionFind, connected_components
-from snowcart.session import new_run_dir
+from snowcart.session import new_run_dir, small_batches
 
 
 @dataclass(frozen=True)
@@ -174,7 +174,9 @@ def near_duplicate_groups(
     """
     spark, run = docs.sparkSession, new_run_dir(docs.sparkSession, "near-duplicates")
     source = docs.select(F.col(key).alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    source.withColumn("p", _profile(F.col("text"), how)).select("doc_id", "text", "p.*").write.parquet(f"{run}/profiles")
+    profiled = source.withColumn("p", _profile(F.col("text"), how)).select("doc_id", "text", "p.*")
+    with small_batches(spark):
+        profiled.write.parquet(f"{run}/profiles")
     profiles = spark.read.schema(
         f"doc_id {docs.schema[key].dataType.simpleString()}, text binary, n_shingles long, node long, buckets array<long>"
     ).parquet(f"{run}/profiles")
@@ -203,7 +205,8 @@ def near_duplicate_groups(
         F.xxhash64("component", F.least("piece", "other"), F.greatest("piece", "other")).alias("task"), "node", "text"
     )
     verified = tasks.repartition("task").sortWithinPartitions("task").mapInPandas(_verify(how), "a long, b long")
-    groups = connected_components(verified)
+    with small_batches(spark):
+        groups = connected_components(verified)
 
     named = profiles.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
     named = named.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
