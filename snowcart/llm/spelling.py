@@ -30,7 +30,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snowcart.session import new_run_dir
+from snowcart.session import new_run_dir, small_batches
 
 _RUNS = re.compile("[A-Za-zÀ-ÿ]+")
 #: Buckets in which letter pairs are counted, and words that a task holds before it passes them on.
@@ -177,7 +177,9 @@ def spelling_forms(words: DataFrame, rules: SpellingRules = SpellingRules()) ->
         rows.write.parquet(f"{run}/{name}")
         return spark.read.schema(rows.schema).parquet(f"{run}/{name}")
 
-    words = stored(words.select("word", "n"), "words")
+    # The words may still have to be counted, from whole texts.
+    with small_batches(spark):
+        words = stored(words.select("word", "n"), "words")
     found = near_words(words).groupBy("word", "n").agg(
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("order"), "near")).alias("best")
     )

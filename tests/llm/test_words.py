@@ -136,3 +136,14 @@ def test_toxicity_of_odd_rows(spark, prose):
     nothing = fit_toxicity(rows, rows.limit(0))
     assert all(r.toxicity < 0.01 for r in score_toxicity(rows.limit(4), nothing).collect())
     assert score_toxicity(rows.limit(0), model).count() == 0
+
+
+def test_whole_texts_are_passed_on_in_small_batches(spark):
+    def sizes(frames):
+        for frame in frames:
+            yield frame.assign(word="batches", n=len(frame))[["word", "n"]].head(1)
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    words = spark.range(3000, numPartitions=1).mapInPandas(sizes, "word string, n long")
+    assert {r["n"] for r in spelling_forms(words).collect()} == {1000}
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
