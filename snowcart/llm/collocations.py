@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snowcart.llm import words as W
-from snowcart.session import new_run_dir
+from snowcart.session import new_run_dir, small_batches
 
 UNKNOWN = "und"
 _STEP = np.uint64(0xD1B54A32D192ED03)
@@ -280,7 +280,8 @@ def best_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", rules:
     share = spark.sparkContext.broadcast
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{run}/{name}")
+        with small_batches(spark):
+            rows.write.parquet(f"{run}/{name}")
         return spark.read.schema(rows.schema).parquet(f"{run}/{name}")
 
     language = F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN))
@@ -302,7 +303,8 @@ def best_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", rules:
     for band, limit in enumerate(limits, 1):
         pairs = unsettled.mapInArrow(_pair_counter(bands, band, rules.table_bits), "gram long, n long")
         pairs = pairs.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= rules.min_count)
-        known = np.maximum(known, _slot_table(pairs, F.lit(1), rules.table_bits))
+        with small_batches(spark):
+            known = np.maximum(known, _slot_table(pairs, F.lit(1), rules.table_bits))
         grown = stored(_grown(unsettled, bands, share(known), band, rules), f"grown-{band}")
         paths.append(f"{run}/grown-{band}")
         scored = stored(_scored(spark.read.schema(grown.schema).parquet(*paths), words, totals, rules), f"scored-{band}")
@@ -321,6 +323,6 @@ def best_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", rules:
     finalists = stored(scored.join(last, "lang").where(F.struct("score", "a") >= F.col("last")).drop("last"), "finalists")
     wanted = share(_slot_table(finalists, F.lit(1), rules.table_bits))
     spelled = texts.mapInArrow(_speller(wanted, rules), "gram long, phrase string")
-    spelled = spelled.groupBy("gram").agg(F.min("phrase").alias("phrase"))
+    spelled = stored(spelled.groupBy("gram").agg(F.min("phrase").alias("phrase")), "spelled")
     ranked = _leading(finalists.join(spelled, "gram"), [*by_score, F.asc("phrase")], rules.best)
     return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

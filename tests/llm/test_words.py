@@ -147,3 +147,12 @@ def test_whole_texts_are_passed_on_in_small_batches(spark):
     words = spark.range(3000, numPartitions=1).mapInPandas(sizes, "word string, n long")
     assert {r["n"] for r in spelling_forms(words).collect()} == {1000}
     assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
+def test_phrases_are_counted_and_spelled_in_small_batches(spark):
+    def texts(frames):
+        for frame in frames:
+            yield frame.assign(text=f"size{len(frame)} rows", lang="en")[["text", "lang"]]
+
+    docs = spark.range(3000, numPartitions=1).mapInPandas(texts, "text string, lang string")
+    assert [(r["phrase"], r["a"]) for r in best_phrases(docs).collect()] == [("size1000 rows", 3000)]
