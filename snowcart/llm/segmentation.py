@@ -40,8 +40,8 @@ _SPACE_MARK = 0x2581
 _STEP = np.uint64(0x9E3779B97F4A7C15)  # multiplier of the prefix hashes
 _UNIT = 1 << 40  # probabilities are counted in parts of this
 _LOG_UNIT = 1 << 30  # and their logarithms in parts of this
-#: Characters whose lattices are built together.
-_BATCH = 1_000_000
+#: Characters whose lattices are built together, and pieces decoded together.
+_BATCH = 250_000
 
 _SAMPLES = ArrayType(
     StructType(
@@ -51,6 +51,16 @@ _SAMPLES = ArrayType(
 )
 
 
+def _portions(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """First row and number of rows to work on together, so that their sizes stay small in all."""
+    upto, at = np.cumsum(sizes, dtype=np.int64), 0
+    while at < len(upto):
+        before = upto[at - 1] if at else 0
+        end = max(at + 1, int(np.searchsorted(upto, before + _BATCH)))
+        yield at, end - at
+        at = end
+
+
 class Vocabulary:
     """Pieces of a SentencePiece model with log-probabilities, indexed by their prefixes."""
 
@@ -96,6 +106,10 @@ class Vocabulary:
 
     def decode(self, pieces: pa.ListArray) -> pa.Array:
         """The text of each array of piece ids, without the space that begins every segmented text."""
+        sizes = pc.fill_null(pc.list_value_length(pieces), 0).to_numpy()
+        return pa.concat_arrays([pa.array([], pa.string()), *(self._decoded(pieces.slice(at, n)) for at, n in _portions(sizes))])
+
+    def _decoded(self, pieces: pa.ListArray) -> pa.Array:
         # Taken one after the other, the pieces' bytes are the texts; only the ends have to be found.
         spelled = self.spelled.take(pieces.flatten())
         sizes = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(pieces), 0).to_numpy(), dtype=np.int64)))
@@ -434,19 +448,18 @@ def sample_segmentations(
     """
     vocabulary = _shared_vocabulary(docs.sparkSession, model_file, sharpness)
     kept = docs.drop(into)
-    work = kept.select(*kept.columns, docs[text].alias("_text"), F.xxhash64(F.lit(seed), docs[key]).alias("_seed"))
+    # Whole texts are large, so one that is kept anyway isn't passed on twice.
+    place = kept.columns.index(text) if text in kept.columns else len(kept.columns)
+    own = [] if text in kept.columns else [docs[text].alias("_text")]
+    work = kept.select(*kept.columns, *own, F.xxhash64(F.lit(seed), docs[key]).alias("_seed"))
+    n_kept = len(kept.columns)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size = np.cumsum(pc.fill_null(pc.utf8_length(batch.column(batch.num_columns - 2)), 0).to_numpy())
-            at = 0
-            while at < batch.num_rows:  # a few texts at a time, so that lattices and samples stay small
-                before = size[at - 1] if at else 0
-                end = max(at + 1, int(np.searchsorted(size, before + _BATCH)))
-                *columns, texts, seeds = batch.slice(at, end - at).columns
-                column = segment_texts(texts.to_pylist(), seeds.to_numpy(), k, vocabulary())
-                yield pa.RecordBatch.from_arrays([*columns, column], [*batch.schema.names[:-2], into])
-                at = end
+            for at, n in _portions(pc.fill_null(pc.utf8_length(batch.column(place)), 0).to_numpy()):
+                columns = batch.slice(at, n).columns
+                column = segment_texts(columns[place].to_pylist(), columns[-1].to_numpy(), k, vocabulary())
+                yield pa.RecordBatch.from_arrays([*columns[:n_kept], column], [*batch.schema.names[:n_kept], into])
 
     return work.mapInArrow(sample, StructType([*kept.schema.fields, StructField(into, _SAMPLES)]))
 

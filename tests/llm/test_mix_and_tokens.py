@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +87,19 @@ def test_texts_come_back_exactly(spark, model_file, prose):
     assert sample_segmentations(docs.limit(0), "text", "doc_id", model_file).count() == 0
 
 
+def test_large_batches_are_decoded_in_parts(vocabulary):
+    texts = ["a b " * 500] * 1000
+    pieces = segment_texts(texts, np.arange(len(texts)), 1, vocabulary).values.field("pieces")
+    usual = pa.default_memory_pool()
+    pool = pa.proxy_memory_pool(usual)
+    pa.set_memory_pool(pool)
+    try:
+        assert vocabulary.decode(pieces).to_pylist() == texts
+    finally:
+        pa.set_memory_pool(usual)
+    assert pool.max_memory() < 4 * sum(map(len, texts))
+
+
 def test_stages_take_odd_documents(spark, prose):
     text = prose(90)
     rows = [(1, text, "en", "src0", 9), (2, text, "en", "src1", 9), (2, text, "en", "src1", 9), (None, text + " end", None, None, None)]
