@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 
 from snowcart.session import new_run_dir, small_batches
 
-_RUNS = re.compile("[A-Za-zÀ-ÿ]+")
 #: Buckets in which letter pairs are counted, and words that a task holds before it passes them on.
 _BUCKETS, _HELD = 1 << 16, 200_000
 
@@ -53,20 +52,23 @@ def _bucket(gram: str) -> int:
 def frequent_words(docs: DataFrame, text: str = "text", rules: SpellingRules = SpellingRules()) -> DataFrame:
     """(word, n) of the runs of Latin letters that are long and frequent enough, with A-Z lower-cased."""
 
+    # Runs that are too short aren't even taken out of the text.
+    long_runs = f"[A-Za-zÀ-ÿ]{{{max(rules.min_length, 1)},}}"
+
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: Counter[str] = Counter()
+        find = re.compile(long_runs).findall
         for frame in frames:
             for content in frame["text"]:
                 # Bytes have only A-Z lower-cased.
-                held.update(_RUNS.findall(content.lower().decode()))
+                held.update(find(content.lower().decode()))
                 if len(held) > _HELD:
                     yield listed(held)
                     held.clear()
         yield listed(held)
 
     def listed(counts: Counter[str]) -> pd.DataFrame:
-        rows = [(word, n) for word, n in counts.items() if len(word) >= rules.min_length]
-        return pd.DataFrame(rows, columns=["word", "n"]).astype({"word": object, "n": np.int64})
+        return pd.DataFrame(counts.items(), columns=["word", "n"]).astype({"word": object, "n": np.int64})
 
     texts = docs.where(F.col(text).isNotNull()).select(F.col(text).cast("binary").alias("text"))
     counts = texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -118,6 +120,14 @@ def choose_pivots(word: str, places: list[int], rarity: dict[str, int]) -> tuple
     return chosen
 
 
+def odd_letters(word: str) -> int:
+    """A bit for each letter that the word holds an odd number of times; one edit changes two bits at most."""
+    bits = 0
+    for letter in word:
+        bits ^= 1 << ord(letter) % 63
+    return bits
+
+
 def _index(counts: Broadcast):
     """Lists each word under the sides of its prefix pairs, and its pivots under those it looks for."""
 
@@ -126,15 +136,15 @@ def _index(counts: Broadcast):
         for frame in frames:
             rows = []
             for word, n in zip(frame["word"], frame["n"]):
-                size, places = len(word), gram_prefix(word, rarity)
+                size, letters, places = len(word), odd_letters(word), gram_prefix(word, rarity)
                 for i in places:
-                    rows.append((False, f"{size}<{word[: i + 2]}", word, n))
-                    rows.append((False, f"{size}>{word[i:]}", word, n))
+                    rows.append((False, f"{size}<{word[: i + 2]}", word, letters, n))
+                    rows.append((False, f"{size}>{word[i:]}", word, letters, n))
                 left, right = choose_pivots(word, places[:3], rarity)
                 for other in (size - 1, size, size + 1):
-                    rows.append((True, f"{other}<{word[: left + 2]}", word, n))
-                    rows.append((True, f"{other}>{word[right:]}", word, n))
-            yield pd.DataFrame(rows, columns=["seeks", "side", "word", "n"])
+                    rows.append((True, f"{other}<{word[: left + 2]}", word, letters, n))
+                    rows.append((True, f"{other}>{word[right:]}", word, letters, n))
+            yield pd.DataFrame(rows, columns=["seeks", "side", "word", "letters", "n"])
 
     return listed
 
@@ -155,12 +165,17 @@ def near_words(words: DataFrame) -> DataFrame:
     """(word, n, near, near_n) for each two of ``words(word, n)`` that one edit tells apart, both ways round."""
     spark, run = words.sparkSession, new_run_dir(words.sparkSession, "near-words")
     counts = spark.sparkContext.broadcast(_gram_counts(words))
-    schema = "seeks boolean, side string, word string, n long"
+    schema = "seeks boolean, side string, word string, letters long, n long"
     words.mapInPandas(_index(counts), schema).withColumn("side", F.xxhash64("side")).write.partitionBy("seeks").parquet(run)
-    listed = spark.read.schema("side long, word string, n long, seeks boolean").parquet(run)
-    seeking = listed.where("seeks").select("side", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    met = listed.where("not seeks").select("side", "word", "n").join(seeking, "side")
-    met = met.where((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1)).drop("side")
+    listed = spark.read.schema("side long, word string, letters long, n long, seeks boolean").parquet(run)
+    seeking = listed.where("seeks").select(
+        "side", F.col("word").alias("near"), F.col("letters").alias("near_letters"), F.col("n").alias("near_n")
+    )
+    met = listed.where("not seeks").drop("seeks").join(seeking, "side")
+    # Most words that meet differ in many letters, which is told much faster than their distance.
+    similar = F.bit_count(F.col("letters").bitwiseXOR(F.col("near_letters"))) <= 2
+    met = met.where(similar & (F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
+    met = met.select("word", "n", "near", "near_n")
     turned = met.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     return met.unionByName(turned).distinct()
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snowcart.llm.collocations import PhraseRules, best_phrases
-from snowcart.llm.spelling import SpellingRules, frequent_words, spelling_forms
+from snowcart.llm.spelling import SpellingRules, frequent_words, odd_letters, spelling_forms
 from snowcart.llm.toxicity import ToxicityRules, fit_toxicity, score_toxicity
 
 LOWER = str.maketrans({chr(65 + i): chr(97 + i) for i in range(26)})
@@ -156,3 +156,11 @@ def test_phrases_are_counted_and_spelled_in_small_batches(spark):
 
     docs = spark.range(3000, numPartitions=1).mapInPandas(texts, "text string, lang string")
     assert [(r["phrase"], r["a"]) for r in best_phrases(docs).collect()] == [("size1000 rows", 3000)]
+
+
+def test_one_edit_changes_at_most_two_odd_letters():
+    word = "élaborate"
+    edited = {word[:i] + new + word[i + cut :] for i in range(len(word)) for new in ("", "e", "z", "ÿ") for cut in (0, 1)}
+    assert max((odd_letters(word) ^ odd_letters(x)).bit_count() for x in edited) == 2
+    assert (odd_letters(word) ^ odd_letters("elaborating")).bit_count() > 2
+    assert 0 <= odd_letters("".join(map(chr, range(0xC0, 0x100)))) < 1 << 63
